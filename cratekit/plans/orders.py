@@ -44,7 +44,12 @@ def repair_contact_json(orders: DataFrame) -> DataFrame:
 
 
 def with_contacts(orders: DataFrame) -> DataFrame:
-    """Add the first contact's fields and ``contact_count``; parses once per row."""
+    """Add the first contact's fields and ``contact_count``; parses once per row.
+
+    Orders that already carry them (cleaned orders) pass through unchanged.
+    """
+    if all(c in orders.columns for c in (*CONTACT_FIELDS, "contact_count")):
+        return orders
     parsed = orders.withColumn("_contacts", strict_json(repaired_contact_json(F.col("contact_data"))))
     fields = [json_path(F.col("_contacts"), f"$[0].{name}").alias(name) for name in CONTACT_FIELDS]
     items = json_path(F.col("_contacts"), "$", "array<variant>")
@@ -53,6 +58,9 @@ def with_contacts(orders: DataFrame) -> DataFrame:
 
 
 def with_order_date(orders: DataFrame) -> DataFrame:
+    """Add ``order_date`` parsed from ``date``, unless the orders already have it."""
+    if "order_date" in orders.columns:
+        return orders
     return orders.withColumn("order_date", parse_order_date(F.col("date")))
 
 

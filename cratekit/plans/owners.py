@@ -7,11 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cratekit.functions.dates import month_index, parse_order_date, year_month
+from cratekit.functions.dates import month_index, year_month
 from cratekit.functions.owners import bare_comma_list, owner_list
 from cratekit.functions.text import canonical_name
 from cratekit.operators.components import connected_components
-from cratekit.plans.orders import current_orders
+from cratekit.plans.orders import current_orders, with_order_date
 from cratekit.sources.tables import crate_orders
 
 TRAINING_AS_OF = dt.date(2026, 7, 1)
@@ -25,10 +25,10 @@ def owner_crate_rows(orders: DataFrame, crate_type: str = "Plastic", trim: bool
 
     The crate filter comes first, so it reaches the Parquet scan.
     """
-    kept = orders.filter(F.col("crate_type") == crate_type)
+    kept = with_order_date(orders.filter(F.col("crate_type") == crate_type))
     return kept.select(
         "order_id",
-        parse_order_date(F.col("date")).alias("order_date"),
+        "order_date",
         F.explode(bare_comma_list(F.col("salesowners"), trim)).alias("salesowner"),
     )
 

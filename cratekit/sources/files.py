@@ -24,7 +24,9 @@ ORDER_CSV_WRITE_OPTIONS = dict(_CSV_DIALECT, nullValue="", emptyValue='""', quot
 # Spark's reader compares every cell, quoted or not, with ``nullValue``. A
 # marker no real cell holds makes only the unquoted empty cell null, so an
 # empty quoted cell reads back as the empty string.
-ORDER_CSV_READ_OPTIONS = dict(_CSV_DIALECT, nullValue="\u0000null\u0000", emptyValue="", multiLine="true", mode="PERMISSIVE")
+ORDER_CSV_READ_OPTIONS = dict(
+    _CSV_DIALECT, nullValue="\u0000null\u0000", emptyValue="", multiLine="true", mode="PERMISSIVE", recursiveFileLookup="true"
+)
 
 INVOICE_FIELDS = ("id", "orderId", "companyId", "grossValue", "vat")
 
@@ -61,18 +63,6 @@ def read_orders_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return df.select(*ORDER_COLUMNS, F.col("_metadata.file_path").alias("source_file"))
 
 
-def write_orders_csv(orders: DataFrame, path: str, by: str = "source_file") -> None:
-    """Write the seven raw order columns as CSV drops, one folder per ``by`` value."""
-    (
-        orders.select(*ORDER_COLUMNS, by)
-        .repartition(by)
-        .write.mode("errorifexists")
-        .options(**ORDER_CSV_WRITE_OPTIONS)
-        .partitionBy(by)
-        .csv(path)
-    )
-
-
 def read_invoice_json(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Whole-file JSON invoice documents, with a declared envelope schema.
 
@@ -81,9 +71,14 @@ def read_invoice_json(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     for a file that is not valid JSON. Each file is one multi-line document,
     read whole by one task.
     """
-    df = spark.read.schema(INVOICE_ENVELOPE_SCHEMA).option("multiLine", "true").option(
-        "mode", "PERMISSIVE"
-    ).option("columnNameOfCorruptRecord", "_corrupt_record").json(paths)
+    df = (
+        spark.read.schema(INVOICE_ENVELOPE_SCHEMA)
+        .option("multiLine", "true")
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", "_corrupt_record")
+        .option("recursiveFileLookup", "true")
+        .json(paths)
+    )
     return df.select(
         F.col("_metadata.file_path").alias("source_file"),
         F.col("data.invoices").alias("invoices"),
@@ -98,5 +93,16 @@ def invoices_from_json_files(documents: DataFrame) -> DataFrame:
 
 
 def bad_json_files(documents: DataFrame) -> DataFrame:
-    """Files that failed to parse, for reporting."""
-    return documents.filter(F.col("parse_error")).select("source_file")
+    """Files that failed to parse, for reporting, with whether any invoice
+    could still be read from them (none of them is used)."""
+    return documents.filter(F.col("parse_error")).select(
+        "source_file", F.coalesce(F.size("invoices") > 0, F.lit(False)).alias("partly_readable")
+    )
+
+
+def load_invoice_files(spark: SparkSession, paths: str | list[str], report_path: str) -> DataFrame:
+    """Invoices of every JSON file that parses; files that do not are written
+    to ``report_path`` (their ``source_file``) as the parse-failure report."""
+    documents = read_invoice_json(spark, paths)
+    bad_json_files(documents).write.mode("errorifexists").parquet(report_path)
+    return invoices_from_json_files(documents)
