@@ -5,6 +5,6 @@ WITH cur AS (
   FROM crate_orders WHERE order_id IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY loaded_at DESC, source_file DESC, line_no DESC) = 1
 )
-SELECT strftime(order_date, '%Y-%m') AS year_month, count_if(crate_type = 'Plastic') AS plastic, count_if(crate_type = 'Wood') AS wood,
-       count_if(crate_type = 'Metal') AS metal, count_if(crate_type IS NULL OR crate_type NOT IN ('Plastic', 'Wood', 'Metal')) AS other
+SELECT strftime(order_date, '%Y-%m') AS year_month, count_if(coalesce(crate_type = 'Plastic', false)) AS plastic, count_if(coalesce(crate_type = 'Wood', false)) AS wood,
+       count_if(coalesce(crate_type = 'Metal', false)) AS metal, count_if(crate_type IS NULL OR crate_type NOT IN ('Plastic', 'Wood', 'Metal')) AS other
 FROM cur WHERE order_date IS NOT NULL GROUP BY 1

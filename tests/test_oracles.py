@@ -9,23 +9,28 @@ import pytest
 
 from tests.compare import assert_same, duck_rows
 
-PLANS = Path(__file__).resolve().parent.parent / "cratekit" / "plans"
-MODULES = ("orders", "invoices", "commissions", "companies", "owners", "changes", "ingest")
+PACKAGE = Path(__file__).resolve().parent.parent / "cratekit"
+MODULES = (
+    "plans.orders",
+    "plans.invoices",
+    "plans.commissions",
+    "plans.companies",
+    "plans.owners",
+    "plans.changes",
+    "plans.ingest",
+    "streaming.jobs",
+)
 
 
 def _job(name: str):
     for module in MODULES:
-        try:
-            mod = importlib.import_module(f"cratekit.plans.{module}")
-        except ModuleNotFoundError:
-            continue
-        fn = getattr(mod, f"{name}_job", None)
+        fn = getattr(importlib.import_module(f"cratekit.{module}"), f"{name}_job", None)
         if fn is not None:
             return fn
     raise LookupError(name)
 
 
-SQL_FILES = sorted(PLANS.glob("*.sql"))
+SQL_FILES = sorted(PACKAGE.glob("plans/*.sql")) + sorted(PACKAGE.glob("streaming/*.sql"))
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
