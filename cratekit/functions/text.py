@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 import re
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _BLANK_RUN = re.compile(r"[ \t]+")
 
+# Ship this module's code with the UDF, so executors need not have the
+# package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def canonical_text(value: str | None) -> str | None:
     """NFC form, spaces and tabs trimmed, inner blank runs made one space, lower case."""

@@ -3,9 +3,11 @@
 Implements the alternating large-star / small-star rounds of Kiveris et al.,
 "Connected Components in MapReduce and Beyond" (SoCC 2014). Every round is a
 few aggregations and joins over the edge list; the number of rounds grows
-with the logarithm of the node count, not with the graph's diameter. The
-edge list is checkpointed to the shared checkpoint folder each round, so
-lineage stays short and a lost executor costs at most one round.
+with the logarithm of the node count, not with the graph's diameter. Each
+round's edge list is written as a table under the shared checkpoint folder
+and read back, so lineage stays one round long and a lost executor costs at
+most one round. (Writing a table computes the round once; an RDD
+checkpoint would compute it a second time to save it.)
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cratekit.session import work_dir
+from cratekit.session import fresh_dir
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -56,16 +58,24 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 6
     ``component``.
     """
     spark = edges.sparkSession
-    work_dir(spark)
-    current = (
+    folder = fresh_dir(spark, "components")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    current = stored(
         edges.filter(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b")))
         .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        .distinct()
-        .checkpoint()
+        .distinct(),
+        "round-0",
     )
-    for _ in range(max_rounds):
-        step = _small_star(_large_star(current)).checkpoint()
-        unchanged = step.exceptAll(current).isEmpty() and current.exceptAll(step).isEmpty()
+    for number in range(1, max_rounds + 1):
+        step = stored(_small_star(_large_star(current)), f"round-{number}")
+        # Both edge lists are distinct, so they are equal when a full outer
+        # join on the edge leaves no row unmatched: one job per round.
+        diff = step.withColumn("_new", F.lit(1)).join(current.withColumn("_old", F.lit(1)), ["a", "b"], "full_outer")
+        unchanged = diff.filter(F.col("_new").isNull() | F.col("_old").isNull()).isEmpty()
         current = step
         if unchanged:
             break

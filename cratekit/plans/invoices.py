@@ -12,6 +12,7 @@ from cratekit.functions.json import json_path, strict_json
 from cratekit.functions.money import NET_TYPE, net_value
 from cratekit.functions.numbers import whole_number
 from cratekit.operators.latest import latest_per_key
+from cratekit.operators.partitioning import spread_small_input
 from cratekit.operators.quantiles import exact_median
 from cratekit.operators.sampling import bernoulli
 from cratekit.plans.orders import CRATE_TYPES, current_orders, with_order_date
@@ -27,7 +28,7 @@ CLEAN_INVOICE_COLUMNS = ("invoice_id", "order_id", "company_id", "gross_cents",
 
 def parsed_documents(documents: DataFrame) -> DataFrame:
     """Documents with their body parsed once; ``_doc`` is null for invalid JSON."""
-    return documents.select("doc_id", "source_file", "received_at", strict_json(F.col("body")).alias("_doc"))
+    return spread_small_input(documents).select("doc_id", "source_file", "received_at", strict_json(F.col("body")).alias("_doc"))
 
 
 def invoice_occurrences(documents: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from cratekit.functions.contacts import (
 from cratekit.functions.dates import parse_order_date, utc_date, year_month
 from cratekit.functions.json import json_path, strict_json
 from cratekit.operators.latest import latest_per_key
+from cratekit.operators.partitioning import spread_small_input
 from cratekit.session import fresh_dir
 from cratekit.sources.tables import CRATE_ORDERS_SCHEMA, ORDER_COLUMNS, crate_orders
 
@@ -43,13 +44,17 @@ def repair_contact_json(orders: DataFrame) -> DataFrame:
     return orders.select("order_id", "source_file", "line_no", repaired_contact_json(F.col("contact_data")).alias("contact_json"))
 
 
-def with_contacts(orders: DataFrame) -> DataFrame:
+def with_contacts(orders: DataFrame, spread: bool = False) -> DataFrame:
     """Add the first contact's fields and ``contact_count``; parses once per row.
 
     Orders that already carry them (cleaned orders) pass through unchanged.
+    With ``spread``, rows of a small raw input are first spread over all
+    task slots, as parsing dominates the cost.
     """
     if all(c in orders.columns for c in (*CONTACT_FIELDS, "contact_count")):
         return orders
+    if spread:
+        orders = spread_small_input(orders)
     parsed = orders.withColumn("_contacts", strict_json(repaired_contact_json(F.col("contact_data"))))
     fields = [json_path(F.col("_contacts"), f"$[0].{name}").alias(name) for name in CONTACT_FIELDS]
     items = json_path(F.col("_contacts"), "$", "array<variant>")
@@ -66,7 +71,7 @@ def with_order_date(orders: DataFrame) -> DataFrame:
 
 def clean_orders(orders: DataFrame) -> DataFrame:
     """Typed orders: ``order_date`` parsed, contacts parsed; no row dropped."""
-    return with_contacts(with_order_date(orders)).select(*CLEAN_ORDER_COLUMNS)
+    return with_contacts(with_order_date(orders), spread=True).select(*CLEAN_ORDER_COLUMNS)
 
 
 def current_orders(orders: DataFrame) -> DataFrame:
@@ -98,7 +103,7 @@ def exact_duplicate_orders(orders: DataFrame) -> DataFrame:
 
 def quality_flags(orders: DataFrame) -> DataFrame:
     """Cleaned orders plus one boolean column per failed check."""
-    clean = with_contacts(with_order_date(orders))
+    clean = with_contacts(with_order_date(orders), spread=True)
     return clean.select(
         "*",
         F.col("order_id").isNull().alias("missing_id"),
@@ -168,12 +173,12 @@ def crate_type_share(orders: DataFrame) -> DataFrame:
 
 
 def order_contact_name(orders: DataFrame) -> DataFrame:
-    clean = with_contacts(orders)
+    clean = with_contacts(orders, spread=True)
     return clean.select("order_id", full_name(F.col("contact_name"), F.col("contact_surname")).alias("contact_full_name"))
 
 
 def order_contact_address(orders: DataFrame) -> DataFrame:
-    clean = with_contacts(orders)
+    clean = with_contacts(orders, spread=True)
     return clean.select("order_id", address(F.col("city"), F.col("cp")).alias("contact_address"))
 
 
