@@ -50,23 +50,55 @@ def company_name_history(orders: DataFrame) -> DataFrame:
     """Periods in which one name spelling was in use, by order date.
 
     Orders are taken in (order_date, order_id) order per company; a period
-    is a run of consecutive orders with the same name.
+    is a run of consecutive orders with the same name. No step orders a
+    whole company in one task: orders are ranked within their (company,
+    day), and days are ranked over per-company day summaries (a few
+    hundred rows per company a year), so a company with a large share of
+    the orders spreads over its days.
     """
-    dated = current_company_orders(orders).filter(F.col("company_name").isNotNull() & F.col("order_date").isNotNull())
-    in_order = Window.partitionBy("company_id").orderBy("order_date", "order_id")
-    changed = F.coalesce(F.lag("company_name").over(in_order) != F.col("company_name"), F.lit(True))
-    marked = dated.select("company_id", "company_name", "order_date", "order_id", changed.cast("int").alias("_new"))
-    numbered = marked.withColumn(
-        "_period", F.sum("_new").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    dated = current_company_orders(orders).filter(
+        F.col("company_name").isNotNull() & F.col("order_date").isNotNull()
+    ).select("company_id", "company_name", "order_date", "order_id")
+    in_day = Window.partitionBy("company_id", "order_date").orderBy("order_id")
+    ranked = dated.select(
+        "*", F.lag("company_name").over(in_day).alias("_prev_in_day"), F.row_number().over(in_day).alias("_pos")
     )
-    periods = numbered.groupBy("company_id", "_period").agg(
-        F.first("company_name").alias("company_name"),
-        F.min("order_date").alias("valid_from"),
-        F.count("*").alias("orders"),
+    days = dated.groupBy("company_id", "order_date").agg(
+        F.count("*").alias("_n"), F.max_by("company_name", "order_id").alias("_last_name")
+    )
+    by_day = Window.partitionBy("company_id").orderBy("order_date")
+    days = days.select(
+        "company_id",
+        "order_date",
+        F.lag("_last_name").over(by_day).alias("_prev_day_last"),
+        F.coalesce(F.sum("_n").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+        F.sum("_n").over(Window.partitionBy("company_id")).alias("_total"),
+    )
+    placed = ranked.join(days, ["company_id", "order_date"])
+    previous = F.when(F.col("_pos") > 1, F.col("_prev_in_day")).otherwise(F.col("_prev_day_last"))
+    starts = placed.filter(previous.isNull() | (previous != F.col("company_name"))).select(
+        "company_id", "company_name", "order_date", (F.col("_before") + F.col("_pos")).alias("_rank"), "_total"
     )
-    following = Window.partitionBy("company_id").orderBy("_period")
-    return periods.select(
-        "company_id", "company_name", "valid_from", F.lead("valid_from").over(following).alias("valid_to"), "orders"
+    # The next period starts later the same day, or on the next day with a start.
+    starts_in_day = Window.partitionBy("company_id", "order_date").orderBy("_rank")
+    starts = starts.withColumn("_next_same_day", F.lead("_rank").over(starts_in_day))
+    start_days = starts.groupBy("company_id", "order_date").agg(F.min("_rank").alias("_first"))
+    next_day = Window.partitionBy("company_id").orderBy("order_date")
+    start_days = start_days.select(
+        "company_id",
+        "order_date",
+        F.lead("_first").over(next_day).alias("_next_day_rank"),
+        F.lead("order_date").over(next_day).alias("_next_day"),
+    )
+    linked = starts.join(start_days, ["company_id", "order_date"])
+    same_day = F.col("_next_same_day").isNotNull()
+    next_rank = F.when(same_day, F.col("_next_same_day")).otherwise(F.col("_next_day_rank"))
+    return linked.select(
+        "company_id",
+        "company_name",
+        F.col("order_date").alias("valid_from"),
+        F.when(same_day, F.col("order_date")).otherwise(F.col("_next_day")).alias("valid_to"),
+        (F.coalesce(next_rank, F.col("_total") + 1) - F.col("_rank")).cast("bigint").alias("orders"),
     )
 
 
@@ -96,11 +128,13 @@ def company_identity_resolution(orders: DataFrame) -> DataFrame:
 def company_group_revenue(orders: DataFrame, documents: DataFrame) -> DataFrame:
     """Net invoiced value per resolved company group."""
     groups = company_identity_resolution(orders).select("company_id", "group_id")
-    joined = invoiced_current_orders(orders, documents).filter(F.col("company_id").isNotNull())
+    # Sum per company first (map-side combined), so the join to groups moves
+    # one row per company, however many invoices a company has.
+    per_company = company_net_totals(orders, documents)
     return (
-        joined.join(groups, "company_id")
+        per_company.join(groups, "company_id")
         .groupBy("group_id")
-        .agg(F.count("*").alias("invoices"), F.sum("net_value").cast("decimal(38,4)").alias("net_value"))
+        .agg(F.sum("invoices").alias("invoices"), F.sum("net").cast("decimal(38,4)").alias("net_value"))
     )
 
 

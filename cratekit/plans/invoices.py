@@ -37,7 +37,10 @@ def invoice_occurrences(documents: DataFrame) -> DataFrame:
     Fields are raw text (a JSON number as its text); ``position`` is the
     invoice's place in its document. Cut-off documents contribute nothing.
     """
-    docs = parsed_documents(documents).filter(F.col("_doc").isNotNull())
+    # A document that does not parse has a null _doc, so a null list of
+    # items and no rows. (Filtering on _doc would be pushed below the spread
+    # and parse every body twice.)
+    docs = parsed_documents(documents)
     items = json_path(F.col("_doc"), "$.data.invoices", "array<variant>")
     exploded = docs.select("doc_id", "source_file", "received_at", F.posexplode(items).alias("position", "_inv"))
     fields = [F.try_variant_get(F.col("_inv"), f"$.{name}", "string").alias(name) for name in INVOICE_FIELDS]
