@@ -7,26 +7,49 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+_UNBOUNDED = Window.unboundedPreceding
 
-def exact_median(df: DataFrame, groups: Sequence[str], value: str, out: str = "median") -> DataFrame:
+
+def exact_median(df: DataFrame, groups: Sequence[str], value: str, out: str = "median", buckets: int = 64) -> DataFrame:
     """Median of ``value`` per group: the middle value, or the mean of the two
-    middle values for an even count. Nulls are ignored.
+    middle values for an even count. Nulls are ignored. Exact.
+
+    A distributed selection in two levels, so no task orders a whole group:
+
+    1. values become a (group, value, count) histogram, combined map-side;
+    2. a quantile sketch per group (bounded memory) gives ``buckets - 1`` cut
+       points, and each histogram row gets the bucket its value falls in;
+    3. bucket counts, a handful of rows per group, locate the buckets that
+       hold the two middle ranks and the count before each;
+    4. only those buckets are scanned in value order, each by its own task.
 
-    The values are first reduced to a histogram of (group, value, count) with
-    map-side combine, so a group with many rows but repeated values shrinks
-    before the shuffle; the ordered scan that finds the middle runs over
-    distinct values only. Returns ``groups`` + ``n`` + ``out`` (the mean of two
-    decimals keeps one more decimal place, exactly).
+    The sketch only decides where to cut, so an inaccurate sketch makes a
+    bucket larger, never the answer wrong. Returns ``groups`` + ``n`` +
+    ``out`` (the mean of two decimals keeps one more decimal place).
     """
     g = list(groups)
-    hist = df.filter(F.col(value).isNotNull()).groupBy(*g, value).agg(F.count("*").alias("_c"))
-    by_group = Window.partitionBy(*g)
-    running = by_group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = hist.select(
-        *g, value, F.sum("_c").over(running).alias("_cum"), F.sum("_c").over(by_group).alias("n")
+    values = df.filter(F.col(value).isNotNull()).select(*g, value)
+    hist = values.groupBy(*g, value).agg(F.count("*").alias("_c"))
+    probabilities = [i / buckets for i in range(1, buckets)]
+    cuts = values.groupBy(*g).agg(
+        F.percentile_approx(value, probabilities, 10_000).alias("_cuts"), F.count("*").alias("n")
     )
+    located = hist.join(cuts, g).select(
+        *g, value, "_c", "n", F.size(F.filter("_cuts", lambda c: c < F.col(value))).alias("_b")
+    )
+    per_bucket = located.groupBy(*g, "n", "_b").agg(F.sum("_c").alias("_bc"))
+    by_bucket = Window.partitionBy(*g).orderBy("_b").rowsBetween(_UNBOUNDED, -1)
+    per_bucket = per_bucket.withColumn("_before", F.coalesce(F.sum("_bc").over(by_bucket), F.lit(0)))
     low_rank = F.floor((F.col("n") + 1) / 2)
     high_rank = F.floor(F.col("n") / 2) + 1
+
+    def holds(rank):
+        return (rank > F.col("_before")) & (rank <= F.col("_before") + F.col("_bc"))
+
+    targets = per_bucket.filter(holds(low_rank) | holds(high_rank)).select(*g, "_b", "_before")
+    inside = located.join(targets, [*g, "_b"])
+    in_value_order = Window.partitionBy(*g, "_b").orderBy(value).rowsBetween(_UNBOUNDED, Window.currentRow)
+    ranked = inside.withColumn("_cum", F.col("_before") + F.sum("_c").over(in_value_order))
     picked = ranked.groupBy(*g, "n").agg(
         F.min(F.when(F.col("_cum") >= low_rank, F.col(value))).alias("_lo"),
         F.min(F.when(F.col("_cum") >= high_rank, F.col(value))).alias("_hi"),
