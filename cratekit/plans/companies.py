@@ -33,7 +33,8 @@ def company_sales_owners(orders: DataFrame) -> DataFrame:
 
 def current_company_orders(orders: DataFrame) -> DataFrame:
     """Current orders with a company id and a parsed ``order_date``."""
-    return with_order_date(current_orders(orders)).filter(F.col("company_id").isNotNull())
+    needed = ["date", "company_id", "company_name", "crate_type"]
+    return with_order_date(current_orders(orders, needed)).filter(F.col("company_id").isNotNull())
 
 
 def company_name_variants(orders: DataFrame) -> DataFrame:
@@ -174,7 +175,7 @@ def dormant_companies(orders: DataFrame, as_of: dt.date = DORMANT_AS_OF, days: i
 
 def company_crate_preference(orders: DataFrame) -> DataFrame:
     """Each company's most ordered crate type (ties: alphabetical) and its share."""
-    typed = current_orders(orders).filter(F.col("company_id").isNotNull() & F.col("crate_type").isin(*CRATE_TYPES))
+    typed = current_orders(orders, ["company_id", "crate_type"]).filter(F.col("company_id").isNotNull() & F.col("crate_type").isin(*CRATE_TYPES))
     counts = typed.groupBy("company_id", "crate_type").agg(F.count("*").alias("n"))
     # At most three aggregated rows per company.
     ranked = Window.partitionBy("company_id").orderBy(F.col("n").desc(), F.col("crate_type").asc())

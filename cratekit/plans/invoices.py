@@ -114,7 +114,7 @@ def invoiced_current_orders(orders: DataFrame, documents: DataFrame) -> DataFram
     invoices = invoice_upsert(documents).select(
         "invoice_id", "order_id", F.col("company_id").alias("invoice_company_id"), "gross_cents", "vat_pct", "doc_id"
     )
-    current = with_order_date(current_orders(orders))
+    current = with_order_date(current_orders(orders, ["date", "company_id", "crate_type", "salesowners"]))
     joined = invoices.join(current, "order_id")
     return joined.withColumn("net_value", net_value(F.col("gross_cents"), F.col("vat_pct")))
 
@@ -160,7 +160,7 @@ def orphan_invoices(orders: DataFrame, documents: DataFrame) -> DataFrame:
 def uninvoiced_orders(orders: DataFrame, documents: DataFrame) -> DataFrame:
     """Current orders that no invoice of any parseable document refers to."""
     referenced = invoice_occurrences(documents).select(F.col("orderId").alias("order_id")).distinct()
-    current = with_order_date(current_orders(orders))
+    current = with_order_date(current_orders(orders, ["date", "company_id", "crate_type"]))
     return current.join(referenced, "order_id", "left_anti").select("order_id", "company_id", "order_date", "crate_type")
 
 
@@ -228,7 +228,7 @@ def order_invoice_coverage(orders: DataFrame, documents: DataFrame) -> DataFrame
         .distinct()
         .withColumn("_invoiced", F.lit(1))
     )
-    current = with_order_date(current_orders(orders))
+    current = with_order_date(current_orders(orders, ["date"]))
     flagged = current.join(referenced, "order_id", "left")
     return (
         flagged.groupBy(year_month(F.col("order_date")).alias("year_month"))
@@ -245,7 +245,7 @@ def invoice_latency(orders: DataFrame, documents: DataFrame) -> DataFrame:
         .groupBy(F.col("orderId").alias("order_id"))
         .agg(F.min("received_at").alias("first_invoice"))
     )
-    current = with_order_date(current_orders(orders)).filter(F.col("order_date").isNotNull())
+    current = with_order_date(current_orders(orders, ["date"])).filter(F.col("order_date").isNotNull())
     joined = current.join(first, "order_id")
     days = F.datediff(utc_date(F.col("first_invoice")), F.col("order_date"))
     return (
@@ -266,7 +266,7 @@ def stratified_order_sample(orders: DataFrame, fraction: float = 0.01, seed: int
     independent per order, the same for the same seed and input whatever the
     partitioning, and needs no shuffle beyond finding current orders.
     """
-    strata = current_orders(orders).filter(F.col("crate_type").isin(*CRATE_TYPES))
+    strata = current_orders(orders, ["crate_type"]).filter(F.col("crate_type").isin(*CRATE_TYPES))
     return strata.filter(bernoulli(F.col("order_id"), fraction, seed)).select("order_id", "crate_type")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -74,25 +76,46 @@ def clean_orders(orders: DataFrame) -> DataFrame:
     return with_contacts(with_order_date(orders), spread=True).select(*CLEAN_ORDER_COLUMNS)
 
 
-def current_orders(orders: DataFrame) -> DataFrame:
+ORDER_VERSION = ["loaded_at", "source_file", "line_no"]
+
+
+def current_orders(orders: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per non-null ``order_id``: the latest load wins.
 
     Ties on ``loaded_at`` go to the larger ``source_file``, then ``line_no``.
+    Pass the ``columns`` the caller needs: the choice shuffles every row it
+    carries, and Spark cannot prune fields inside the aggregate, so wide
+    unused text (contacts) would otherwise travel with each order. Rows
+    equal in file and line are copies, so pruning never changes a winner.
     """
     keyed = orders.filter(F.col("order_id").isNotNull())
-    latest = latest_per_key(keyed, "order_id", ["loaded_at", "source_file", "line_no"])
-    return latest.select(*orders.columns)
+    if columns is not None:
+        keep = [c for c in columns if c not in ("order_id", *ORDER_VERSION)]
+        keyed = keyed.select("order_id", *ORDER_VERSION, *keep)
+    latest = latest_per_key(keyed, "order_id", ORDER_VERSION)
+    return latest.select(*keyed.columns)
 
 
 def dedupe_orders(orders: DataFrame) -> DataFrame:
     return current_orders(orders).select(*ORDER_COLUMNS, "source_file", "line_no", "loaded_at")
 
 
+def row_hash(df: DataFrame) -> F.Column:
+    """64-bit hash of every column of a row."""
+    return F.xxhash64(*[F.col(c) for c in df.columns])
+
+
 def exact_duplicate_orders(orders: DataFrame) -> DataFrame:
-    """Order lines loaded more than once, identical in every column."""
+    """Order lines loaded more than once, identical in every column.
+
+    Rows of one file and line are copies of each other, so the grouping
+    key is (source_file, line_no) plus a hash of the whole row, which keeps
+    rows apart should they ever differ. Only these narrow columns are
+    shuffled, not the wide text of every row.
+    """
     return (
-        orders.groupBy(*orders.columns)
-        .agg(F.count("*").alias("copies"))
+        orders.groupBy("source_file", "line_no", row_hash(orders).alias("_row"))
+        .agg(F.first("order_id").alias("order_id"), F.count("*").alias("copies"))
         .filter(F.col("copies") > 1)
         .select("source_file", "line_no", "order_id", "copies")
     )
@@ -140,7 +163,7 @@ def order_quality_summary(orders: DataFrame) -> DataFrame:
     )
     checks = counts.unpivot([], [*QUALITY_CHECKS, "total"], "check", "row_count")
     repeats = (
-        orders.groupBy(*orders.columns)
+        orders.groupBy("source_file", "line_no", row_hash(orders).alias("_row"))
         .agg(F.count("*").alias("n"))
         .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("row_count"))
         .select(F.lit("exact_repeat").alias("check"), "row_count")
@@ -203,7 +226,7 @@ def late_order_arrivals(orders: DataFrame, late_after_days: int = 30) -> DataFra
 
 def crate_mix_by_month(orders: DataFrame) -> DataFrame:
     """Current orders per month with one count column per crate type."""
-    dated = with_order_date(current_orders(orders)).filter(F.col("order_date").isNotNull())
+    dated = with_order_date(current_orders(orders, ["date", "crate_type"])).filter(F.col("order_date").isNotNull())
     crate = F.col("crate_type")
     counts = [F.count_if(crate == t).alias(t.lower()) for t in CRATE_TYPES]
     known = F.coalesce(crate.isin(*CRATE_TYPES), F.lit(False))
@@ -214,7 +237,7 @@ def crate_mix_by_month(orders: DataFrame) -> DataFrame:
 
 def yearly_crate_growth(orders: DataFrame) -> DataFrame:
     """Orders per year and crate type, with growth over the previous calendar year."""
-    dated = with_order_date(current_orders(orders)).filter(
+    dated = with_order_date(current_orders(orders, ["date", "crate_type"])).filter(
         F.col("order_date").isNotNull() & F.col("crate_type").isin(*CRATE_TYPES)
     )
     yearly = dated.groupBy(F.year("order_date").alias("year"), "crate_type").agg(F.count("*").alias("orders"))
@@ -228,7 +251,7 @@ def yearly_crate_growth(orders: DataFrame) -> DataFrame:
 
 def city_order_counts(orders: DataFrame) -> DataFrame:
     """Current orders and distinct companies per first-contact city."""
-    clean = with_contacts(current_orders(orders))
+    clean = with_contacts(current_orders(orders, ["contact_data", "company_id"]))
     return clean.groupBy("city").agg(F.count("*").alias("orders"), F.countDistinct("company_id").alias("companies"))
 
 

@@ -98,7 +98,8 @@ def monthly_owner_ranking(monthly: DataFrame) -> DataFrame:
 
 def current_owner_lists(orders: DataFrame) -> DataFrame:
     """Current orders with ``owners``: the trimmed, non-empty owner pieces in order."""
-    return current_orders(orders).select("*", owner_list(F.col("salesowners")).alias("owners"))
+    current = current_orders(orders, ["salesowners", "company_id", "crate_type"])
+    return current.select("*", owner_list(F.col("salesowners")).alias("owners"))
 
 
 def owner_position_counts(orders: DataFrame) -> DataFrame:
