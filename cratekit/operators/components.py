@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cratekit.session import fresh_dir
+from cratekit.session import stored
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -57,21 +57,14 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 6
     orderable (strings compare in binary order). Returns ``node``,
     ``component``.
     """
-    spark = edges.sparkSession
-    folder = fresh_dir(spark, "components")
-
-    def stored(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
-
     current = stored(
         edges.filter(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b")))
         .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
         .distinct(),
-        "round-0",
+        "components",
     )
     for number in range(1, max_rounds + 1):
-        step = stored(_small_star(_large_star(current)), f"round-{number}")
+        step = stored(_small_star(_large_star(current)), "components")
         # Both edge lists are distinct, so they are equal when a full outer
         # join on the edge leaves no row unmatched: one job per round.
         diff = step.withColumn("_new", F.lit(1)).join(current.withColumn("_old", F.lit(1)), ["a", "b"], "full_outer")

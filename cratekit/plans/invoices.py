@@ -16,7 +16,7 @@ from cratekit.operators.partitioning import spread_small_input
 from cratekit.operators.quantiles import exact_median
 from cratekit.operators.sampling import bernoulli
 from cratekit.plans.orders import CRATE_TYPES, current_orders, with_order_date
-from cratekit.session import fresh_dir
+from cratekit.session import fresh_dir, stored
 from cratekit.sources.files import INVOICE_FIELDS
 from cratekit.sources.tables import crate_orders, invoice_documents
 
@@ -204,7 +204,7 @@ def invoice_value_outliers(orders: DataFrame, documents: DataFrame, min_invoices
     joined = invoiced_current_orders(orders, documents).filter(
         F.col("net_value").isNotNull() & F.col("company_id").isNotNull()
     )
-    nets = joined.select("invoice_id", "company_id", "net_value")
+    nets = stored(joined.select("invoice_id", "company_id", "net_value"), "invoice_nets")
     med = exact_median(nets, ["company_id"], "net_value", "med").filter(F.col("n") >= min_invoices)
     with_med = nets.join(med.select("company_id", "med"), "company_id")
     dev = with_med.withColumn("_dev", F.abs(F.col("net_value") - F.col("med")))
