@@ -190,9 +190,12 @@ def crate_type_share(orders: DataFrame) -> DataFrame:
     """Order count and share, to one decimal place, per crate type."""
     counts = orders.groupBy("crate_type").agg(F.count("order_id").alias("order_count"))
     # The window spans the aggregated rows only: one per distinct crate type.
-    total = F.sum("order_count").over(Window.partitionBy())
-    share = F.try_divide(F.col("order_count").cast("decimal(20,0)") * F.lit(100), total.cast("decimal(20,0)"))
-    return counts.select("crate_type", "order_count", F.round(share, 1).cast("double").alias("share_pct"))
+    with_total = counts.withColumn("_total", F.sum("order_count").over(Window.partitionBy()))
+    # 100 * n / total rounded half up to one decimal, in exact integer
+    # arithmetic: floor((2000 n + total) / (2 total)) tenths.
+    tenths = F.expr("(2000 * order_count + _total) div (2 * _total)")
+    share = F.when(F.col("_total") > 0, tenths / F.lit(10.0))
+    return with_total.select("crate_type", "order_count", share.cast("double").alias("share_pct"))
 
 
 def order_contact_name(orders: DataFrame) -> DataFrame:
