@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cratekit.functions.dates import year_month
 from cratekit.functions.money import COMMISSION_RATES, commission, net_value, round_money
 from cratekit.functions.owners import comma_space_list, space_trim
+from cratekit.operators.forecast import monthly_trend_forecast
 from cratekit.plans.invoices import invoiced_current_orders, typed_invoices, invoice_occurrences
 from cratekit.sources.tables import crate_orders, invoice_documents
 
@@ -94,6 +95,26 @@ def commission_overpayment(orders: DataFrame, documents: DataFrame) -> DataFrame
     return both.select("salesowner", round_money(p).alias("paid"), round_money(d).alias("due"), round_money(p - d).alias("excess"))
 
 
+def owner_commission_forecast(orders: DataFrame, documents: DataFrame, history_months: int = 12) -> DataFrame:
+    """Next month's commission per owner, to plan payouts.
+
+    Monthly commission per owner (current orders, latest invoice versions,
+    exact sums; null months and null totals left out) is extended by a
+    least-squares trend over the last ``history_months`` calendar months.
+    """
+    totals = commission_totals(current_commission_lines(orders, documents), ("salesowner", "year_month")).filter(
+        F.col("total").isNotNull()
+    )
+    forecast = monthly_trend_forecast(totals, "salesowner", "total", history_months)
+    return forecast.select(
+        "salesowner",
+        "forecast_month",
+        "history_months",
+        F.round("recent_mean", 2).alias("recent_mean"),
+        F.round("forecast", 2).alias("forecast_commission"),
+    )
+
+
 # --------------------------------------------------------------- jobs
 
 
@@ -119,3 +140,7 @@ def top_commission_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def commission_overpayment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return commission_overpayment(crate_orders(spark, tables_dir), invoice_documents(spark, tables_dir))
+
+
+def owner_commission_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return owner_commission_forecast(crate_orders(spark, tables_dir), invoice_documents(spark, tables_dir))

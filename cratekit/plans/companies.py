@@ -11,6 +11,7 @@ from cratekit.functions.dates import year_month
 from cratekit.functions.owners import comma_space_list
 from cratekit.functions.text import canonical_name
 from cratekit.operators.components import connected_components
+from cratekit.operators.quantiles import exact_median
 from cratekit.plans.invoices import invoiced_current_orders
 from cratekit.plans.orders import CRATE_TYPES, current_orders, with_order_date
 from cratekit.sources.tables import crate_orders, invoice_documents
@@ -173,6 +174,32 @@ def dormant_companies(orders: DataFrame, as_of: dt.date = DORMANT_AS_OF, days: i
     )
 
 
+def company_churn_risk(orders: DataFrame, as_of: dt.date = DORMANT_AS_OF, min_order_days: int = 3) -> DataFrame:
+    """How overdue each company's next order is, against its own rhythm.
+
+    Per company with at least ``min_order_days`` distinct order days:
+    ``typical_gap_days`` is the exact median gap between consecutive order
+    days, ``days_since`` the days from the last order to ``as_of``, and
+    ``risk`` their ratio; a risk well above 1 means the company is later
+    than usual. Works on distinct (company, day) rows throughout.
+    """
+    days = current_company_orders(orders).filter(F.col("order_date").isNotNull()).select("company_id", "order_date").distinct()
+    by_company = Window.partitionBy("company_id").orderBy("order_date")
+    gaps = days.select("company_id", F.datediff("order_date", F.lag("order_date").over(by_company)).alias("gap"))
+    typical = exact_median(gaps, ["company_id"], "gap", "typical_gap_days")
+    last = days.groupBy("company_id").agg(F.max("order_date").alias("last_order"), F.count("*").alias("order_days"))
+    joined = last.filter(F.col("order_days") >= min_order_days).join(typical.select("company_id", "typical_gap_days"), "company_id")
+    since = F.datediff(F.lit(as_of), F.col("last_order"))
+    return joined.select(
+        "company_id",
+        "last_order",
+        "order_days",
+        F.col("typical_gap_days").cast("double"),
+        since.cast("int").alias("days_since"),
+        F.when(F.col("typical_gap_days") > 0, since / F.col("typical_gap_days")).cast("double").alias("risk"),
+    )
+
+
 def company_crate_preference(orders: DataFrame) -> DataFrame:
     """Each company's most ordered crate type (ties: alphabetical) and its share."""
     typed = current_orders(orders, ["company_id", "crate_type"]).filter(F.col("company_id").isNotNull() & F.col("crate_type").isin(*CRATE_TYPES))
@@ -309,3 +336,7 @@ def company_cumulative_net_value_job(spark: SparkSession, tables_dir: str) -> Da
 
 def company_segments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return company_segments(crate_orders(spark, tables_dir), invoice_documents(spark, tables_dir))
+
+
+def company_churn_risk_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return company_churn_risk(crate_orders(spark, tables_dir))

@@ -259,6 +259,33 @@ def invoice_latency(orders: DataFrame, documents: DataFrame) -> DataFrame:
     )
 
 
+def invoice_credit_notes(orders: DataFrame, documents: DataFrame) -> DataFrame:
+    """Credit notes (negative gross) per order company and month.
+
+    Latest invoice versions joined to current orders. Per (company_id,
+    year_month) with any credit: ``credit_notes`` and ``credit_eur`` (their
+    gross, negative), ``orders_credited`` (distinct orders), and
+    ``invoiced_eur``, the positive gross invoiced on those same orders, to
+    see what the credits correct.
+    """
+    joined = invoiced_current_orders(orders, documents).select(
+        "order_id", "company_id", year_month(F.col("order_date")).alias("year_month"), "gross_cents"
+    )
+    per_order = joined.groupBy("company_id", "year_month", "order_id").agg(
+        F.count_if(F.col("gross_cents") < 0).alias("_credits"),
+        F.sum(F.when(F.col("gross_cents") < 0, F.col("gross_cents").cast("decimal(20,0)"))).alias("_credit"),
+        F.sum(F.when(F.col("gross_cents") > 0, F.col("gross_cents").cast("decimal(20,0)"))).alias("_invoiced"),
+    )
+    credited = per_order.filter(F.col("_credits") > 0)
+    cents = F.lit(Decimal("0.01"))
+    return credited.groupBy("company_id", "year_month").agg(
+        F.sum("_credits").alias("credit_notes"),
+        (F.sum("_credit") * cents).cast("decimal(38,2)").alias("credit_eur"),
+        F.count("*").alias("orders_credited"),
+        (F.coalesce(F.sum("_invoiced"), F.lit(0)) * cents).cast("decimal(38,2)").alias("invoiced_eur"),
+    )
+
+
 def stratified_order_sample(orders: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """About ``fraction`` of current orders of each crate type, drawn per order.
 
@@ -336,3 +363,7 @@ def invoice_latency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stratified_order_sample_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stratified_order_sample(crate_orders(spark, tables_dir))
+
+
+def invoice_credit_notes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return invoice_credit_notes(crate_orders(spark, tables_dir), invoice_documents(spark, tables_dir))

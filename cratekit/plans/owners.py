@@ -11,6 +11,7 @@ from cratekit.functions.dates import month_index, year_month
 from cratekit.functions.owners import bare_comma_list, owner_list
 from cratekit.functions.text import canonical_name
 from cratekit.operators.components import connected_components
+from cratekit.operators.forecast import monthly_trend_forecast
 from cratekit.plans.orders import current_orders, with_order_date
 from cratekit.sources.tables import crate_orders
 
@@ -208,47 +209,12 @@ def owner_name_variants(orders: DataFrame) -> DataFrame:
 
 
 def plastic_demand_forecast(orders: DataFrame, history_months: int = 12) -> DataFrame:
-    """Next month's plastic orders per owner from a least-squares trend.
-
-    Monthly plastic orders per trimmed owner are laid on a full calendar
-    (months without orders count 0) ending at the last month with any
-    plastic order. Over the last ``history_months`` months a linear trend
-    is fitted per owner with sums of x, y, xy and x^2 (plain aggregates), and
-    extended one month; negative forecasts are clipped to 0. Also returns
-    the recent mean as a simpler baseline.
-    """
-    monthly = owner_monthly_orders(orders, trim=True).filter(F.col("year_month").isNotNull())
-    indexed = monthly.select("salesowner", month_index(F.col("year_month")).alias("m"), F.col("monthly_order_count").alias("y"))
-    # One row per owner; the last month of the whole history is a max over them.
-    per_owner = indexed.groupBy("salesowner").agg(F.min("m").alias("first_m"), F.max("m").alias("_own_last"))
-    bounded = per_owner.select("salesowner", "first_m", F.max("_own_last").over(Window.partitionBy()).alias("last_m"))
-    spans = bounded.select(
-        "salesowner",
-        F.explode(F.sequence(F.greatest(F.col("first_m"), F.col("last_m") - history_months + 1), F.col("last_m"))).alias("m"),
-        "last_m",
-    )
-    grid = spans.join(indexed, ["salesowner", "m"], "left").select(
-        "salesowner", (F.col("m") - F.col("last_m")).cast("double").alias("x"), F.coalesce("y", F.lit(0)).cast("double").alias("y"), "last_m"
-    )
-    fit = grid.groupBy("salesowner", "last_m").agg(
-        F.count("*").alias("n"),
-        F.sum("x").alias("sx"),
-        F.sum("y").alias("sy"),
-        F.sum(F.col("x") * F.col("y")).alias("sxy"),
-        F.sum(F.col("x") * F.col("x")).alias("sxx"),
-    )
-    denom = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = F.when(denom != 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom).otherwise(F.lit(0.0))
-    intercept = (F.col("sy") - slope * F.col("sx")) / F.col("n")
-    next_m = F.col("last_m") + 1
-    next_month = F.format_string("%04d-%02d", F.floor((next_m - 1) / 12), (next_m - 1) % 12 + 1)
-    return fit.select(
-        "salesowner",
-        next_month.alias("forecast_month"),
-        F.col("n").cast("int").alias("history_months"),
-        (F.col("sy") / F.col("n")).alias("recent_mean"),
-        F.greatest(intercept + slope * F.lit(1.0), F.lit(0.0)).alias("forecast_orders"),
-    )
+    """Next month's plastic orders per trimmed owner from a least-squares trend
+    over the last ``history_months`` calendar months, with the recent mean as
+    a simpler baseline (see :func:`monthly_trend_forecast`)."""
+    monthly = owner_monthly_orders(orders, trim=True)
+    forecast = monthly_trend_forecast(monthly, "salesowner", "monthly_order_count", history_months)
+    return forecast.withColumnRenamed("forecast", "forecast_orders")
 
 
 # --------------------------------------------------------------- jobs

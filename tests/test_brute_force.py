@@ -172,3 +172,47 @@ def test_forecast_extends_a_linear_trend(spark):
     assert len(got) == 1
     assert got[0].forecast_month == "2024-04" and got[0].history_months == 3
     assert math.isclose(got[0].forecast_orders, 4.0) and math.isclose(got[0].recent_mean, 2.0)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_churn_risk_matches_day_gaps(spark, data_root, scale):
+    import datetime as dt
+
+    cur = _current(_rows(data_root, scale, "crate_orders"))
+    days = defaultdict(set)
+    for r in cur:
+        d = r["date"]
+        if r["company_id"] is None or d is None or not re.fullmatch(r"[0-9]{2}\.[0-9]{2}\.[0-9]{2}", d):
+            continue
+        try:
+            day = dt.date(2000 + int(d[6:8]), int(d[3:5]), int(d[0:2]))
+        except ValueError:
+            continue
+        days[r["company_id"]].add(day)
+    expected = {}
+    for company, ds in days.items():
+        ordered = sorted(ds)
+        if len(ordered) < 3:
+            continue
+        gap = statistics.median([(b - a).days for a, b in zip(ordered, ordered[1:])])
+        since = (dt.date(2026, 7, 1) - ordered[-1]).days
+        expected[company] = (ordered[-1], len(ordered), float(gap), since, since / gap if gap > 0 else None)
+    got = companies.company_churn_risk(spark.read.parquet(str(data_root / scale / "crate_orders.parquet"))).collect()
+    assert {r.company_id for r in got} == set(expected)
+    for r in got:
+        last, n, gap, since, risk = expected[r.company_id]
+        assert (r.last_order, r.order_days, r.days_since) == (last, n, since)
+        assert math.isclose(r.typical_gap_days, gap)
+        assert (r.risk is None and risk is None) or math.isclose(r.risk, risk)
+
+
+def test_commission_forecast_extends_the_trend(spark):
+    from cratekit.plans import commissions
+    from tests.fixtures import documents_df, invoice_body, orders_df
+
+    # Made-up orders for one owner in three months, invoiced 100, 200 and 300 euros.
+    rows = [(f"o{i}", d, "c1", "C", "Wood", None, "Ana Kal") for i, d in enumerate(["05.01.24", "05.02.24", "05.03.24"])]
+    docs = documents_df(spark, [invoice_body([(f"i{i}", f"o{i}", "c1", str(10000 * (i + 1)), "0") for i in range(3)])])
+    got = commissions.owner_commission_forecast(orders_df(spark, rows), docs).collect()
+    assert [(r.salesowner, r.forecast_month, r.history_months) for r in got] == [("Ana Kal", "2024-04", 3)]
+    assert math.isclose(got[0].forecast_commission, 24.0) and math.isclose(got[0].recent_mean, 12.0)
