@@ -18,7 +18,7 @@ from cratekit.functions.json import json_path, strict_json
 from cratekit.operators.latest import latest_per_key
 from cratekit.operators.partitioning import spread_small_input
 from cratekit.session import fresh_dir
-from cratekit.sources.tables import CRATE_ORDERS_SCHEMA, ORDER_COLUMNS, crate_orders
+from cratekit.sources.tables import ORDER_COLUMNS, crate_orders
 
 CRATE_TYPES = ("Plastic", "Wood", "Metal")
 

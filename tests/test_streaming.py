@@ -8,7 +8,6 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 
 from cratekit.plans import changes, commissions, orders, owners
 from cratekit.sources.tables import SCHEMAS
