@@ -55,24 +55,25 @@ def owner_monthly_orders(orders: DataFrame, crate_type: str = "Plastic", trim: b
     )
 
 
-def owner_rolling_orders(monthly: DataFrame) -> DataFrame:
-    """Sum of an owner's monthly row and the two rows before it, months with
-    sales only, however far apart; the null month sorts first.
+def owner_rolling_orders(monthly: DataFrame, periods: int = 3) -> DataFrame:
+    """Sum of an owner's monthly row and the ``periods - 1`` rows before it,
+    months with sales only, however far apart; the null month sorts first.
 
     The window runs on monthly aggregates: one row per owner and month.
     """
     frame = (
         Window.partitionBy("salesowner")
         .orderBy(F.col("year_month").asc_nulls_first())
-        .rowsBetween(-2, Window.currentRow)
+        .rowsBetween(1 - periods, Window.currentRow)
     )
     return monthly.select("*", F.sum("monthly_order_count").over(frame).alias("rolling_3_months_sales"))
 
 
-def owner_rolling_orders_calendar(monthly: DataFrame) -> DataFrame:
-    """Sum over the row's calendar month and the two before it; null months dropped."""
+def owner_rolling_orders_calendar(monthly: DataFrame, periods: int = 3) -> DataFrame:
+    """Sum over the row's calendar month and the ``periods - 1`` months
+    before it; months without sales add nothing; null months dropped."""
     dated = monthly.filter(F.col("year_month").isNotNull()).withColumn("_m", month_index(F.col("year_month")))
-    frame = Window.partitionBy("salesowner").orderBy("_m").rangeBetween(-2, Window.currentRow)
+    frame = Window.partitionBy("salesowner").orderBy("_m").rangeBetween(1 - periods, Window.currentRow)
     return dated.select(
         "salesowner", "year_month", "monthly_order_count", F.sum("monthly_order_count").over(frame).alias("rolling_3_months_sales")
     )
