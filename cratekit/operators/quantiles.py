@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cratekit.session import stored
+
 _UNBOUNDED = Window.unboundedPreceding
 
 
@@ -24,15 +26,19 @@ def exact_median(df: DataFrame, groups: Sequence[str], value: str, out: str = "m
     4. only those buckets are scanned in value order, each by its own task.
 
     The sketch only decides where to cut, so an inaccurate sketch makes a
-    bucket larger, never the answer wrong. Returns ``groups`` + ``n`` +
+    bucket larger, never the answer wrong; the cuts are stored once so every
+    step, and every retried task, sees the same ones. Returns ``groups`` + ``n`` +
     ``out`` (the mean of two decimals keeps one more decimal place).
     """
     g = list(groups)
     values = df.filter(F.col(value).isNotNull()).select(*g, value)
     hist = values.groupBy(*g, value).agg(F.count("*").alias("_c"))
     probabilities = [i / buckets for i in range(1, buckets)]
-    cuts = values.groupBy(*g).agg(
-        F.percentile_approx(value, probabilities, 10_000).alias("_cuts"), F.count("*").alias("n")
+    # Stored once: a sketch's cut points may depend on the order partial
+    # results merge in, and both uses below must see the same cuts.
+    cuts = stored(
+        values.groupBy(*g).agg(F.percentile_approx(value, probabilities, 10_000).alias("_cuts"), F.count("*").alias("n")),
+        "median_cuts",
     )
     located = hist.join(cuts, g).select(
         *g, value, "_c", "n", F.size(F.filter("_cuts", lambda c: c < F.col(value))).alias("_b")
