@@ -259,6 +259,25 @@ def invoice_latency(orders: DataFrame, documents: DataFrame) -> DataFrame:
     )
 
 
+def approx_net_value_quantiles(orders: DataFrame, documents: DataFrame, accuracy: int = 100_000) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of invoice net value per crate type.
+
+    Latest invoice versions on current orders with a net value and a known
+    crate type. Quantiles come from Spark's mergeable quantile sketch
+    (rank error at most 1/``accuracy``, fixed memory per group, combined
+    map-side), so a crate type with most of the invoices costs no more than
+    the others; ``n`` is exact.
+    """
+    joined = invoiced_current_orders(orders, documents).filter(
+        F.col("net_value").isNotNull() & F.col("crate_type").isin(*CRATE_TYPES)
+    )
+    q = F.percentile_approx("net_value", [0.5, 0.9, 0.99], accuracy)
+    summary = joined.groupBy("crate_type").agg(F.count("*").alias("n"), q.alias("_q"))
+    return summary.select(
+        "crate_type", "n", *[F.col("_q")[i].cast("double").alias(name) for i, name in enumerate(("p50", "p90", "p99"))]
+    )
+
+
 def invoice_credit_notes(orders: DataFrame, documents: DataFrame) -> DataFrame:
     """Credit notes (negative gross) per order company and month.
 
@@ -367,3 +386,7 @@ def stratified_order_sample_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 def invoice_credit_notes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return invoice_credit_notes(crate_orders(spark, tables_dir), invoice_documents(spark, tables_dir))
+
+
+def approx_net_value_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx_net_value_quantiles(crate_orders(spark, tables_dir), invoice_documents(spark, tables_dir))

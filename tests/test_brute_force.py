@@ -216,3 +216,25 @@ def test_commission_forecast_extends_the_trend(spark):
     got = commissions.owner_commission_forecast(orders_df(spark, rows), docs).collect()
     assert [(r.salesowner, r.forecast_month, r.history_months) for r in got] == [("Ana Kal", "2024-04", 3)]
     assert math.isclose(got[0].forecast_commission, 24.0) and math.isclose(got[0].recent_mean, 12.0)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_net_value_quantiles_within_two_percent(spark, data_root, scale):
+    tables = str(data_root / scale)
+    orders_df = spark.read.parquet(f"{tables}/crate_orders.parquet")
+    docs = spark.read.parquet(f"{tables}/invoice_documents.parquet")
+    joined = invoices.invoiced_current_orders(orders_df, docs).filter(
+        "net_value IS NOT NULL AND crate_type IN ('Plastic', 'Wood', 'Metal')"
+    )
+    nets = defaultdict(list)
+    for r in joined.select("crate_type", "net_value").collect():
+        nets[r.crate_type].append(r.net_value)
+    got = {r.crate_type: r for r in invoices.approx_net_value_quantiles(orders_df, docs).collect()}
+    assert set(got) == set(nets)
+    for crate, values in nets.items():
+        values.sort()
+        n = len(values)
+        assert got[crate].n == n
+        for q, name in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+            exact = float(values[max(math.ceil(q * n), 1) - 1])
+            assert abs(getattr(got[crate], name) - exact) <= 0.02 * abs(exact), (crate, name)
