@@ -205,7 +205,8 @@ def invoice_value_outliers(orders: DataFrame, documents: DataFrame, min_invoices
         F.col("net_value").isNotNull() & F.col("company_id").isNotNull()
     )
     nets = stored(joined.select("invoice_id", "company_id", "net_value"), "invoice_nets")
-    med = exact_median(nets, ["company_id"], "net_value", "med").filter(F.col("n") >= min_invoices)
+    # One row per company, read by both the deviation and the final step.
+    med = stored(exact_median(nets, ["company_id"], "net_value", "med").filter(F.col("n") >= min_invoices), "company_medians")
     with_med = nets.join(med.select("company_id", "med"), "company_id")
     dev = with_med.withColumn("_dev", F.abs(F.col("net_value") - F.col("med")))
     mad = exact_median(dev, ["company_id"], "_dev", "mad").select("company_id", "mad")
