@@ -9,7 +9,7 @@ from cratekit.sources.tables import CRATE_ORDERS_SCHEMA, INVOICE_DOCUMENTS_SCHEM
 
 LOADED = dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc)
 
-# The reference's five test orders (made-up companies, people and amounts).
+# Five sample orders with hand-checked results (made-up companies, people and amounts).
 FIVE_ORDERS = [
     ("order_1", "21.02.22", "company_1", "Fresh Fruits Co", "Metal",
      '[{"contact_name":"Anbv","contact_surname":"Loe","city":"City_1","cp":"123"}]', "Owner C1, Owner c2, Owner c3"),

@@ -1,4 +1,4 @@
-"""The reference's five-order fixture and the results its rules give."""
+"""Five sample orders and the results the business rules give for them."""
 
 from __future__ import annotations
 
