@@ -24,8 +24,9 @@ def _row(order_id, contact=None, owners_text="Ana Kal", date="01.02.23", crate="
     return (order_id, date, company[0], company[1], crate, contact, owners_text)
 
 
+# Made-up contact cells, several deliberately damaged:
+# (contact cell, expected name, expected address, expected count).
 CONTACT_CASES = [
-    # (contact cell, expected name, expected address, expected count)
     (None, "John Doe", "Unknown, UNK00", 0),
     ("", "John Doe", "Unknown, UNK00", 0),
     ("[]", "John Doe", "Unknown, UNK00", 0),
@@ -52,12 +53,14 @@ def test_contact_rules(session):
 
 
 def test_repair_only_undoubles_quote_wrapped_cells(session):
+    # Made-up cells: plain, quote-wrapped with doubled quotes, null, empty.
     df = orders_df(session, [_row("a", '[{"city":""}]'), _row("b", '"[{""city"":""""}]"'), _row("c", None), _row("d", "")])
     got = {r.order_id: r.contact_json for r in orders.repair_contact_json(df).collect()}
     assert got == {"a": '[{"city":""}]', "b": '[{"city":""}]', "c": "[]", "d": "[]"}
 
 
 def test_dates_parse_only_exact_two_digit_years(session):
+    # Made-up date texts in right and wrong forms.
     texts = ["01.02.23", "1.2.23", "01.02.2023", "2023-02-01", "31.02.23", "29.02.24", "", None, " 01.02.23", "01.02.99"]
     df = orders_df(session, [_row(f"o{i}", date=t) for i, t in enumerate(texts)])
     got = {r.order_id: r.order_date for r in orders.clean_orders(df).collect()}
@@ -90,6 +93,7 @@ def test_amounts_are_whole_numbers_only(session):
 
 
 def test_cut_off_documents_give_no_invoices_and_are_quarantined(session):
+    # A made-up document, and a copy deliberately cut off half way.
     good = invoice_body([("i1", "o1", "c1", "100", "0")])
     docs = documents_df(session, [good, good[: len(good) // 2]])
     assert [r.invoice_id for r in invoices.clean_invoices(docs).collect()] == ["i1"]

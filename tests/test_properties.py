@@ -11,6 +11,7 @@ from cratekit.functions.contacts import repaired_contact_json
 from cratekit.functions.numbers import whole_number
 from pyspark.sql import functions as F
 
+# Random made-up cells built from JSON punctuation, quotes and blanks.
 TEXT = st.one_of(st.none(), st.text(alphabet='"[]{}:, ab\t1-.é', max_size=12))
 
 
