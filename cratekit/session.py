@@ -12,17 +12,22 @@ def work_dir(spark: SparkSession) -> str:
     """Shared folder for written tables, checkpoints and streaming state.
 
     The cluster names it in ``spark.checkpoint.dir``. Only a local-mode
-    session without that setting gets a fresh temporary folder of its own.
+    session without that setting gets a fresh temporary folder of its own,
+    set as the context's checkpoint folder and reused from then on.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        base = tempfile.mkdtemp(prefix="cratekit-")
-        spark.conf.set("spark.checkpoint.dir", base)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(base)
-    return base.rstrip("/")
+    context = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if base:
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(base)
+        return base.rstrip("/")
+    current = context.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="cratekit-"))
+    return context.getCheckpointDir().rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
