@@ -23,12 +23,18 @@ from cratekit.streaming.sources import table_stream
 ORDER_KEY_ORDER = ["loaded_at", "source_file", "line_no"]
 
 
-def _start(stream: DataFrame, sink, checkpoint_dir: str, output_mode: str = "append"):
+DRAIN = {"availableNow": True}
+
+
+def _start(stream: DataFrame, sink, checkpoint_dir: str, output_mode: str = "append", trigger: dict | None = None):
+    """Start ``stream`` into ``sink``. The default trigger drains what is
+    available and stops; pass e.g. ``{"processingTime": "1 minute"}`` to keep
+    the query running."""
     return (
         stream.writeStream.outputMode(output_mode)
         .foreachBatch(sink)
         .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or DRAIN))
         .start()
     )
 
@@ -36,7 +42,9 @@ def _start(stream: DataFrame, sink, checkpoint_dir: str, output_mode: str = "app
 # ------------------------------------------------------ order upserts
 
 
-def start_order_upserts(spark: SparkSession, tables_dir: str, table_dir: str, checkpoint_dir: str, max_files_per_trigger=None):
+def start_order_upserts(
+    spark: SparkSession, tables_dir: str, table_dir: str, checkpoint_dir: str, max_files_per_trigger=None, trigger=None
+):
     """Stream order drops into the current-orders table keyed by order id.
 
     Each micro-batch keeps its latest row per order id and commits it as one
@@ -44,7 +52,7 @@ def start_order_upserts(spark: SparkSession, tables_dir: str, table_dir: str, ch
     older than the stored version never replaces it.
     """
     stream = table_stream(spark, tables_dir, "crate_orders", max_files_per_trigger)
-    return _start(stream, epoch_writer(table_dir, current_orders), checkpoint_dir)
+    return _start(stream, epoch_writer(table_dir, current_orders), checkpoint_dir, trigger=trigger)
 
 
 def read_current_orders(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -59,10 +67,12 @@ def _latest_changes(batch: DataFrame) -> DataFrame:
     return latest_events(change_events(batch))
 
 
-def start_order_changes(spark: SparkSession, tables_dir: str, table_dir: str, checkpoint_dir: str, max_files_per_trigger=None):
+def start_order_changes(
+    spark: SparkSession, tables_dir: str, table_dir: str, checkpoint_dir: str, max_files_per_trigger=None, trigger=None
+):
     """Stream the change feed; each micro-batch commits its latest event per order."""
     stream = table_stream(spark, tables_dir, "order_changes", max_files_per_trigger)
-    return _start(stream, epoch_writer(table_dir, _latest_changes), checkpoint_dir)
+    return _start(stream, epoch_writer(table_dir, _latest_changes), checkpoint_dir, trigger=trigger)
 
 
 def read_changed_orders(spark: SparkSession, base_orders: DataFrame, table_dir: str) -> DataFrame:
@@ -94,14 +104,16 @@ HOURLY_PART_SCHEMA = T.StructType(
 )
 
 
-def start_hourly_loads(spark: SparkSession, tables_dir: str, table_dir: str, checkpoint_dir: str, max_files_per_trigger=None):
+def start_hourly_loads(
+    spark: SparkSession, tables_dir: str, table_dir: str, checkpoint_dir: str, max_files_per_trigger=None, trigger=None
+):
     """Count loaded lines per UTC hour and order id, one epoch per micro-batch.
 
     No watermark: a row loaded for an old hour still counts, and no state
     accumulates between batches.
     """
     stream = table_stream(spark, tables_dir, "crate_orders", max_files_per_trigger)
-    return _start(stream, epoch_writer(table_dir, _hourly_parts), checkpoint_dir)
+    return _start(stream, epoch_writer(table_dir, _hourly_parts), checkpoint_dir, trigger=trigger)
 
 
 def read_hourly_loads(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -115,7 +127,9 @@ def read_hourly_loads(spark: SparkSession, table_dir: str) -> DataFrame:
 # ---------------------------------------------- monthly plastic orders
 
 
-def start_owner_monthly_orders(spark: SparkSession, tables_dir: str, table_dir: str, checkpoint_dir: str, max_files_per_trigger=None):
+def start_owner_monthly_orders(
+    spark: SparkSession, tables_dir: str, table_dir: str, checkpoint_dir: str, max_files_per_trigger=None, trigger=None
+):
     """Stateful streaming count of plastic orders per owner and month, in update mode.
 
     The state is one counter per (owner, month). No watermark, so rows
@@ -126,7 +140,7 @@ def start_owner_monthly_orders(spark: SparkSession, tables_dir: str, table_dir:
     counts = rows.groupBy("salesowner", year_month(F.col("order_date")).alias("year_month")).agg(
         F.count("order_id").alias("monthly_order_count")
     )
-    return _start(counts, epoch_writer(table_dir), checkpoint_dir, "update")
+    return _start(counts, epoch_writer(table_dir), checkpoint_dir, "update", trigger)
 
 
 def read_owner_monthly_orders(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -144,7 +158,13 @@ def read_owner_monthly_orders(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def start_invoice_commissions(
-    spark: SparkSession, tables_dir: str, orders: DataFrame, table_dir: str, checkpoint_dir: str, max_files_per_trigger=None
+    spark: SparkSession,
+    tables_dir: str,
+    orders: DataFrame,
+    table_dir: str,
+    checkpoint_dir: str,
+    max_files_per_trigger=None,
+    trigger=None,
 ):
     """Stateful streaming commission totals per owner, in update mode.
 
@@ -157,7 +177,7 @@ def start_invoice_commissions(
     joined = invoices.join(orders.select("order_id", "salesowners"), "order_id")
     nets = joined.select("invoice_id", "order_id", "salesowners", net_value(F.col("gross_cents"), F.col("vat_pct")).alias("net_value"))
     totals = commission_lines(nets).groupBy("salesowner").agg(F.sum("commission").alias("total"))
-    return _start(totals, epoch_writer(table_dir), checkpoint_dir, "update")
+    return _start(totals, epoch_writer(table_dir), checkpoint_dir, "update", trigger)
 
 
 def read_invoice_commissions(spark: SparkSession, table_dir: str) -> DataFrame:
