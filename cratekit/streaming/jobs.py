@@ -17,7 +17,7 @@ from cratekit.plans.orders import current_orders
 from cratekit.plans.owners import owner_crate_rows
 from cratekit.session import fresh_dir
 from cratekit.sources.tables import CRATE_ORDERS_SCHEMA, ORDER_COLUMNS, crate_orders
-from cratekit.streaming.sinks import epoch_writer, latest_by_epoch, read_epochs, run_to_end
+from cratekit.streaming.sinks import compact, epoch_writer, latest_by_epoch, read_epochs, run_to_end
 from cratekit.streaming.sources import table_stream
 
 ORDER_KEY_ORDER = ["loaded_at", "source_file", "line_no"]
@@ -60,6 +60,11 @@ def read_current_orders(spark: SparkSession, table_dir: str) -> DataFrame:
     return latest_per_key(epochs, "order_id", ORDER_KEY_ORDER).select(*ORDER_COLUMNS, "loaded_at", "source_file", "line_no")
 
 
+def compact_current_orders(spark: SparkSession, table_dir: str) -> int | None:
+    """Snapshot the current-orders table so reads skip the epochs it covers."""
+    return compact(spark, table_dir, CRATE_ORDERS_SCHEMA, lambda rows: latest_per_key(rows, "order_id", ORDER_KEY_ORDER))
+
+
 # -------------------------------------------------------- change feed
 
 
@@ -84,6 +89,12 @@ def read_changed_orders(spark: SparkSession, base_orders: DataFrame, table_dir:
     return winners.filter(~F.col("is_delete")).select(*VERSION_COLUMNS)
 
 
+def compact_changed_orders(spark: SparkSession, base_orders: DataFrame, table_dir: str) -> int | None:
+    """Snapshot the committed change events (latest per order, deletes kept)."""
+    schema = latest_events(load_events(base_orders)).schema
+    return compact(spark, table_dir, schema, lambda rows: latest_events(rows.drop("epoch")))
+
+
 # ------------------------------------------------------ load monitor
 
 
@@ -124,6 +135,13 @@ def read_hourly_loads(spark: SparkSession, table_dir: str) -> DataFrame:
     )
 
 
+def compact_hourly_loads(spark: SparkSession, table_dir: str) -> int | None:
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("window_start", "order_id").agg(F.sum("lines").alias("lines"), F.sum("plastic").alias("plastic"))
+
+    return compact(spark, table_dir, HOURLY_PART_SCHEMA, merge)
+
+
 # ---------------------------------------------- monthly plastic orders
 
 
@@ -143,15 +161,21 @@ def start_owner_monthly_orders(
     return _start(counts, epoch_writer(table_dir), checkpoint_dir, "update", trigger)
 
 
+MONTHLY_SCHEMA = T.StructType(
+    [
+        T.StructField("salesowner", T.StringType()),
+        T.StructField("year_month", T.StringType()),
+        T.StructField("monthly_order_count", T.LongType()),
+    ]
+)
+
+
 def read_owner_monthly_orders(spark: SparkSession, table_dir: str) -> DataFrame:
-    schema = T.StructType(
-        [
-            T.StructField("salesowner", T.StringType()),
-            T.StructField("year_month", T.StringType()),
-            T.StructField("monthly_order_count", T.LongType()),
-        ]
-    )
-    return latest_by_epoch(read_epochs(spark, table_dir, schema), ["salesowner", "year_month"])
+    return latest_by_epoch(read_epochs(spark, table_dir, MONTHLY_SCHEMA), ["salesowner", "year_month"])
+
+
+def compact_owner_monthly_orders(spark: SparkSession, table_dir: str) -> int | None:
+    return compact(spark, table_dir, MONTHLY_SCHEMA, lambda rows: latest_by_epoch(rows, ["salesowner", "year_month"]))
 
 
 # -------------------------------------------------- sales commissions
@@ -180,12 +204,20 @@ def start_invoice_commissions(
     return _start(totals, epoch_writer(table_dir), checkpoint_dir, "update", trigger)
 
 
+COMMISSION_TOTAL_SCHEMA = T.StructType(
+    [T.StructField("salesowner", T.StringType()), T.StructField("total", T.DecimalType(38, 8))]
+)
+
+
 def read_invoice_commissions(spark: SparkSession, table_dir: str) -> DataFrame:
-    schema = T.StructType([T.StructField("salesowner", T.StringType()), T.StructField("total", T.DecimalType(38, 8))])
-    latest = latest_by_epoch(read_epochs(spark, table_dir, schema), ["salesowner"])
+    latest = latest_by_epoch(read_epochs(spark, table_dir, COMMISSION_TOTAL_SCHEMA), ["salesowner"])
     return latest.select("salesowner", round_money(F.col("total")).alias("total_commission"))
 
 
+def compact_invoice_commissions(spark: SparkSession, table_dir: str) -> int | None:
+    return compact(spark, table_dir, COMMISSION_TOTAL_SCHEMA, lambda rows: latest_by_epoch(rows, ["salesowner"]))
+
+
 # --------------------------------------------------------------- jobs
 
 

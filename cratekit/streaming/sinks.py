@@ -27,17 +27,58 @@ def epoch_writer(table_dir: str, transform: Callable[[DataFrame], DataFrame] | N
     return write
 
 
-def read_epochs(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
-    """All committed epochs with an ``epoch`` column; empty when none exist yet."""
-    full = T.StructType(schema.fields + [T.StructField(EPOCH, T.LongType(), True)])
+SNAPSHOTS = "_snapshots"
+THROUGH = "through"
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     try:
-        return spark.read.schema(full).parquet(table_dir)
+        return spark.read.schema(schema).parquet(path)
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], full)
+            return spark.createDataFrame([], schema)
         raise
 
 
+def read_epochs(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
+    """Committed output with an ``epoch`` column; empty when nothing is committed.
+
+    When the table has been compacted, the latest snapshot stands in for
+    every epoch it covers (its rows carry the last covered epoch) and only
+    later epochs are read, so reading cost stays bounded as batches pile up.
+    """
+    full = T.StructType(schema.fields + [T.StructField(EPOCH, T.LongType(), True)])
+    snapshot_schema = T.StructType(schema.fields + [T.StructField(THROUGH, T.LongType(), True)])
+    snapshots = _read_or_empty(spark, f"{table_dir}{SNAPSHOTS}", snapshot_schema)
+    through = snapshots.agg(F.max(THROUGH)).first()[0]
+    epochs = _read_or_empty(spark, table_dir, full)
+    if through is None:
+        return epochs
+    latest = snapshots.filter(F.col(THROUGH) == through).select(*schema.names, F.col(THROUGH).alias(EPOCH))
+    return latest.unionByName(epochs.filter(F.col(EPOCH) > through))
+
+
+def compact(
+    spark: SparkSession, table_dir: str, schema: T.StructType, merge: Callable[[DataFrame], DataFrame]
+) -> int | None:
+    """Merge everything committed so far into a new snapshot; returns the last
+    epoch it covers, or None when there is nothing to compact.
+
+    ``merge`` turns rows of the table (with ``epoch``) into rows of the same
+    shape that the table's reader would merge to the same result. Epochs
+    committed while this runs are newer than the snapshot and stay visible.
+    Nothing is deleted: older epochs and snapshots are simply no longer read.
+    """
+    current = read_epochs(spark, table_dir, schema)
+    through = current.agg(F.max(EPOCH)).first()[0]
+    if through is None:
+        return None
+    merged = merge(current.filter(F.col(EPOCH) <= through))
+    snapshot = merged.select(*schema.names).withColumn(THROUGH, F.lit(through).cast("bigint"))
+    snapshot.write.mode("overwrite").parquet(f"{table_dir}{SNAPSHOTS}/{THROUGH}={through}")
+    return through
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to drain its input; re-raise its failure."""
     query.awaitTermination()

@@ -41,14 +41,16 @@ def _write_drop(folder: Path, name: str, index: int, table: pa.Table):
     pq.write_table(table, target / f"drop-{index:03d}.parquet")
 
 
-def _run_twice(spark, tmp_path, name, drops, start, **kwargs):
-    """Stream the first half of the drops, stop, add the rest, restart."""
+def _run_twice(spark, tmp_path, name, drops, start, compact=None, **kwargs):
+    """Stream the first half of the drops, stop (and compact), add the rest, restart."""
     tables = tmp_path / "tables"
     table_dir, checkpoint = str(tmp_path / "out" / "table"), str(tmp_path / "out" / "checkpoint")
     half = len(drops) // 2
     for i, drop in enumerate(drops[:half]):
         _write_drop(tables, name, i, drop)
     run_to_end(start(spark, str(tables), table_dir=table_dir, checkpoint_dir=checkpoint, max_files_per_trigger=1, **kwargs))
+    if compact is not None:
+        assert compact(table_dir) is not None
     for i, drop in enumerate(drops[half:], start=half):
         _write_drop(tables, name, i, drop)
     run_to_end(start(spark, str(tables), table_dir=table_dir, checkpoint_dir=checkpoint, max_files_per_trigger=1, **kwargs))
@@ -67,15 +69,19 @@ def _same(a, b):
 
 def test_order_upserts_survive_restart(spark, data_root, tmp_path):
     drops = _split(data_root, "crate_orders", "loaded_at", 5, _late_and_repeated(data_root))
-    tables, table_dir = _run_twice(spark, tmp_path, "crate_orders", drops, streaming.start_order_upserts)
+    compact = lambda d: streaming.compact_current_orders(spark, d)
+    tables, table_dir = _run_twice(spark, tmp_path, "crate_orders", drops, streaming.start_order_upserts, compact)
     got = streaming.read_current_orders(spark, table_dir)
     expected = orders.dedupe_orders(spark.read.parquet(f"{tables}/crate_orders.parquet")).select(*got.columns)
     _same(got, expected)
+    compact(table_dir)
+    _same(streaming.read_current_orders(spark, table_dir), expected)
 
 
 def test_hourly_loads_count_every_row(spark, data_root, tmp_path):
     drops = _split(data_root, "crate_orders", "loaded_at", 4, _late_and_repeated(data_root))
-    tables, table_dir = _run_twice(spark, tmp_path, "crate_orders", drops, streaming.start_hourly_loads)
+    compact = lambda d: streaming.compact_hourly_loads(spark, d)
+    tables, table_dir = _run_twice(spark, tmp_path, "crate_orders", drops, streaming.start_hourly_loads, compact)
     got = streaming.read_hourly_loads(spark, table_dir)
     all_rows = spark.read.parquet(f"{tables}/crate_orders.parquet")
     assert got.agg({"line_count": "sum"}).first()[0] == all_rows.count()
@@ -91,7 +97,8 @@ def test_hourly_loads_count_every_row(spark, data_root, tmp_path):
 
 def test_owner_monthly_orders_stream(spark, data_root, tmp_path):
     drops = _split(data_root, "crate_orders", "loaded_at", 4, _late_and_repeated(data_root))
-    tables, table_dir = _run_twice(spark, tmp_path, "crate_orders", drops, streaming.start_owner_monthly_orders)
+    compact = lambda d: streaming.compact_owner_monthly_orders(spark, d)
+    tables, table_dir = _run_twice(spark, tmp_path, "crate_orders", drops, streaming.start_owner_monthly_orders, compact)
     got = streaming.read_owner_monthly_orders(spark, table_dir)
     expected = owners.owner_monthly_orders(spark.read.parquet(f"{tables}/crate_orders.parquet"))
     _same(got, expected.select(*got.columns))
@@ -102,7 +109,8 @@ def test_change_feed_stream_matches_merge(spark, data_root, tmp_path):
     # Deliver the newest drop first: arrival order must not matter.
     drops = drops[::-1]
     base = spark.read.parquet(str(data_root / "sf0.001" / "crate_orders.parquet"))
-    tables, table_dir = _run_twice(spark, tmp_path, "order_changes", drops, streaming.start_order_changes)
+    compact = lambda d: streaming.compact_changed_orders(spark, base, d)
+    tables, table_dir = _run_twice(spark, tmp_path, "order_changes", drops, streaming.start_order_changes, compact)
     got = streaming.read_changed_orders(spark, base, table_dir)
     expected = changes.apply_order_changes(base, spark.read.parquet(f"{tables}/order_changes.parquet"))
     _same(got, expected)
@@ -111,7 +119,10 @@ def test_change_feed_stream_matches_merge(spark, data_root, tmp_path):
 def test_invoice_commission_stream(spark, data_root, tmp_path):
     drops = _split(data_root, "invoice_documents", "received_at", 3)
     base = spark.read.parquet(str(data_root / "sf0.001" / "crate_orders.parquet"))
-    tables, table_dir = _run_twice(spark, tmp_path, "invoice_documents", drops, streaming.start_invoice_commissions, orders=base)
+    compact = lambda d: streaming.compact_invoice_commissions(spark, d)
+    tables, table_dir = _run_twice(
+        spark, tmp_path, "invoice_documents", drops, streaming.start_invoice_commissions, compact, orders=base
+    )
     got = streaming.read_invoice_commissions(spark, table_dir)
     expected = commissions.sales_commissions(base, spark.read.parquet(f"{tables}/invoice_documents.parquet"))
     _same(got, expected)
