@@ -49,6 +49,16 @@ def _small_star(edges: DataFrame) -> DataFrame:
     )
 
 
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when every edge (a > b) joins a leaf to a root: no b is also an
+    a, and no a has two roots. That is the fixpoint of the rounds, where
+    each component is a star centred on its smallest node. One job."""
+    leaves = edges.select(F.col("a").alias("b")).distinct()
+    root_is_leaf = edges.join(leaves, "b", "left_semi").select("a")
+    two_roots = edges.groupBy("a").agg(F.count("*").alias("_n")).filter(F.col("_n") > 1).select("a")
+    return root_is_leaf.unionByName(two_roots).isEmpty()
+
+
 def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Label every node with the smallest node of its component.
 
@@ -63,15 +73,10 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 6
         .distinct(),
         "components",
     )
-    for number in range(1, max_rounds + 1):
-        step = stored(_small_star(_large_star(current)), "components")
-        # Both edge lists are distinct, so they are equal when a full outer
-        # join on the edge leaves no row unmatched: one job per round.
-        diff = step.withColumn("_new", F.lit(1)).join(current.withColumn("_old", F.lit(1)), ["a", "b"], "full_outer")
-        unchanged = diff.filter(F.col("_new").isNull() | F.col("_old").isNull()).isEmpty()
-        current = step
-        if unchanged:
+    for _ in range(max_rounds):
+        if _is_star_forest(current):
             break
+        current = stored(_small_star(_large_star(current)), "components")
     else:
         raise RuntimeError("connected components did not converge")
     root = _both_ways(current).groupBy("u").agg(F.min("v").alias("m"))
