@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cratekit.functions.dates import utc_timestamp
+from cratekit.functions.dates import utc_date, utc_timestamp, year_month
 from cratekit.operators.latest import latest_per_key
 from cratekit.session import fresh_dir
 from cratekit.sources.tables import ORDER_COLUMNS, crate_orders, order_changes
@@ -72,6 +72,46 @@ def orders_as_of(orders: DataFrame, changes: DataFrame, as_of: dt.datetime = ORD
     return apply_order_changes(orders.filter(F.col("loaded_at") <= cut), changes.filter(F.col("changed_at") <= cut))
 
 
+def change_feed_summary(orders: DataFrame, changes: DataFrame) -> DataFrame:
+    """Monitoring of the change feed per month of change time (UTC).
+
+    Per ``change_month``: ``events``, ``upserts``, ``deletes``, distinct
+    ``orders``, ``redelivered`` (events repeating an earlier event's content
+    under a new change id) and ``unknown_orders`` (events for order ids never
+    loaded). Re-deliveries are counted per content group with map-side
+    combine, and order ids are checked with an anti join on distinct ids.
+    """
+    content = ["order_id", "op", "changed_at", *ORDER_COLUMNS[1:]]
+    month = year_month(utc_date(F.col("changed_at"))).alias("change_month")
+    loaded = orders.select("order_id").filter(F.col("order_id").isNotNull()).distinct()
+    unknown = changes.join(loaded, "order_id", "left_anti").groupBy(month).agg(F.count("*").alias("unknown_orders"))
+    repeats = (
+        changes.groupBy(*content)
+        .agg(F.count("*").alias("_n"))
+        .groupBy(month)
+        .agg(F.sum(F.col("_n") - 1).alias("redelivered"))
+    )
+    counts = changes.groupBy(month).agg(
+        F.count("*").alias("events"),
+        F.count_if(F.col("op") == "upsert").alias("upserts"),
+        F.count_if(F.col("op") == "delete").alias("deletes"),
+        F.countDistinct("order_id").alias("orders"),
+    )
+    return (
+        counts.join(repeats, "change_month", "left")
+        .join(unknown, "change_month", "left")
+        .select(
+            "change_month",
+            "events",
+            "upserts",
+            "deletes",
+            "orders",
+            F.coalesce("redelivered", F.lit(0)).cast("bigint").alias("redelivered"),
+            F.coalesce("unknown_orders", F.lit(0)).cast("bigint").alias("unknown_orders"),
+        )
+    )
+
+
 # --------------------------------------------------------------- jobs
 
 
@@ -89,3 +129,7 @@ def apply_order_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def orders_as_of_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return orders_as_of(crate_orders(spark, tables_dir), order_changes(spark, tables_dir))
+
+
+def change_feed_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return change_feed_summary(crate_orders(spark, tables_dir), order_changes(spark, tables_dir))

@@ -61,7 +61,7 @@ def with_contacts(orders: DataFrame, spread: bool = False) -> DataFrame:
     fields = [json_path(F.col("_contacts"), f"$[0].{name}").alias(name) for name in CONTACT_FIELDS]
     items = json_path(F.col("_contacts"), "$", "array<variant>")
     count = F.when(items.isNotNull(), F.size(items)).cast("int").alias("contact_count")
-    return parsed.select(*[c for c in orders.columns], *fields, count)
+    return parsed.select(*orders.columns, *fields, count)
 
 
 def with_order_date(orders: DataFrame) -> DataFrame:
