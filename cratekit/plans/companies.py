@@ -202,7 +202,8 @@ def company_churn_risk(orders: DataFrame, as_of: dt.date = DORMANT_AS_OF, min_or
 
 def company_crate_preference(orders: DataFrame) -> DataFrame:
     """Each company's most ordered crate type (ties: alphabetical) and its share."""
-    typed = current_orders(orders, ["company_id", "crate_type"]).filter(F.col("company_id").isNotNull() & F.col("crate_type").isin(*CRATE_TYPES))
+    current = current_orders(orders, ["company_id", "crate_type"])
+    typed = current.filter(F.col("company_id").isNotNull() & F.col("crate_type").isin(*CRATE_TYPES))
     counts = typed.groupBy("company_id", "crate_type").agg(F.count("*").alias("n"))
     # At most three aggregated rows per company.
     ranked = Window.partitionBy("company_id").orderBy(F.col("n").desc(), F.col("crate_type").asc())
@@ -245,7 +246,8 @@ def company_cumulative_net_value(orders: DataFrame, documents: DataFrame) -> Dat
     )
     # One row per company and month with invoices.
     running = Window.partitionBy("company_id").orderBy("year_month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return monthly.select("company_id", "year_month", "month_net", F.sum("month_net").over(running).cast("decimal(38,4)").alias("cumulative_net"))
+    cumulative = F.sum("month_net").over(running).cast("decimal(38,4)").alias("cumulative_net")
+    return monthly.select("company_id", "year_month", "month_net", cumulative)
 
 
 def company_features(orders: DataFrame, documents: DataFrame) -> DataFrame:
