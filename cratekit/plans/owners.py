@@ -98,9 +98,12 @@ def monthly_owner_ranking(monthly: DataFrame) -> DataFrame:
 # ---------------------------------------------------- teams and reach
 
 
-def current_owner_lists(orders: DataFrame) -> DataFrame:
-    """Current orders with ``owners``: the trimmed, non-empty owner pieces in order."""
-    current = current_orders(orders, ["salesowners", "company_id", "crate_type"])
+def current_owner_lists(orders: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Current orders with ``owners``: the trimmed, non-empty owner pieces in order.
+
+    Carries company and crate type, plus any ``extra`` raw columns.
+    """
+    current = current_orders(orders, ["salesowners", "company_id", "crate_type", *extra])
     return current.select("*", owner_list(F.col("salesowners")).alias("owners"))
 
 
@@ -196,6 +199,45 @@ def owner_collaboration_groups(orders: DataFrame) -> DataFrame:
     )
 
 
+def owner_handovers(orders: DataFrame) -> DataFrame:
+    """Quarters in which a company's leading main owner changed.
+
+    On current orders with a company, a parsed date and an owner, the main
+    owner is the first listed. Per company and calendar quarter
+    (``yyyy-Qn``) the leading owner is the main owner of most orders (ties:
+    smallest name). One row per quarter whose leading owner differs from the
+    company's previous quarter with orders: ``previous_owner``,
+    ``new_owner``, the quarter's ``orders`` and ``new_owner_orders``. The
+    ordered steps run over (company, quarter) rows, never over raw orders.
+    """
+    lists = with_order_date(current_owner_lists(orders, ("date",)).select("order_id", "company_id", "date", "owners"))
+    mains = lists.filter(
+        F.col("company_id").isNotNull() & F.col("order_date").isNotNull() & (F.size("owners") > 0)
+    ).select(
+        "company_id",
+        F.format_string("%d-Q%d", F.year("order_date"), F.quarter("order_date")).alias("quarter"),
+        F.col("owners")[0].alias("main_owner"),
+    )
+    per_owner = mains.groupBy("company_id", "quarter", "main_owner").agg(F.count("*").alias("n"))
+    in_quarter = Window.partitionBy("company_id", "quarter")
+    ranked = per_owner.select(
+        "*",
+        F.row_number().over(in_quarter.orderBy(F.col("n").desc(), F.col("main_owner").asc())).alias("_r"),
+        F.sum("n").over(in_quarter).alias("orders"),
+    )
+    leaders = ranked.filter(F.col("_r") == 1)
+    by_quarter = Window.partitionBy("company_id").orderBy("quarter")
+    changes = leaders.select(
+        "company_id",
+        "quarter",
+        F.lag("main_owner").over(by_quarter).alias("previous_owner"),
+        F.col("main_owner").alias("new_owner"),
+        "orders",
+        F.col("n").alias("new_owner_orders"),
+    )
+    return changes.filter(F.col("previous_owner").isNotNull() & (F.col("previous_owner") != F.col("new_owner")))
+
+
 def owner_name_variants(orders: DataFrame) -> DataFrame:
     """Owner spellings that differ only in case, blanks or Unicode form.
 
@@ -287,3 +329,7 @@ def owner_name_variants_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def plastic_demand_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plastic_demand_forecast(crate_orders(spark, tables_dir))
+
+
+def owner_handovers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return owner_handovers(crate_orders(spark, tables_dir))
