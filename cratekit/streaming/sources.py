@@ -7,11 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from cratekit.sources.tables import SCHEMAS, table_path
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
+def _status(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
+    return fs.getFileStatus(hadoop_path) if fs.exists(hadoop_path) else None
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system it names."""
+    return _status(spark, path) is not None
+
+
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    status = _status(spark, path)
+    return status is not None and status.isDirectory()
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
