@@ -10,16 +10,23 @@ from cratekit.functions.money import COMMISSION_RATES, commission, net_value, ro
 from cratekit.functions.owners import comma_space_list, space_trim
 from cratekit.operators.forecast import monthly_trend_forecast
 from cratekit.plans.invoices import invoiced_current_orders, typed_invoices, invoice_occurrences
+from cratekit.session import stored
 from cratekit.sources.tables import crate_orders, invoice_documents
 
 
-def invoice_net_value(orders: DataFrame, documents: DataFrame) -> DataFrame:
+def invoice_net_value(
+    orders: DataFrame, documents: DataFrame | None = None, occurrences: DataFrame | None = None
+) -> DataFrame:
     """Every invoice occurrence joined to every order row with its id.
 
     Repeated or re-sent order rows give several matches; unmatched rows on
     either side vanish; company ids are not compared. VAT is a share of gross.
+    Pass ``occurrences`` (as from ``invoice_occurrences``) instead of
+    ``documents`` when they are already parsed.
     """
-    invoices = typed_invoices(invoice_occurrences(documents)).select("invoice_id", "order_id", "gross_cents", "vat_pct")
+    if occurrences is None:
+        occurrences = invoice_occurrences(documents)
+    invoices = typed_invoices(occurrences).select("invoice_id", "order_id", "gross_cents", "vat_pct")
     joined = invoices.join(orders.select("order_id", "salesowners"), "order_id")
     return joined.select(
         "invoice_id", "order_id", "salesowners", net_value(F.col("gross_cents"), F.col("vat_pct")).alias("net_value")
@@ -54,9 +61,11 @@ def sales_commissions(orders: DataFrame, documents: DataFrame) -> DataFrame:
     )
 
 
-def current_commission_lines(orders: DataFrame, documents: DataFrame) -> DataFrame:
+def current_commission_lines(
+    orders: DataFrame, documents: DataFrame | None = None, occurrences: DataFrame | None = None
+) -> DataFrame:
     """Commission lines on latest invoice versions and current orders only."""
-    joined = invoiced_current_orders(orders, documents).select(
+    joined = invoiced_current_orders(orders, documents, occurrences).select(
         "invoice_id", "order_id", "salesowners", "net_value", year_month(F.col("order_date")).alias("year_month")
     )
     return commission_lines(joined)
@@ -87,8 +96,11 @@ def top_commission_share(orders: DataFrame, documents: DataFrame, k: int = 10) -
 def commission_overpayment(orders: DataFrame, documents: DataFrame) -> DataFrame:
     """Commission paid on every order row and invoice copy, minus commission due
     on current orders and latest invoice versions, per owner."""
-    paid = commission_totals(commission_lines(invoice_net_value(orders, documents))).withColumnRenamed("total", "paid")
-    due = commission_totals(current_commission_lines(orders, documents)).withColumnRenamed("total", "due")
+    # Both sides read the same invoices: parse the documents once.
+    occurrences = stored(invoice_occurrences(documents), "invoice_occurrences")
+    paid = commission_totals(commission_lines(invoice_net_value(orders, occurrences=occurrences)))
+    due = commission_totals(current_commission_lines(orders, occurrences=occurrences))
+    paid, due = paid.withColumnRenamed("total", "paid"), due.withColumnRenamed("total", "due")
     both = paid.join(due, "salesowner", "full_outer")
     p = F.coalesce(F.col("paid"), F.lit(0))
     d = F.coalesce(F.col("due"), F.lit(0))

@@ -7,13 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratekit.functions.dates import year_month
-from cratekit.functions.json import json_path
-from cratekit.functions.numbers import whole_number
 from cratekit.plans import commissions, companies, orders as order_reports, owners
-from cratekit.plans.invoices import parsed_documents
+from cratekit.plans.invoices import invoices_and_bad_documents
 from cratekit.plans.orders import CLEAN_ORDER_COLUMNS, clean_orders
 from cratekit.session import fresh_dir
-from cratekit.sources.files import INVOICE_FIELDS
 from cratekit.sources.tables import crate_orders, invoice_documents
 
 ORDER_MONTH = "order_month"
@@ -50,23 +47,7 @@ def ingest_invoices(documents: DataFrame, output: str) -> None:
     document that is not valid JSON becomes one ``kind=bad_document`` row
     carrying its ``doc_id`` and ``source_file``.
     """
-    docs = parsed_documents(documents)
-    bad = F.col("_doc").isNull()
-    items = F.when(bad, F.array(F.parse_json(F.lit("null")))).otherwise(
-        json_path(F.col("_doc"), "$.data.invoices", "array<variant>")
-    )
-    exploded = docs.select("doc_id", "source_file", bad.alias("_bad"), F.explode(items).alias("_inv"))
-    raw = {name: F.try_variant_get(F.col("_inv"), f"$.{name}", "string") for name in INVOICE_FIELDS}
-    rows = exploded.select(
-        raw["id"].alias("invoice_id"),
-        raw["orderId"].alias("order_id"),
-        raw["companyId"].alias("company_id"),
-        whole_number(raw["grossValue"], "bigint").alias("gross_cents"),
-        whole_number(raw["vat"], "int").alias("vat_pct"),
-        "doc_id",
-        "source_file",
-        F.when(F.col("_bad"), F.lit("bad_document")).otherwise(F.lit("invoice")).alias("kind"),
-    )
+    rows = invoices_and_bad_documents(documents).select(*INGESTED_INVOICE_COLUMNS, "source_file", "kind")
     rows.write.mode("errorifexists").partitionBy("kind").parquet(output)
 
 

@@ -68,50 +68,75 @@ def clean_invoices(documents: DataFrame) -> DataFrame:
     return typed_invoices(invoice_occurrences(documents)).select(*CLEAN_INVOICE_COLUMNS)
 
 
-def latest_invoices(documents: DataFrame) -> DataFrame:
+def latest_invoices(documents: DataFrame | None = None, occurrences: DataFrame | None = None) -> DataFrame:
     """One row per non-null invoice id: the occurrence from the latest document.
 
     Ties on ``received_at`` go to the larger ``doc_id``, then the later position.
     """
-    occ = invoice_occurrences(documents).filter(F.col("id").isNotNull())
+    if occurrences is None:
+        occurrences = invoice_occurrences(documents)
+    occ = occurrences.filter(F.col("id").isNotNull())
     latest = latest_per_key(occ, "id", ["received_at", "doc_id", "position"])
     return typed_invoices(latest)
 
 
-def invoice_upsert(documents: DataFrame) -> DataFrame:
-    return latest_invoices(documents).select(*CLEAN_INVOICE_COLUMNS, "doc_id")
+def invoice_upsert(documents: DataFrame | None = None, occurrences: DataFrame | None = None) -> DataFrame:
+    return latest_invoices(documents, occurrences).select(*CLEAN_INVOICE_COLUMNS, "doc_id")
 
 
-def invoice_quarantine(documents: DataFrame) -> DataFrame:
-    """Unparseable documents, and invoices whose gross or VAT cannot be typed."""
-    bad_docs = bad_documents(documents).select(
-        "doc_id",
-        F.lit(None).cast("string").alias("invoice_id"),
-        F.lit(None).cast("string").alias("grossValue"),
-        F.lit(None).cast("string").alias("vat"),
-        F.lit("bad_document").alias("reason"),
+def invoices_and_bad_documents(documents: DataFrame) -> DataFrame:
+    """Typed invoices and unparseable documents from one parse of every body.
+
+    ``kind`` is ``invoice`` for each invoice of a valid document and
+    ``bad_document`` for one placeholder row per document that is not valid
+    JSON (its invoice fields are null). Jobs that need both kinds read
+    this once instead of parsing every body twice.
+    """
+    docs = parsed_documents(documents)
+    bad = F.col("_doc").isNull()
+    items = F.when(bad, F.array(F.parse_json(F.lit("null")))).otherwise(
+        json_path(F.col("_doc"), "$.data.invoices", "array<variant>")
+    )
+    exploded = docs.select(
+        "doc_id", "source_file", "received_at", bad.alias("_bad"), F.posexplode(items).alias("position", "_inv")
     )
-    typed = typed_invoices(invoice_occurrences(documents))
-    bad_amounts = typed.filter(F.col("gross_cents").isNull() | F.col("vat_pct").isNull()).select(
+    fields = [F.try_variant_get(F.col("_inv"), f"$.{name}", "string").alias(name) for name in INVOICE_FIELDS]
+    rows = exploded.select(
         "doc_id",
-        "invoice_id",
-        "grossValue",
-        "vat",
-        F.when(F.col("gross_cents").isNull(), F.lit("bad_gross")).otherwise(F.lit("bad_vat")).alias("reason"),
+        "source_file",
+        "received_at",
+        "position",
+        *fields,
+        F.when(F.col("_bad"), F.lit("bad_document")).otherwise(F.lit("invoice")).alias("kind"),
+    )
+    return typed_invoices(rows)
+
+
+def invoice_quarantine(documents: DataFrame) -> DataFrame:
+    """Unparseable documents, and invoices whose gross or VAT cannot be typed."""
+    rows = invoices_and_bad_documents(documents)
+    bad_document = F.col("kind") == "bad_document"
+    failed = bad_document | F.col("gross_cents").isNull() | F.col("vat_pct").isNull()
+    reason = (
+        F.when(bad_document, F.lit("bad_document"))
+        .when(F.col("gross_cents").isNull(), F.lit("bad_gross"))
+        .otherwise(F.lit("bad_vat"))
     )
-    return bad_docs.unionByName(bad_amounts)
+    return rows.filter(failed).select("doc_id", "invoice_id", "grossValue", "vat", reason.alias("reason"))
 
 
 # ------------------------------------------------------- invoice reports
 
 
-def invoiced_current_orders(orders: DataFrame, documents: DataFrame) -> DataFrame:
+def invoiced_current_orders(
+    orders: DataFrame, documents: DataFrame | None = None, occurrences: DataFrame | None = None
+) -> DataFrame:
     """Latest invoice versions joined to current orders, with ``net_value``.
 
     Keeps the order's ``company_id`` as ``company_id`` and the invoice's as
     ``invoice_company_id``; ``order_date`` parsed.
     """
-    invoices = invoice_upsert(documents).select(
+    invoices = invoice_upsert(documents, occurrences).select(
         "invoice_id", "order_id", F.col("company_id").alias("invoice_company_id"), "gross_cents", "vat_pct", "doc_id"
     )
     current = with_order_date(current_orders(orders, ["date", "company_id", "crate_type", "salesowners"]))
