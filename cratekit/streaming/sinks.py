@@ -18,13 +18,26 @@ def epoch_path(table_dir: str, epoch_id: int) -> str:
     return f"{table_dir}/{EPOCH}={epoch_id}"
 
 
+def write_once(df: DataFrame, path: str) -> bool:
+    """Write ``df`` to ``path`` unless a committed write is already there.
+
+    A replayed micro-batch carries the same rows as its first attempt, so
+    once ``_SUCCESS`` marks the folder as committed the replay writes
+    nothing. Only output left without that marker by an interrupted attempt
+    is replaced. Returns whether anything was written.
+    """
+    if path_exists(df.sparkSession, f"{path}/_SUCCESS"):
+        return False
+    df.write.mode("overwrite").parquet(path)
+    return True
+
+
 def epoch_writer(table_dir: str, transform: Callable[[DataFrame], DataFrame] | None = None):
     """A ``foreachBatch`` function writing each batch (optionally transformed)
-    to its epoch folder, replacing the folder when the batch is replayed."""
+    to its own epoch folder, exactly once."""
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        out = transform(batch) if transform else batch
-        out.write.mode("overwrite").parquet(epoch_path(table_dir, epoch_id))
+        write_once(transform(batch) if transform else batch, epoch_path(table_dir, epoch_id))
 
     return write
 
@@ -74,7 +87,7 @@ def compact(
         return None
     merged = merge(current.filter(F.col(EPOCH) <= through))
     snapshot = merged.select(*schema.names).withColumn(THROUGH, F.lit(through).cast("bigint"))
-    snapshot.write.mode("overwrite").parquet(f"{table_dir}{SNAPSHOTS}/{THROUGH}={through}")
+    write_once(snapshot, f"{table_dir}{SNAPSHOTS}/{THROUGH}={through}")
     return through
 
 

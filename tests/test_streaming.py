@@ -126,3 +126,15 @@ def test_invoice_commission_stream(spark, data_root, tmp_path):
     got = streaming.read_invoice_commissions(spark, table_dir)
     expected = commissions.sales_commissions(base, spark.read.parquet(f"{tables}/invoice_documents.parquet"))
     _same(got, expected)
+
+
+def test_replayed_batch_writes_nothing(spark, tmp_path):
+    from cratekit.streaming.sinks import epoch_writer, read_epochs
+
+    table = str(tmp_path / "table")
+    write = epoch_writer(table)
+    batch = spark.createDataFrame([("a", 1)], "k string, v bigint")
+    write(batch, 0)
+    write(spark.createDataFrame([("a", 2)], "k string, v bigint"), 0)
+    rows = read_epochs(spark, table, batch.schema).collect()
+    assert [(r.k, r.v, r.epoch) for r in rows] == [("a", 1, 0)]
