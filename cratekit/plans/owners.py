@@ -157,10 +157,13 @@ def approx_top_owners(orders: DataFrame, min_share: float = 0.01) -> DataFrame:
 def owner_copairs(orders: DataFrame) -> DataFrame:
     """Unordered pairs of distinct owners listed on the same current order.
 
-    Pairs come from each order's own owner list (a handful of names), built
-    with array functions inside the row; no join or per-group gathering.
+    Orders are first counted per distinct owner set (map-side combined), so
+    the pairs of a team that appears on many orders are built once and
+    weighted by its order count. Pairs come from each set's own names with
+    array functions inside the row; no join or per-group gathering.
     """
     lists = current_owner_lists(orders).select(F.array_sort(F.array_distinct("owners")).alias("o"))
+    teams = lists.filter(F.size("o") > 1).groupBy("o").agg(F.count("*").alias("_orders"))
     pairs = F.flatten(
         F.transform(
             F.col("o"),
@@ -171,10 +174,9 @@ def owner_copairs(orders: DataFrame) -> DataFrame:
         )
     )
     return (
-        lists.filter(F.size("o") > 1)
-        .select(F.explode(pairs).alias("p"))
+        teams.select(F.explode(pairs).alias("p"), "_orders")
         .groupBy(F.col("p.owner_a").alias("owner_a"), F.col("p.owner_b").alias("owner_b"))
-        .agg(F.count("*").alias("shared_orders"))
+        .agg(F.sum("_orders").alias("shared_orders"))
     )
 
 
