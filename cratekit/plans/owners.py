@@ -188,12 +188,13 @@ def owner_team_size_mix(orders: DataFrame) -> DataFrame:
 def owner_collaboration_groups(orders: DataFrame) -> DataFrame:
     """Owners connected through shared current orders, transitively.
 
-    Each order links its owners to the order's smallest owner (a star, not
-    all pairs); connected components then merge the stars.
+    Each distinct owner set links its owners to the set's smallest owner (a
+    star, not all pairs); connected components then merge the stars.
     """
-    lists = current_owner_lists(orders).filter(F.size("owners") > 0)
-    nodes = lists.select(F.explode("owners").alias("node")).distinct()
-    edges = lists.select(F.explode("owners").alias("a"), F.array_min("owners").alias("b")).filter(F.col("a") != F.col("b"))
+    teams = current_owner_lists(orders).filter(F.size("owners") > 0).select(F.array_distinct("owners").alias("team"))
+    teams = teams.distinct()
+    nodes = teams.select(F.explode("team").alias("node")).distinct()
+    edges = teams.select(F.explode("team").alias("a"), F.array_min("team").alias("b")).filter(F.col("a") != F.col("b"))
     groups = connected_components(edges.distinct(), nodes)
     size = F.count("*").over(Window.partitionBy("component"))
     return groups.select(
