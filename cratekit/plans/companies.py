@@ -218,6 +218,38 @@ def company_crate_preference(orders: DataFrame) -> DataFrame:
     )
 
 
+def company_crate_switches(orders: DataFrame) -> DataFrame:
+    """Years in which a company's dominant crate type changed.
+
+    On current orders with a company, a parsed date and a known crate type,
+    the dominant type of a (company, year) is the one with most orders
+    (ties: alphabetical). One row per year whose dominant type differs from
+    the company's previous year with orders: ``previous_crate``,
+    ``new_crate``, its ``new_share`` of the year's orders and ``orders``.
+    Ordering runs over (company, year) summaries only.
+    """
+    typed = current_company_orders(orders).filter(
+        F.col("order_date").isNotNull() & F.col("crate_type").isin(*CRATE_TYPES)
+    )
+    counts = typed.groupBy("company_id", F.year("order_date").alias("year"), "crate_type").agg(F.count("*").alias("n"))
+    in_year = Window.partitionBy("company_id", "year")
+    ranked = counts.select(
+        "*",
+        F.row_number().over(in_year.orderBy(F.col("n").desc(), F.col("crate_type").asc())).alias("_r"),
+        F.sum("n").over(in_year).alias("orders"),
+    )
+    by_year = Window.partitionBy("company_id").orderBy("year")
+    dominant = ranked.filter(F.col("_r") == 1).select(
+        "company_id",
+        F.col("year").cast("int").alias("year"),
+        F.lag("crate_type").over(by_year).alias("previous_crate"),
+        F.col("crate_type").alias("new_crate"),
+        (F.col("n") / F.col("orders")).cast("double").alias("new_share"),
+        "orders",
+    )
+    return dominant.filter(F.col("previous_crate").isNotNull() & (F.col("previous_crate") != F.col("new_crate")))
+
+
 def company_net_totals(orders: DataFrame, documents: DataFrame) -> DataFrame:
     joined = invoiced_current_orders(orders, documents).filter(F.col("company_id").isNotNull())
     return joined.groupBy("company_id").agg(F.sum("net_value").alias("net"), F.count("*").alias("invoices"))
@@ -342,3 +374,7 @@ def company_segments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def company_churn_risk_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return company_churn_risk(crate_orders(spark, tables_dir))
+
+
+def company_crate_switches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return company_crate_switches(crate_orders(spark, tables_dir))
