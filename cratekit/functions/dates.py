@@ -36,6 +36,11 @@ def month_index(ym: Column) -> Column:
     return F.substring(ym, 1, 4).cast("int") * 12 + F.substring(ym, 6, 2).cast("int")
 
 
+def day_or_today(day=None) -> Column:
+    """A literal date, or the current date when ``day`` is None."""
+    return F.current_date() if day is None else F.lit(day)
+
+
 def utc_timestamp(micros: int) -> Column:
     """A literal instant given as microseconds since the epoch."""
     return F.timestamp_micros(F.lit(micros))

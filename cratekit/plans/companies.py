@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cratekit.functions.dates import year_month
+from cratekit.functions.dates import day_or_today, year_month
 from cratekit.functions.owners import comma_space_list
 from cratekit.functions.text import canonical_name
 from cratekit.operators.components import connected_components
@@ -166,20 +166,22 @@ def company_order_gaps(orders: DataFrame) -> DataFrame:
     return joined.select("company_id", "order_id", "order_date", gap.cast("int").alias("gap_days"))
 
 
-def dormant_companies(orders: DataFrame, as_of: dt.date = DORMANT_AS_OF, days: int = 365) -> DataFrame:
-    """Companies whose last order is more than ``days`` before ``as_of``."""
+def dormant_companies(orders: DataFrame, as_of: dt.date | None = None, days: int = 365) -> DataFrame:
+    """Companies whose last order is more than ``days`` before ``as_of`` (today by default)."""
     last = company_first_last_order(orders).filter(F.col("last_order").isNotNull())
-    return last.filter(F.col("last_order") < F.date_sub(F.lit(as_of), days)).select(
-        "company_id", "last_order", F.datediff(F.lit(as_of), F.col("last_order")).cast("int").alias("days_since"), "orders"
+    day = day_or_today(as_of)
+    return last.filter(F.col("last_order") < F.date_sub(day, days)).select(
+        "company_id", "last_order", F.datediff(day, F.col("last_order")).cast("int").alias("days_since"), "orders"
     )
 
 
-def company_churn_risk(orders: DataFrame, as_of: dt.date = DORMANT_AS_OF, min_order_days: int = 3) -> DataFrame:
+def company_churn_risk(orders: DataFrame, as_of: dt.date | None = None, min_order_days: int = 3) -> DataFrame:
     """How overdue each company's next order is, against its own rhythm.
 
     Per company with at least ``min_order_days`` distinct order days:
     ``typical_gap_days`` is the exact median gap between consecutive order
-    days, ``days_since`` the days from the last order to ``as_of``, and
+    days, ``days_since`` the days from the last order to ``as_of`` (today
+    by default), and
     ``risk`` their ratio; a risk well above 1 means the company is later
     than usual. Works on distinct (company, day) rows throughout.
     """
@@ -189,7 +191,7 @@ def company_churn_risk(orders: DataFrame, as_of: dt.date = DORMANT_AS_OF, min_or
     typical = exact_median(gaps, ["company_id"], "gap", "typical_gap_days")
     last = days.groupBy("company_id").agg(F.max("order_date").alias("last_order"), F.count("*").alias("order_days"))
     joined = last.filter(F.col("order_days") >= min_order_days).join(typical.select("company_id", "typical_gap_days"), "company_id")
-    since = F.datediff(F.lit(as_of), F.col("last_order"))
+    since = F.datediff(day_or_today(as_of), F.col("last_order"))
     return joined.select(
         "company_id",
         "last_order",
@@ -353,7 +355,7 @@ def company_order_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dormant_companies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dormant_companies(crate_orders(spark, tables_dir))
+    return dormant_companies(crate_orders(spark, tables_dir), as_of=DORMANT_AS_OF)
 
 
 def company_crate_preference_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -373,7 +375,7 @@ def company_segments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def company_churn_risk_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return company_churn_risk(crate_orders(spark, tables_dir))
+    return company_churn_risk(crate_orders(spark, tables_dir), as_of=DORMANT_AS_OF)
 
 
 def company_crate_switches_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cratekit.functions.dates import month_index, year_month
+from cratekit.functions.dates import day_or_today, month_index, year_month
 from cratekit.functions.owners import bare_comma_list, owner_list
 from cratekit.functions.text import canonical_name
 from cratekit.operators.components import connected_components
@@ -35,11 +35,12 @@ def owner_crate_rows(orders: DataFrame, crate_type: str = "Plastic", trim: bool
 
 
 def owner_training_need(
-    orders: DataFrame, as_of: dt.date = TRAINING_AS_OF, days: int = 365, crate_type: str = "Plastic", trim: bool = False
+    orders: DataFrame, as_of: dt.date | None = None, days: int = 365, crate_type: str = "Plastic", trim: bool = False
 ) -> DataFrame:
-    """Orders of ``crate_type`` per owner over the trailing ``days``, fewest first."""
+    """Orders of ``crate_type`` per owner over the ``days`` up to ``as_of``
+    (today by default) with no upper bound, fewest first."""
     rows = owner_crate_rows(orders, crate_type, trim)
-    recent = rows.filter(F.col("order_date") >= F.date_sub(F.lit(as_of), days))
+    recent = rows.filter(F.col("order_date") >= F.date_sub(day_or_today(as_of), days))
     return (
         recent.groupBy("salesowner")
         .agg(F.count("order_id").alias("order_count"))
@@ -267,11 +268,11 @@ def plastic_demand_forecast(orders: DataFrame, history_months: int = 12) -> Data
 
 
 def owner_training_need_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return owner_training_need(crate_orders(spark, tables_dir))
+    return owner_training_need(crate_orders(spark, tables_dir), as_of=TRAINING_AS_OF)
 
 
 def owner_training_need_trimmed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return owner_training_need(crate_orders(spark, tables_dir), trim=True)
+    return owner_training_need(crate_orders(spark, tables_dir), as_of=TRAINING_AS_OF, trim=True)
 
 
 def owner_monthly_orders_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -197,7 +197,8 @@ def test_churn_risk_matches_day_gaps(spark, data_root, scale):
         gap = statistics.median([(b - a).days for a, b in zip(ordered, ordered[1:])])
         since = (dt.date(2026, 7, 1) - ordered[-1]).days
         expected[company] = (ordered[-1], len(ordered), float(gap), since, since / gap if gap > 0 else None)
-    got = companies.company_churn_risk(spark.read.parquet(str(data_root / scale / "crate_orders.parquet"))).collect()
+    raw = spark.read.parquet(str(data_root / scale / "crate_orders.parquet"))
+    got = companies.company_churn_risk(raw, as_of=dt.date(2026, 7, 1)).collect()
     assert {r.company_id for r in got} == set(expected)
     for r in got:
         last, n, gap, since, risk = expected[r.company_id]

@@ -140,8 +140,9 @@ def test_trimmed_training_need_merges_padded_names(session):
     rows = [_row("o1", owners_text="Ana Kal, Bo Lind", date="01.08.25"), _row("o2", owners_text="Bo Lind,Ana Kal", date="01.08.25"),
             _row(None, owners_text="Ana Kal", date="01.08.25")]
     df = orders_df(session, rows)
-    plain = {r.salesowner: r.order_count for r in owners.owner_training_need(df).collect()}
-    trimmed = {r.salesowner: r.order_count for r in owners.owner_training_need(df, trim=True).collect()}
+    as_of = dt.date(2026, 7, 1)
+    plain = {r.salesowner: r.order_count for r in owners.owner_training_need(df, as_of=as_of).collect()}
+    trimmed = {r.salesowner: r.order_count for r in owners.owner_training_need(df, as_of=as_of, trim=True).collect()}
     assert plain == {"Ana Kal": 2, " Bo Lind": 1, "Bo Lind": 1}
     assert trimmed == {"Ana Kal": 2, "Bo Lind": 2}
 
