@@ -63,3 +63,31 @@ def test_bernoulli_is_stable_and_near_its_fraction(spark):
     again = df.repartition(13).filter(bernoulli(F.col("key"), 0.05, 42))
     assert sorted(r.key for r in once.collect()) == sorted(r.key for r in again.collect())
     assert abs(once.count() - 10_000) < 4 * (10_000**0.5)
+
+
+def _plan(df) -> str:
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "simple")
+
+
+def test_spread_only_touches_inputs_with_few_files(spark, tmp_path):
+    from cratekit.operators.partitioning import spread_small_input
+
+    slots = spark.sparkContext.defaultParallelism
+    spark.range(1000).repartition(slots * 2).write.parquet(str(tmp_path / "many"))
+    spark.range(1000).coalesce(1).write.parquet(str(tmp_path / "one"))
+    many = spread_small_input(spark.read.parquet(str(tmp_path / "many")))
+    one = spread_small_input(spark.read.parquet(str(tmp_path / "one")))
+    assert "RoundRobinPartitioning" not in _plan(many)
+    assert "RoundRobinPartitioning" in _plan(one)
+    assert sorted(r.id for r in one.collect()) == list(range(1000))
+
+
+def test_stored_tables_go_to_fresh_folders_under_the_work_folder(spark):
+    from cratekit.session import fresh_dir, stored, work_dir
+
+    base = work_dir(spark)
+    first, second = fresh_dir(spark, "t"), fresh_dir(spark, "t")
+    assert first != second and first.startswith(base) and second.startswith(base)
+    df = stored(spark.range(5), "t")
+    assert sorted(r.id for r in df.collect()) == [0, 1, 2, 3, 4]
+    assert all(path.startswith(base) or base.split(":", 1)[-1] in path for path in df.inputFiles())
