@@ -12,7 +12,26 @@ from cratekit.session import stored
 _UNBOUNDED = Window.unboundedPreceding
 
 
-def exact_median(df: DataFrame, groups: Sequence[str], value: str, out: str = "median", buckets: int = 64) -> DataFrame:
+def count_below(sorted_values: F.Column, value: F.Column, length: int) -> F.Column:
+    """How many elements of an ascending array of ``length`` elements are
+    below ``value``: a binary search written as a fold over power-of-two
+    steps, so each row costs log2(length) comparisons."""
+    steps = []
+    step = 1
+    while step <= length:
+        steps.append(step)
+        step *= 2
+    steps.reverse()
+
+    def advance(position: F.Column, jump: F.Column) -> F.Column:
+        target = position + jump
+        fits = (target <= F.size(sorted_values)) & (F.element_at(sorted_values, target) < value)
+        return F.when(fits, target).otherwise(position)
+
+    return F.aggregate(F.array(*[F.lit(s) for s in steps]), F.lit(0), advance)
+
+
+def exact_median(df: DataFrame, groups: Sequence[str], value: str, out: str = "median", buckets: int = 256) -> DataFrame:
     """Median of ``value`` per group: the middle value, or the mean of the two
     middle values for an even count. Nulls are ignored. Exact.
 
@@ -20,7 +39,8 @@ def exact_median(df: DataFrame, groups: Sequence[str], value: str, out: str = "m
 
     1. values become a (group, value, count) histogram, combined map-side;
     2. a quantile sketch per group (bounded memory) gives ``buckets - 1`` cut
-       points, and each histogram row gets the bucket its value falls in;
+       points, and each histogram row gets the bucket its value falls in by
+       binary search;
     3. bucket counts, a handful of rows per group, locate the buckets that
        hold the two middle ranks and the count before each;
     4. only those buckets are scanned in value order, each by its own task.
@@ -41,7 +61,7 @@ def exact_median(df: DataFrame, groups: Sequence[str], value: str, out: str = "m
         "median_cuts",
     )
     located = hist.join(cuts, g).select(
-        *g, value, "_c", "n", F.size(F.filter("_cuts", lambda c: c < F.col(value))).alias("_b")
+        *g, value, "_c", "n", count_below(F.col("_cuts"), F.col(value), buckets - 1).alias("_b")
     )
     per_bucket = located.groupBy(*g, "n", "_b").agg(F.sum("_c").alias("_bc"))
     by_bucket = Window.partitionBy(*g).orderBy("_b").rowsBetween(_UNBOUNDED, -1)

@@ -91,3 +91,13 @@ def test_stored_tables_go_to_fresh_folders_under_the_work_folder(spark):
     df = stored(spark.range(5), "t")
     assert sorted(r.id for r in df.collect()) == [0, 1, 2, 3, 4]
     assert all(path.startswith(base) or base.split(":", 1)[-1] in path for path in df.inputFiles())
+
+
+def test_count_below_is_a_binary_search(spark):
+    from cratekit.operators.quantiles import count_below
+
+    cuts = [1, 3, 3, 5, 8, 13, 21]
+    values = [0, 1, 2, 3, 4, 5, 7, 8, 20, 21, 22]
+    df = spark.createDataFrame([(cuts, v) for v in values], "cuts array<int>, v int")
+    got = [r.n for r in df.select(count_below(F.col("cuts"), F.col("v"), len(cuts)).alias("n")).collect()]
+    assert got == [sum(c < v for c in cuts) for v in values]
