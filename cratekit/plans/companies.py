@@ -14,6 +14,7 @@ from cratekit.operators.components import connected_components
 from cratekit.operators.quantiles import exact_median
 from cratekit.plans.invoices import invoiced_current_orders
 from cratekit.plans.orders import CRATE_TYPES, current_orders, with_order_date
+from cratekit.session import stored
 from cratekit.sources.tables import crate_orders, invoice_documents
 
 DORMANT_AS_OF = dt.date(2026, 7, 1)
@@ -314,7 +315,9 @@ def company_segments(orders: DataFrame, documents: DataFrame, k: int = 4, seed:
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    features = company_features(orders, documents)
+    # k-means passes over its input once per iteration: store the features
+    # so each pass reads a small table instead of re-deriving it from raw rows.
+    features = stored(company_features(orders, documents), "company_features")
     inputs = ["plastic_share", "wood_share", "metal_share", "orders_per_month", "avg_invoice_net"]
     assembled = VectorAssembler(inputCols=inputs, outputCol="_raw").transform(features)
     scaler = StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True).fit(assembled)
