@@ -114,8 +114,12 @@ def owner_commission_forecast(orders: DataFrame, documents: DataFrame, history_m
     exact sums; null months and null totals left out) is extended by a
     least-squares trend over the last ``history_months`` calendar months.
     """
-    totals = commission_totals(current_commission_lines(orders, documents), ("salesowner", "year_month")).filter(
-        F.col("total").isNotNull()
+    # One row per owner and month, read twice by the trend fit: stored once.
+    totals = stored(
+        commission_totals(current_commission_lines(orders, documents), ("salesowner", "year_month")).filter(
+            F.col("total").isNotNull()
+        ),
+        "monthly_commission",
     )
     forecast = monthly_trend_forecast(totals, "salesowner", "total", history_months)
     return forecast.select(

@@ -186,7 +186,9 @@ def company_churn_risk(orders: DataFrame, as_of: dt.date | None = None, min_orde
     ``risk`` their ratio; a risk well above 1 means the company is later
     than usual. Works on distinct (company, day) rows throughout.
     """
-    days = current_company_orders(orders).filter(F.col("order_date").isNotNull()).select("company_id", "order_date").distinct()
+    dated = current_company_orders(orders).filter(F.col("order_date").isNotNull())
+    # Distinct (company, day) rows, read three times below: stored once.
+    days = stored(dated.select("company_id", "order_date").distinct(), "company_days")
     by_company = Window.partitionBy("company_id").orderBy("order_date")
     gaps = days.select("company_id", F.datediff("order_date", F.lag("order_date").over(by_company)).alias("gap"))
     typical = exact_median(gaps, ["company_id"], "gap", "typical_gap_days")
