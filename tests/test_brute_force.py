@@ -239,3 +239,20 @@ def test_net_value_quantiles_within_two_percent(spark, data_root, scale):
         for q, name in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
             exact = float(values[max(math.ceil(q * n), 1) - 1])
             assert abs(getattr(got[crate], name) - exact) <= 0.02 * abs(exact), (crate, name)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_group_revenue_sums_companies_of_each_group(spark, data_root, scale):
+    tables = str(data_root / scale)
+    raw = spark.read.parquet(f"{tables}/crate_orders.parquet")
+    docs = spark.read.parquet(f"{tables}/invoice_documents.parquet")
+    group_of = {r.company_id: r.group_id for r in companies.company_identity_resolution(raw).collect()}
+    expected = defaultdict(lambda: [0, None])
+    joined = invoices.invoiced_current_orders(raw, docs).filter("company_id IS NOT NULL")
+    for r in joined.select("company_id", "net_value").collect():
+        slot = expected[group_of[r.company_id]]
+        slot[0] += 1
+        if r.net_value is not None:
+            slot[1] = r.net_value if slot[1] is None else slot[1] + r.net_value
+    got = {r.group_id: [r.invoices, r.net_value] for r in companies.company_group_revenue(raw, docs).collect()}
+    assert got == {k: v for k, v in expected.items()}
