@@ -48,3 +48,11 @@ def test_latest_version_uses_partial_aggregation(tables):
     plan = _plan(orders.dedupe_orders(tables[0]))
     assert "partial_max" in plan
     assert "Window" not in plan
+
+
+def test_invoice_cleaning_shuffles_on_no_key_and_parses_once(tables):
+    from cratekit.plans import invoices
+
+    plan = _plan(invoices.clean_invoices(tables[1]))
+    assert "hashpartitioning" not in plan and "rangepartitioning" not in plan
+    assert plan.count("parseJson") == 1
