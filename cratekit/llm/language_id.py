@@ -13,7 +13,7 @@ from functools import lru_cache
 
 import pandas as pd
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
@@ -56,23 +56,19 @@ def _compressors(model: LanguageModel) -> list[zstandard.ZstdCompressor]:
 def learn_languages(docs: DataFrame) -> LanguageModel:
     """Dictionaries from labelled ``doc_id``, ``text``, ``lang``.
 
-    A bounded sample is enough: per language, whole texts of
-    ``SAMPLE_CHARS`` characters in the order of a hash, until
-    ``DICTIONARY_BYTES`` are full. Rows without text or language are left out.
+    A bounded sample is enough: per language, up to
+    ``SAMPLE_TEXTS`` whole texts of ``SAMPLE_CHARS`` characters, drawn by a
+    hash, until ``DICTIONARY_BYTES`` are full. Rows without text or language are left out.
     """
     shortest, longest = SAMPLE_CHARS
     suited = docs.filter(F.col("lang").isNotNull() & F.char_length("text").between(shortest, longest))
-    order = Window.partitionBy("lang").orderBy("draw")
-    drawn = (
-        suited.select("lang", F.xxhash64("doc_id", "text").alias("draw"))
-        .distinct()
-        .withColumn("place", F.row_number().over(order))
-        .filter(F.col("place") <= SAMPLE_TEXTS)
-    )
+    suited = suited.select("lang", "text", F.xxhash64("doc_id", "text").alias("draw"))
+    slot = F.pmod("draw", F.lit(SAMPLE_TEXTS))
+    drawn = suited.groupBy("lang", slot.alias("slot")).agg(F.min("draw").alias("draw"))
     # At most SAMPLE_TEXTS small rows for each language.
-    chosen = suited.withColumn("draw", F.xxhash64("doc_id", "text")).join(F.broadcast(drawn), ["lang", "draw"])
+    chosen = suited.join(F.broadcast(drawn), ["lang", "draw"]).dropDuplicates(["lang", "draw"])
     samples: dict[str, bytes] = {}
-    for lang, text in chosen.dropDuplicates(["lang", "draw"]).orderBy("lang", "place").select("lang", "text").collect():
+    for lang, text in chosen.orderBy("lang", "slot").select("lang", "text").collect():
         if len(samples.setdefault(lang, b"")) < DICTIONARY_BYTES:
             samples[lang] += letters(text) + b" "
     return LanguageModel(tuple(sorted((lang, sample[:DICTIONARY_BYTES]) for lang, sample in samples.items())))
