@@ -4,8 +4,9 @@ Texts count as near duplicates when the weighted Jaccard similarity of their
 bags of five-word shingles is at least 0.8. Signatures are cut into bands.
 Texts that share a band are each compared with one of them, its pivot, so a
 band shared by a million texts costs a million comparisons, not their square.
-Texts unlike the pivot try further pivots of their band, until every text of a
-band is similar to one or has been a pivot itself. Comparisons use the whole
+The pivot is the text that meets most others, as an original meets its copies.
+Texts unlike the pivot try further pivots of their band, twice as many each
+time, until every text of a band is linked to one or has been a pivot itself. Comparisons use the whole
 bags, and linked texts form classes as connected components.
 """
 
@@ -28,9 +29,6 @@ SIMILARITY = 0.8
 BANDS = 24
 ROWS_PER_BAND = 5
 
-#: Pivots tried at a time by the texts that were unlike the first one.
-PIVOTS = 16
-
 
 def text_key(text: Column) -> Column:
     """64-bit identity of a text; copies of a text are handled once."""
@@ -92,17 +90,32 @@ def similarity(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series([_overlap(a, b) for a, b in zip(left, right)], dtype=float)
 
 
+def _shared_bands(members: DataFrame) -> DataFrame:
+    """``band``, ``key`` and ``meets`` for bands that several different texts share.
+
+    ``meets`` counts the texts beside this one in all its bands. An original
+    meets its edited copies more often than these meet each other.
+    """
+    ends = members.groupBy("band").agg(F.min("key").alias("first"), F.max("key").alias("last"))
+    several = stored(ends.filter("first < last").select("band"), "bands_in_use")
+    shared = stored(members.join(several, "band").distinct(), "shared_bands")
+    met = shared.join(shared.groupBy("band").agg(F.count("*").alias("n")), "band").groupBy("key").agg(F.sum("n").alias("meets"))
+    return stored(shared.join(met, "key"), "meetings")
+
+
 def _with_pivots(members: DataFrame, slots: int) -> DataFrame:
-    """``band``, ``key``, ``pivot``: each text of a band beside the band's pivots.
+    """``band``, ``key``, ``meets``, ``pivot``: each text of a band beside the band's pivots.
 
-    The texts of a band are dealt to ``slots`` by key, and the smallest key of
-    each slot is a pivot. Texts are paired with smaller keys only.
+    The texts of a band are dealt to ``slots`` by key, and the text of a slot
+    that meets most others is a pivot. Each text is paired with the pivots
+    that meet more than itself.
     """
-    ends = members.groupBy("band", F.pmod("key", F.lit(slots)).alias("slot")).agg(
-        F.min("key").alias("pivot"), F.max("key").alias("last")
+    standing = F.struct("meets", "key")
+    pivots = stored(
+        members.groupBy("band", F.pmod("key", F.lit(slots)).alias("slot")).agg(F.max(standing).alias("pivot")), "pivots"
     )
-    pivots = stored(ends.filter((F.col("pivot") < F.col("last")) | F.lit(slots > 1)).select("band", "pivot"), "pivots")
-    return members.join(pivots, "band").filter("key > pivot").select("band", "key", "pivot").distinct()
+    pairs = members.join(pivots.select("band", "pivot"), "band").filter(standing < F.col("pivot"))
+    return pairs.select("band", "key", "meets", F.col("pivot.key").alias("pivot"))
 
 
 def similar_pairs(texts: DataFrame, least: float = SIMILARITY) -> DataFrame:
@@ -111,11 +124,12 @@ def similar_pairs(texts: DataFrame, least: float = SIMILARITY) -> DataFrame:
     Links join the texts that share a band and are similar, through its
     pivots; copies of one text are one key and need no link.
     """
-    waiting = stored(_with_pivots(stored(band_members(texts), "bands"), slots=1), "band_pairs")
-    involved = waiting.select("key").union(waiting.select("pivot")).distinct()
-    found = shingle_bags(texts.join(involved, "key", "left_semi"))
+    shared = _shared_bands(stored(band_members(texts), "bands"))
+    found = shingle_bags(texts.join(shared.select("key").distinct(), "key", "left_semi"))
     whole = stored(found.groupBy("key").agg(F.first("bag").alias("bag")), "bags")
     pivot_bags = whole.select(F.col("key").alias("pivot"), F.col("bag").alias("pivot_bag"))
+    slots = 1
+    waiting = stored(_with_pivots(shared, slots), "band_pairs")
     links = waiting.select(F.col("key").alias("a"), F.col("pivot").alias("b")).limit(0)
     while not waiting.isEmpty():
         pairs = waiting.select("key", "pivot").distinct().join(whole, "key").join(pivot_bags, "pivot")
@@ -123,13 +137,30 @@ def similar_pairs(texts: DataFrame, least: float = SIMILARITY) -> DataFrame:
             pairs.select("key", "pivot", (similarity("bag", "pivot_bag") >= least).alias("similar")), "compared"
         )
         links = links.unionByName(compared.filter("similar").select(F.col("key").alias("a"), F.col("pivot").alias("b")))
-        tried = waiting.join(compared, ["key", "pivot"]).groupBy("band", "key").agg(F.max("similar").alias("joined"))
+        joined = F.max(F.col("similar") | (F.col("key_group") == F.col("pivot_group"))).alias("joined")
+        tried = waiting.join(_with_groups(compared, links), ["key", "pivot"]).groupBy("band", "key", "meets").agg(joined)
         pivots = waiting.select("band", F.col("pivot").alias("key")).distinct()
-        unlike = tried.filter("not joined").select("band", "key").join(pivots, ["band", "key"], "left_anti")
-        waiting = stored(_with_pivots(stored(unlike, "unlike"), slots=PIVOTS), "band_pairs")
+        unlike = tried.filter("not joined").drop("joined").join(pivots, ["band", "key"], "left_anti")
+        slots *= 2
+        waiting = stored(_with_pivots(stored(unlike, "unlike"), slots), "band_pairs")
     return links
 
 
+def _with_groups(compared: DataFrame, links: DataFrame) -> DataFrame:
+    """Compared pairs with a group for each side. Texts of one group are linked
+    through others, so they need no further comparison with each other."""
+    nearest = links.groupBy(F.col("a").alias("key")).agg(F.min("b").alias("near"))
+    further = nearest.select(F.col("key").alias("near"), F.col("near").alias("far"))
+    groups = stored(
+        nearest.join(further, "near", "left").select("key", F.coalesce("far", "near").alias("group")), "groups"
+    )
+    sides = compared
+    for side in ("key", "pivot"):
+        own = groups.select(F.col("key").alias(side), F.col("group").alias("found"))
+        sides = sides.join(own, side, "left").withColumn(f"{side}_group", F.coalesce("found", side)).drop("found")
+    return sides
+
+
 def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """``key`` of every text that has a similar one, with its ``component``."""
     texts = docs.select(text_key(F.col("text")).alias("key"), "text")
