@@ -69,9 +69,11 @@ def shingles(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     for k in range(SHINGLE_WORDS):
         inside = text_of[k : n + k] == text_of[:n]
         joined = _mix(joined * _GOLDEN + np.where(inside, words[k : n + k], np.uint64(k)))
-    first = np.concatenate([[True], text_of[1:n] != text_of[: n - 1]])[:n]
+    text_of = text_of[:n]
+    first = np.ones(n, dtype=bool)
+    first[1:] = text_of[1:] != text_of[:-1]
     whole = inside | first
-    return text_of[:n][whole], joined[whole]
+    return text_of[whole], joined[whole]
 
 
 def bags(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
