@@ -46,8 +46,9 @@ def band_members(texts: DataFrame, bands: int = BANDS, rows: int = ROWS_PER_BAND
             whole = batch["text"].tolist()
             for part in in_portions(whole):
                 found, has_words = signatures(whole[part], bands * rows)
-                keys = band_keys(found, bands)[has_words]
-                yield pd.DataFrame({"key": batch["key"][part][has_words], "bands": list(keys)})
+                if has_words.any():
+                    keys = band_keys(found, bands)[has_words]
+                    yield pd.DataFrame({"key": batch["key"][part][has_words], "bands": list(keys)})
 
     signed = texts.select("key", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(
         sign, "key long, bands array<long>"
