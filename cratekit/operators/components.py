@@ -59,7 +59,7 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return root_is_leaf.unionByName(two_roots).isEmpty()
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its component.
 
     ``edges`` has columns ``a``, ``b``; ``nodes`` has column ``node`` and
@@ -73,12 +73,8 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 6
         .distinct(),
         "components",
     )
-    for _ in range(max_rounds):
-        if _is_star_forest(current):
-            break
+    while not _is_star_forest(current):
         current = stored(_small_star(_large_star(current)), "components")
-    else:
-        raise RuntimeError("connected components did not converge")
     root = _both_ways(current).groupBy("u").agg(F.min("v").alias("m"))
     return (
         nodes.select("node")
