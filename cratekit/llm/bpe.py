@@ -29,9 +29,9 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: What one Python worker keeps at most; beyond it the tables start afresh.
-MAX_STATES = 400_000
-MAX_PAIRS = 1_000_000
-MAX_CHUNKS = 800_000
+MAX_STATES = 150_000
+MAX_PAIRS = 300_000
+MAX_CHUNKS = 300_000
 
 _LONGEST_KEPT_CHUNK = 64
 _IDS_PER_STEP = 4096
