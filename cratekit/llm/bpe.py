@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 import codecs
+import math
 import os
 import struct
 from collections.abc import Callable, Iterator, Sequence
@@ -30,8 +31,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 #: What one Python worker keeps at most; beyond it the tables start afresh.
 MAX_STATES = 150_000
-MAX_PAIRS = 300_000
-MAX_CHUNKS = 300_000
+MAX_CHUNKS = 600_000
 
 _LONGEST_KEPT_CHUNK = 64
 _IDS_PER_STEP = 4096
@@ -48,64 +48,99 @@ class MergeTransducer:
     def __init__(self, ranks: dict[bytes, int]):
         self._ranks = ranks
         self._tokens = {rank: token for token, rank in ranks.items()}
-        self._prefixes = {token[:n] for token in ranks for n in range(1, len(token) + 1)}
-        self._pairs: dict[tuple[int, int], bool] = {}
+        self._longer: dict[int, int] = {}  # (prefix << 8 | next byte) to the longer prefix
+        self._whole = [-1]  # the token that each prefix is, if any
+        for token, rank in ranks.items():
+            prefix = 0
+            for byte in token:
+                prefix = self._longer.setdefault(prefix << 8 | byte, len(self._whole))
+                if prefix == len(self._whole):
+                    self._whole.append(-1)
+            self._whole[prefix] = rank
+        self._edges: dict[int, tuple[list, list]] = {}
         self._forget()
 
     def _forget(self) -> None:
-        start = ((b"", -1, ()),)
+        start = ((0, -1, ()),)
         self._states = [start]
         self._numbers = {start: 0}
-        self._arcs: list[dict[int, tuple[int, tuple[int, ...]]]] = [{}]
+        self._arcs: dict[int, tuple[int, tuple[int, ...]]] = {}  # by (state << 8 | byte)
 
-    def _merge(self, word: bytes) -> list[bytes]:
-        """The defining procedure: join the lowest-ranked neighbours until none is left."""
+    def _merge(self, word: bytes, below: float = math.inf) -> list[bytes]:
+        """The defining procedure: join the lowest-ranked neighbours until none
+        is left whose rank is under ``below``."""
         parts = [word[i : i + 1] for i in range(len(word))]
         while len(parts) > 1:
-            ranked = [self._ranks.get(a + b, len(self._ranks)) for a, b in zip(parts, parts[1:])]
+            ranked = [self._ranks.get(a + b, math.inf) for a, b in zip(parts, parts[1:])]
             lowest = min(ranked)
-            if lowest == len(self._ranks):
+            if lowest >= below:
                 break
             at = ranked.index(lowest)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
+    def _pieces_at_edges(self, token: int) -> tuple[list, list]:
+        """The pieces that lie first, and those that lie last, while the token is
+        being merged, each with the rank of the merge that ends it."""
+        known = self._edges.get(token)
+        if known is None:
+            whole = self._tokens[token]
+            halves = self._merge(whole, token)
+            first, last = [], []
+            if len(halves) > 1:
+                first = self._pieces_at_edges(self._ranks[halves[0]])[0]
+                last = self._pieces_at_edges(self._ranks[halves[-1]])[1]
+                first = [*first[:-1], (halves[0], token)]
+                last = [*last[:-1], (halves[-1], token)]
+            known = self._edges[token] = [*first, (whole, math.inf)], [*last, (whole, math.inf)]
+        return known
+
     def _may_follow(self, last: int, token: int) -> bool:
+        """Whether merging the joined bytes of two tokens gives the two back.
+
+        It does unless two pieces that meet at the border are themselves
+        merged before either has become part of a larger piece.
+        """
         if last < 0:
             return True
-        known = self._pairs.get((last, token))
-        if known is None:
-            if len(self._pairs) >= MAX_PAIRS:
-                self._pairs.clear()
-            both = [self._tokens[last], self._tokens[token]]
-            known = self._pairs[last, token] = self._merge(both[0] + both[1]) == both
-        return known
+        before, after = iter(self._pieces_at_edges(last)[1]), iter(self._pieces_at_edges(token)[0])
+        (left, left_ends), (right, right_ends) = next(before), next(after)
+        while True:
+            across = self._ranks.get(left + right)
+            if across is not None and across < left_ends and across <= right_ends:
+                return False
+            if left_ends == right_ends == math.inf:
+                return True
+            if left_ends <= right_ends:
+                left, left_ends = next(before)
+            else:
+                right, right_ends = next(after)
 
     def _advance(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
         """Work out the arc for one more byte: the next state and what it emits.
 
-        A thread is (bytes of the growing token, token before it, tokens not
+        A thread is (prefix of the growing token, token before it, tokens not
         emitted yet). The thread that has just finished a token comes last.
         """
         threads, finished = [], None
         for grown, last, waiting in self._states[state]:
-            longer = grown + bytes((byte,))
-            if longer in self._prefixes:
-                threads.append((longer, last, waiting))
-            token = self._ranks.get(longer)
-            if finished is None and token is not None and self._may_follow(last, token):
-                finished = (b"", token, (*waiting, token))
+            longer = self._longer.get(grown << 8 | byte)
+            if longer is None:
+                continue
+            threads.append((longer, last, waiting))
+            if finished is None:
+                token = self._whole[longer]
+                if token >= 0 and self._may_follow(last, token):
+                    finished = (0, token, (*waiting, token))
         threads.append(finished)
-        agreed = len(os.path.commonprefix([waiting for _, _, waiting in threads]))
+        agreed = len(os.path.commonprefix([waiting for _, _, waiting in threads])) if threads[0][2] else 0
         emitted = finished[2][:agreed]
-        following = tuple((grown, last, waiting[agreed:]) for grown, last, waiting in threads)
-        number = self._numbers.get(following)
-        if number is None:
-            number = self._numbers[following] = len(self._states)
+        following = tuple((grown, last, waiting[agreed:]) for grown, last, waiting in threads) if agreed else tuple(threads)
+        number = self._numbers.setdefault(following, len(self._states))
+        if number == len(self._states):
             self._states.append(following)
-            self._arcs.append({})
-        self._arcs[state][byte] = number, emitted
-        return number, emitted
+        arc = self._arcs[state << 8 | byte] = number, emitted
+        return arc
 
     def encode(self, word: bytes) -> list[int]:
         whole = self._ranks.get(word)
@@ -114,12 +149,11 @@ class MergeTransducer:
         if len(self._states) > MAX_STATES:
             self._forget()
         out: list[int] = []
-        state = 0
+        state, arcs = 0, self._arcs
         for byte in word:
-            arc = self._arcs[state].get(byte) or self._advance(state, byte)
-            state = arc[0]
-            if arc[1]:
-                out += arc[1]
+            state, emitted = arcs.get(state << 8 | byte) or self._advance(state, byte)
+            if emitted:
+                out += emitted
         out += self._states[state][-1][2]
         return out
 
