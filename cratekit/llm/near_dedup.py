@@ -5,9 +5,10 @@ bags of five-word shingles is at least 0.8. Signatures are cut into bands.
 Texts that share a band are each compared with one of them, its pivot, so a
 band shared by a million texts costs a million comparisons, not their square.
 The pivot is the text that meets most others, as an original meets its copies.
-Texts unlike the pivot try further pivots of their band, twice as many each
-time, until every text of a band is linked to one or has been a pivot itself. Comparisons use the whole
-bags, and linked texts form classes as connected components.
+Texts unlike the pivot try further pivots of their band, several times as many
+each time, until every text of a band is linked to one or has been a pivot
+itself. Comparisons use the whole bags, and linked texts form classes as
+connected components.
 """
 
 from __future__ import annotations
@@ -29,6 +30,9 @@ SIMILARITY = 0.8
 BANDS = 24
 ROWS_PER_BAND = 5
 
+#: How many times more pivots a band gets for the texts unlike all earlier ones.
+MORE_PIVOTS = 8
+
 
 def text_key(text: Column) -> Column:
     """64-bit identity of a text; copies of a text are handled once."""
@@ -105,61 +109,67 @@ def _shared_bands(members: DataFrame) -> DataFrame:
 
 
 def _with_pivots(members: DataFrame, slots: int) -> DataFrame:
-    """``band``, ``key``, ``meets``, ``pivot``: each text of a band beside the band's pivots.
+    """``band``, ``key``, ``meets``, ``pivot``, ``pivot_meets``: each text of a
+    band beside the band's pivots.
 
     The texts of a band are dealt to ``slots`` by key, and the text of a slot
     that meets most others is a pivot. Each text is paired with the pivots
     that meet more than itself.
     """
     standing = F.struct("meets", "key")
-    pivots = stored(
-        members.groupBy("band", F.pmod("key", F.lit(slots)).alias("slot")).agg(F.max(standing).alias("pivot")), "pivots"
-    )
+    pivots = members.groupBy("band", F.pmod("key", F.lit(slots)).alias("slot")).agg(F.max(standing).alias("pivot"))
     pairs = members.join(pivots.select("band", "pivot"), "band").filter(standing < F.col("pivot"))
-    return pairs.select("band", "key", "meets", F.col("pivot.key").alias("pivot"))
+    return pairs.select("band", "key", "meets", F.col("pivot.key").alias("pivot"), F.col("pivot.meets").alias("pivot_meets"))
 
 
 def similar_pairs(texts: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """Links ``a``, ``b`` between keys of similar texts, for ``key`` and ``text``.
 
     Links join the texts that share a band and are similar, through its
-    pivots; copies of one text are one key and need no link.
+    pivots; copies of one text are one key and need no link. Each text first
+    meets the best of all its pivots. That settles most bands, as their
+    pivots are mostly linked to each other by then.
     """
     shared = _shared_bands(stored(band_members(texts), "bands"))
     found = shingle_bags(texts.join(shared.select("key").distinct(), "key", "left_semi"))
     whole = stored(found.groupBy("key").agg(F.first("bag").alias("bag")), "bags")
     pivot_bags = whole.select(F.col("key").alias("pivot"), F.col("bag").alias("pivot_bag"))
+
+    def compare(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(whole, "key").join(pivot_bags, "pivot").filter(similarity("bag", "pivot_bag") >= least)
+        return stored(both.select(F.col("key").alias("a"), F.col("pivot").alias("b")), "links_found")
+
     slots = 1
     waiting = stored(_with_pivots(shared, slots), "band_pairs")
-    links = waiting.select(F.col("key").alias("a"), F.col("pivot").alias("b")).limit(0)
+    best = F.max(F.struct("pivot_meets", "pivot")).alias("best")
+    links = compare(waiting.groupBy("key").agg(best).select("key", "best.pivot"))
+    groups = _groups(links)
     while not waiting.isEmpty():
-        pairs = waiting.select("key", "pivot").distinct().join(whole, "key").join(pivot_bags, "pivot")
-        compared = stored(
-            pairs.select("key", "pivot", (similarity("bag", "pivot_bag") >= least).alias("similar")), "compared"
-        )
-        links = links.unionByName(compared.filter("similar").select(F.col("key").alias("a"), F.col("pivot").alias("b")))
-        joined = F.max(F.col("similar") | (F.col("key_group") == F.col("pivot_group"))).alias("joined")
-        tried = waiting.join(_with_groups(compared, links), ["key", "pivot"]).groupBy("band", "key", "meets").agg(joined)
+        apart = _beside_groups(waiting, groups).filter("apart").select("key", "pivot").distinct()
+        links = links.unionByName(compare(apart))
+        groups = _groups(links)
+        tried = _beside_groups(waiting, groups).groupBy("band", "key", "meets").agg(F.bool_and("apart").alias("apart"))
         pivots = waiting.select("band", F.col("pivot").alias("key")).distinct()
-        unlike = tried.filter("not joined").drop("joined").join(pivots, ["band", "key"], "left_anti")
-        slots *= 2
+        unlike = tried.filter("apart").drop("apart").join(pivots, ["band", "key"], "left_anti")
+        slots *= MORE_PIVOTS
         waiting = stored(_with_pivots(stored(unlike, "unlike"), slots), "band_pairs")
     return links
 
 
-def _with_groups(compared: DataFrame, links: DataFrame) -> DataFrame:
-    """Compared pairs with a group for each side. Texts of one group are linked
-    through others, so they need no further comparison with each other."""
+def _groups(links: DataFrame) -> DataFrame:
+    """A ``group`` for each linked ``key``, through at most two links."""
     nearest = links.groupBy(F.col("a").alias("key")).agg(F.min("b").alias("near"))
     further = nearest.select(F.col("key").alias("near"), F.col("near").alias("far"))
-    groups = stored(
-        nearest.join(further, "near", "left").select("key", F.coalesce("far", "near").alias("group")), "groups"
-    )
-    sides = compared
+    return stored(nearest.join(further, "near", "left").select("key", F.coalesce("far", "near").alias("group")), "groups")
+
+
+def _beside_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """``pairs`` and whether their sides are still ``apart``. Texts of one group
+    are linked through others and need no comparison with each other."""
     for side in ("key", "pivot"):
         own = groups.select(F.col("key").alias(side), F.col("group").alias("found"))
-        sides = sides.join(own, side, "left").withColumn(f"{side}_group", F.coalesce("found", side)).drop("found")
-    return sides
+        pairs = pairs.join(own, side, "left").withColumn(f"{side}_group", F.coalesce("found", side)).drop("found")
+    return pairs.withColumn("apart", F.col("key_group") != F.col("pivot_group")).drop("key_group", "pivot_group")
 
 
 def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
