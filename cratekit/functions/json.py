@@ -1,28 +1,32 @@
-"""Strict JSON parsing into Spark's VARIANT type."""
+"""Strict JSON parsing with declared types."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WRAP_KEY = "v"
+#: Spark's parser accepts some text that is not JSON unless told otherwise.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def strict_json(text: Column) -> Column:
-    """Parse ``text`` as one JSON value, or null when it is not valid JSON.
+def is_json(text: Column) -> Column:
+    """Whether ``text`` is exactly one JSON value; false for null.
 
-    The text is parsed inside a one-field object so that anything after the
-    first value (``[1]]``, a second document) makes the parse fail instead of
-    being ignored. Read the value back with :func:`json_path`.
+    Spark's parser stops after the first value. The text is therefore parsed
+    as the first item of a list whose second item is a hash of the text, which
+    only comes second when nothing but one value stands before it.
     """
-    return F.try_parse_json(F.concat(F.lit('{"' + _WRAP_KEY + '":'), text, F.lit("}")))
+    end = F.concat(F.lit("end "), F.xxhash64(text).cast("string"))
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), end, F.lit('"]')), "array<string>", STRICT)
+    return F.coalesce((F.size(items) == 2) & (F.get(items, F.lit(1)) == end), F.lit(False))
 
 
-def json_path(parsed: Column, path: str, type_name: str = "string") -> Column:
-    """Value at a ``$``-rooted path of a :func:`strict_json` value, or null.
+def read_json(text: Column, schema: str) -> Column:
+    """``text`` read with a declared type. A repeated key counts with its last
+    value; values of another type, and text that is not JSON, are null."""
+    return F.from_json(text, schema, STRICT)
 
-    Strings come back decoded, numbers as their JSON text, JSON null or a
-    missing path as null.
-    """
-    inner = "$." + _WRAP_KEY + path[1:]
-    return F.try_variant_get(parsed, inner, type_name)
+
+def is_object(text: Column) -> Column:
+    """Whether an item read as text from a list was an object; false for null."""
+    return F.coalesce(text.startswith("{"), F.lit(False))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratekit.functions.dates import utc_date, year_month
-from cratekit.functions.json import json_path, strict_json
+from cratekit.functions.json import is_json, is_object, read_json
 from cratekit.functions.money import NET_TYPE, net_value
 from cratekit.functions.numbers import whole_number
 from cratekit.operators.latest import latest_per_key
@@ -17,7 +17,7 @@ from cratekit.operators.quantiles import exact_median
 from cratekit.operators.sampling import bernoulli
 from cratekit.plans.orders import CRATE_TYPES, current_orders, with_order_date
 from cratekit.session import fresh_dir, stored
-from cratekit.sources.files import INVOICE_FIELDS
+from cratekit.sources.files import INVOICE_FIELDS, INVOICE_SCHEMA, invoice_items
 from cratekit.sources.tables import crate_orders, invoice_documents
 
 CLEAN_INVOICE_COLUMNS = ("invoice_id", "order_id", "company_id", "gross_cents", "vat_pct")
@@ -27,29 +27,36 @@ CLEAN_INVOICE_COLUMNS = ("invoice_id", "order_id", "company_id", "gross_cents",
 
 
 def parsed_documents(documents: DataFrame) -> DataFrame:
-    """Documents with their body parsed once; ``_doc`` is null for invalid JSON."""
-    return spread_small_input(documents).select("doc_id", "source_file", "received_at", strict_json(F.col("body")).alias("_doc"))
+    """Documents with ``_valid``, whether the body is one JSON value, and
+    ``_items``, the texts of its invoices."""
+    checked = spread_small_input(documents).select(
+        "doc_id", "source_file", "received_at", "body", is_json(F.col("body")).alias("_valid")
+    )
+    items = F.when(F.col("_valid"), invoice_items(F.col("body")))
+    return checked.select("doc_id", "source_file", "received_at", "_valid", items.alias("_items"))
+
+
+def _with_fields(exploded: DataFrame) -> DataFrame:
+    """The declared fields of each ``_inv`` as columns, in its place."""
+    read = exploded.withColumn("_inv", read_json(F.col("_inv"), INVOICE_SCHEMA))
+    return read.select("*", *[F.col("_inv")[name].alias(name) for name in INVOICE_FIELDS]).drop("_inv")
 
 
 def invoice_occurrences(documents: DataFrame) -> DataFrame:
     """Every invoice object of every document that parses, one row each.
 
     Fields are raw text (a JSON number as its text); ``position`` is the
-    invoice's place in its document. Cut-off documents contribute nothing.
+    invoice's place in its document. Cut-off documents contribute nothing,
+    and neither do items that are no objects.
     """
-    # A document that does not parse has a null _doc, so a null list of
-    # items and no rows. (Filtering on _doc would be pushed below the spread
-    # and parse every body twice.)
-    docs = parsed_documents(documents)
-    items = json_path(F.col("_doc"), "$.data.invoices", "array<variant>")
-    exploded = docs.select("doc_id", "source_file", "received_at", F.posexplode(items).alias("position", "_inv"))
-    fields = [F.try_variant_get(F.col("_inv"), f"$.{name}", "string").alias(name) for name in INVOICE_FIELDS]
-    return exploded.select("doc_id", "source_file", "received_at", "position", *fields)
+    items = F.posexplode("_items").alias("position", "_inv")
+    exploded = parsed_documents(documents).select("doc_id", "source_file", "received_at", items)
+    return _with_fields(exploded.filter(is_object(F.col("_inv"))))
 
 
 def bad_documents(documents: DataFrame) -> DataFrame:
     """Documents whose body is not valid JSON."""
-    return parsed_documents(documents).filter(F.col("_doc").isNull()).select("doc_id", "source_file", "received_at")
+    return parsed_documents(documents).filter("not _valid").select("doc_id", "source_file", "received_at")
 
 
 def typed_invoices(occurrences: DataFrame) -> DataFrame:
@@ -92,23 +99,12 @@ def invoices_and_bad_documents(documents: DataFrame) -> DataFrame:
     JSON (its invoice fields are null). Jobs that need both kinds read
     this once instead of parsing every body twice.
     """
-    docs = parsed_documents(documents)
-    bad = F.col("_doc").isNull()
-    items = F.when(bad, F.array(F.parse_json(F.lit("null")))).otherwise(
-        json_path(F.col("_doc"), "$.data.invoices", "array<variant>")
-    )
-    exploded = docs.select(
-        "doc_id", "source_file", "received_at", bad.alias("_bad"), F.posexplode(items).alias("position", "_inv")
-    )
-    fields = [F.try_variant_get(F.col("_inv"), f"$.{name}", "string").alias(name) for name in INVOICE_FIELDS]
-    rows = exploded.select(
-        "doc_id",
-        "source_file",
-        "received_at",
-        "position",
-        *fields,
-        F.when(F.col("_bad"), F.lit("bad_document")).otherwise(F.lit("invoice")).alias("kind"),
+    items = F.when(F.col("_valid"), F.col("_items")).otherwise(F.array(F.lit(None).cast("string")))
+    kind = F.when(F.col("_valid"), F.lit("invoice")).otherwise(F.lit("bad_document"))
+    exploded = parsed_documents(documents).select(
+        "doc_id", "source_file", "received_at", kind.alias("kind"), F.posexplode(items).alias("position", "_inv")
     )
+    rows = _with_fields(exploded.filter((F.col("kind") == "bad_document") | is_object(F.col("_inv"))))
     return typed_invoices(rows)
 
 

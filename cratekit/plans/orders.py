@@ -14,7 +14,7 @@ from cratekit.functions.contacts import (
     repaired_contact_json,
 )
 from cratekit.functions.dates import parse_order_date, utc_date, year_month
-from cratekit.functions.json import json_path, strict_json
+from cratekit.functions.json import is_json, read_json
 from cratekit.operators.latest import latest_per_key
 from cratekit.operators.partitioning import spread_small_input
 from cratekit.session import fresh_dir
@@ -57,10 +57,12 @@ def with_contacts(orders: DataFrame, spread: bool = False) -> DataFrame:
         return orders
     if spread:
         orders = spread_small_input(orders)
-    parsed = orders.withColumn("_contacts", strict_json(repaired_contact_json(F.col("contact_data"))))
-    fields = [json_path(F.col("_contacts"), f"$[0].{name}").alias(name) for name in CONTACT_FIELDS]
-    items = json_path(F.col("_contacts"), "$", "array<variant>")
-    count = F.when(items.isNotNull(), F.size(items)).cast("int").alias("contact_count")
+    text = orders.withColumn("_json", repaired_contact_json(F.col("contact_data")))
+    items = text.withColumn("_items", F.when(is_json(F.col("_json")), read_json(F.col("_json"), "array<string>")))
+    names = ", ".join(f"{name} string" for name in CONTACT_FIELDS)
+    parsed = items.withColumn("_first", read_json(F.get("_items", F.lit(0)), names))
+    fields = [F.col("_first")[name].alias(name) for name in CONTACT_FIELDS]
+    count = F.when(F.col("_items").isNotNull(), F.size("_items")).cast("int").alias("contact_count")
     return parsed.select(*orders.columns, *fields, count)
 
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from cratekit.functions.json import is_json, is_object, read_json
+from cratekit.session import stored
 from cratekit.sources.tables import ORDER_COLUMNS, RAW_ORDER_SCHEMA
 
 # The CSV dialect of the order drops: ';' separated, one header line,
@@ -30,28 +31,19 @@ ORDER_CSV_READ_OPTIONS = dict(
 
 INVOICE_FIELDS = ("id", "orderId", "companyId", "grossValue", "vat")
 
-INVOICE_ENVELOPE_SCHEMA = T.StructType(
-    [
-        T.StructField(
-            "data",
-            T.StructType(
-                [
-                    T.StructField(
-                        "invoices",
-                        T.ArrayType(T.StructType([T.StructField(f, T.StringType(), True) for f in INVOICE_FIELDS])),
-                        True,
-                    )
-                ]
-            ),
-            True,
-        ),
-        T.StructField("_corrupt_record", T.StringType(), True),
-    ]
-)
+INVOICE_SCHEMA = ", ".join(f"{name} string" for name in INVOICE_FIELDS)
+
+
+def invoice_items(body: Column) -> Column:
+    """The list ``data.invoices`` of a document, each item as its JSON text."""
+    return read_json(body, "data struct<invoices: array<string>>")["data"]["invoices"]
 
 
 def read_orders_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Order CSV drops as the seven declared string columns plus ``source_file``.
+    """Order CSV drops as rows of the table ``crate_orders``, which all order reports read.
+
+    ``line_no`` grows from row to row within a file, and the time of a file's
+    last change counts as its load time.
 
     Never infers: the schema is declared, so every cell stays text, an empty
     quoted cell stays an empty string and an empty unquoted cell is null.
@@ -60,49 +52,33 @@ def read_orders_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """
     reader = spark.read.schema(RAW_ORDER_SCHEMA).options(**ORDER_CSV_READ_OPTIONS)
     df = reader.csv(paths)
-    return df.select(*ORDER_COLUMNS, F.col("_metadata.file_path").alias("source_file"))
-
-
-def read_invoice_json(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Whole-file JSON invoice documents, with a declared envelope schema.
-
-    Returns one row per document: ``source_file``, the ``invoices`` array (all
-    fields as strings; JSON numbers as their text) and ``parse_error`` true
-    for a file that is not valid JSON. Each file is one multi-line document,
-    read whole by one task.
-    """
-    df = (
-        spark.read.schema(INVOICE_ENVELOPE_SCHEMA)
-        .option("multiLine", "true")
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", "_corrupt_record")
-        .option("recursiveFileLookup", "true")
-        .json(paths)
-    )
     return df.select(
+        *ORDER_COLUMNS,
         F.col("_metadata.file_path").alias("source_file"),
-        F.col("data.invoices").alias("invoices"),
-        F.col("_corrupt_record").isNotNull().alias("parse_error"),
+        F.monotonically_increasing_id().alias("line_no"),
+        F.col("_metadata.file_modification_time").alias("loaded_at"),
     )
 
 
-def invoices_from_json_files(documents: DataFrame) -> DataFrame:
-    """Unwrap ``data.invoices`` of parsed documents into one row per invoice."""
-    good = documents.filter(~F.col("parse_error"))
-    return good.select(F.inline("invoices")).select(*INVOICE_FIELDS)
-
-
-def bad_json_files(documents: DataFrame) -> DataFrame:
-    """Files that failed to parse, for reporting, with whether any invoice
-    could still be read from them (none of them is used)."""
-    return documents.filter(F.col("parse_error")).select(
-        "source_file", F.coalesce(F.size("invoices") > 0, F.lit(False)).alias("partly_readable")
+def read_invoice_documents(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Invoice JSON files as rows of the table ``invoice_documents``, which all
+    invoice reports read. ``doc_id`` is a hash of the file's path, and the time
+    of its last change counts as its arrival. Each file is read whole."""
+    files = spark.read.text(paths, wholetext=True, recursiveFileLookup=True)
+    path = F.col("_metadata.file_path")
+    arrived = F.col("_metadata.file_modification_time")
+    return files.select(
+        F.xxhash64(path).alias("doc_id"), path.alias("source_file"), arrived.alias("received_at"), F.col("value").alias("body")
     )
 
 
 def load_invoice_files(spark: SparkSession, paths: str | list[str], report_path: str) -> DataFrame:
     """Invoices of every JSON file that parses; files that do not are written
     to ``report_path`` (their ``source_file``) as the parse-failure report."""
-    documents = read_invoice_json(spark, paths)
-    bad_json_files(documents).write.mode("errorifexists").parquet(report_path)
-    return invoices_from_json_files(documents)
+    documents = read_invoice_documents(spark, paths).select(
+        "source_file", is_json(F.col("body")).alias("valid"), invoice_items(F.col("body")).alias("items")
+    )
+    checked = stored(documents, "invoice_files")
+    checked.filter("not valid").select("source_file").write.mode("errorifexists").parquet(report_path)
+    items = checked.filter("valid").select(F.explode("items").alias("item")).filter(is_object(F.col("item")))
+    return items.select(read_json(F.col("item"), INVOICE_SCHEMA).alias("invoice")).select("invoice.*")

@@ -29,7 +29,7 @@ def test_order_csv_cells_read_back_exactly(spark, tmp_path):
     (tmp_path / "day-2").mkdir()
     (tmp_path / "day-2" / "orders.csv").write_text(DROP.split("\n")[0] + "\n", encoding="utf-8")
     df = read_orders_csv(spark, str(tmp_path))
-    assert df.columns == [*ORDER_COLUMNS, "source_file"]
+    assert df.columns == [*ORDER_COLUMNS, "source_file", "line_no", "loaded_at"]
     rows = sorted(tuple(r)[:7] for r in df.collect())
     assert rows == EXPECTED
     assert {r.source_file.rsplit("/", 2)[-2] for r in df.collect()} == {"day-1"}
