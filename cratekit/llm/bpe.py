@@ -18,7 +18,7 @@ import math
 import os
 import struct
 from collections.abc import Callable, Iterator, Sequence
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pandas as pd
@@ -31,7 +31,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 #: What one Python worker keeps at most; beyond it the tables start afresh.
 MAX_STATES = 150_000
-MAX_CHUNKS = 600_000
+MAX_CHUNKS = 300_000
 
 _LONGEST_KEPT_CHUNK = 64
 _IDS_PER_STEP = 4096
@@ -201,12 +201,17 @@ class TextEncoder:
     def __init__(self, vocabulary: bytes):
         ranks = read_ranks(vocabulary)
         self._words = regex.compile(SPLIT_PATTERN)
-        self._transducer = MergeTransducer(ranks)
+        self._ranks = ranks
         self.encode = ChunkedEncoder(self._split_and_encode).encode
         self._tokens = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             self._tokens[rank] = token
 
+    @cached_property
+    def _transducer(self) -> MergeTransducer:
+        """Built with the first text, as a worker that only decodes needs none."""
+        return MergeTransducer(self._ranks)
+
     def _split_and_encode(self, text: str) -> bytes:
         ids: list[int] = []
         for word in self._words.findall(text):
