@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from cratekit.streaming.sources import path_exists
+from cratekit.streaming.sources import matching_folders, path_exists
 
 EPOCH = "epoch"
+WRITER = "_writer"
 
 
 def epoch_path(table_dir: str, epoch_id: int) -> str:
@@ -32,11 +33,34 @@ def write_once(df: DataFrame, path: str) -> bool:
     return True
 
 
+def _claim(spark: SparkSession, table_dir: str) -> None:
+    """Note the running stream's id, which its checkpoint keeps, beside the
+    table; raise when the table belongs to another."""
+    query = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    if query is None:
+        return
+    path = f"{table_dir}{WRITER}"
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        spark.createDataFrame([(query,)], "query string").write.mode("append").parquet(path)
+    if spark.read.schema("query string").parquet(path).filter(F.col("query") != query).count():
+        raise ValueError(f"{table_dir} was written with another checkpoint; continue with that one or name a new folder")
+
+
 def epoch_writer(table_dir: str, transform: Callable[[DataFrame], DataFrame] | None = None):
     """A ``foreachBatch`` function writing each batch (optionally transformed)
-    to its own epoch folder, exactly once."""
+    to its own epoch folder, exactly once.
+
+    Epochs are counted by the stream's checkpoint. A stream that starts with a
+    new checkpoint counts from 0 again, so it is refused for a table that
+    another one has written; it needs a new table folder.
+    """
+    claimed = False
 
     def write(batch: DataFrame, epoch_id: int) -> None:
+        nonlocal claimed
+        if not claimed:
+            _claim(batch.sparkSession, table_dir)
+            claimed = True
         write_once(transform(batch) if transform else batch, epoch_path(table_dir, epoch_id))
 
     return write
@@ -63,7 +87,9 @@ def read_epochs(spark: SparkSession, table_dir: str, schema: T.StructType) -> Da
     snapshot_schema = T.StructType(schema.fields + [T.StructField(THROUGH, T.LongType(), True)])
     snapshots = _read_or_empty(spark, f"{table_dir}{SNAPSHOTS}", snapshot_schema)
     through = snapshots.agg(F.max(THROUGH)).first()[0]
-    epochs = _read_or_empty(spark, table_dir, full)
+    committed = matching_folders(spark, f"{table_dir}/{EPOCH}=*/_SUCCESS")
+    reader = spark.read.schema(full).option("basePath", table_dir)
+    epochs = reader.parquet(*committed) if committed else spark.createDataFrame([], full)
     if through is None:
         return epochs
     latest = snapshots.filter(F.col(THROUGH) == through).select(*schema.names, F.col(THROUGH).alias(EPOCH))

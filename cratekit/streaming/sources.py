@@ -19,6 +19,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return _status(spark, path) is not None
 
 
+def matching_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders that hold a file of the path ``pattern``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return [status.getPath().getParent().toString() for status in found or []]
+
+
 def _is_dir(spark: SparkSession, path: str) -> bool:
     status = _status(spark, path)
     return status is not None and status.isDirectory()

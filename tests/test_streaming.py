@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from cratekit.plans import changes, commissions, orders, owners
 from cratekit.sources.tables import SCHEMAS
@@ -138,3 +139,28 @@ def test_replayed_batch_writes_nothing(spark, tmp_path):
     write(spark.createDataFrame([("a", 2)], "k string, v bigint"), 0)
     rows = read_epochs(spark, table, batch.schema).collect()
     assert [(r.k, r.v, r.epoch) for r in rows] == [("a", 1, 0)]
+
+
+def test_new_checkpoint_is_refused_for_a_written_table(spark, tmp_path, data_root):
+    tables, table_dir = tmp_path / "tables", str(tmp_path / "table")
+    first, second = _split(data_root, "crate_orders", "loaded_at", 2)[:2]
+    _write_drop(tables, "crate_orders", 0, first)
+    run_to_end(streaming.start_order_upserts(spark, str(tables), table_dir, str(tmp_path / "one")))
+    before = streaming.read_current_orders(spark, table_dir).count()
+    _write_drop(tables, "crate_orders", 1, second)
+    with pytest.raises(Exception, match="another checkpoint"):
+        run_to_end(streaming.start_order_upserts(spark, str(tables), table_dir, str(tmp_path / "two")))
+    assert streaming.read_current_orders(spark, table_dir).count() == before
+    run_to_end(streaming.start_order_upserts(spark, str(tables), table_dir, str(tmp_path / "one")))
+    assert streaming.read_current_orders(spark, table_dir).count() > before
+
+
+def test_half_written_epochs_are_not_read(spark, tmp_path):
+    from cratekit.streaming.sinks import epoch_path, epoch_writer, read_epochs
+
+    table = str(tmp_path / "table")
+    batch = spark.createDataFrame([("a", 1)], "k string, v bigint")
+    epoch_writer(table)(batch, 0)
+    batch.write.parquet(epoch_path(table, 1))
+    (Path(epoch_path(table, 1)) / "_SUCCESS").unlink()
+    assert read_epochs(spark, table, batch.schema).count() == 1
