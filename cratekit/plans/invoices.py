@@ -49,7 +49,7 @@ def invoice_occurrences(documents: DataFrame) -> DataFrame:
     invoice's place in its document. Cut-off documents contribute nothing,
     and neither do items that are no objects.
     """
-    items = F.posexplode("_items").alias("position", "_inv")
+    items = F.posexplode_outer("_items").alias("position", "_inv")
     exploded = parsed_documents(documents).select("doc_id", "source_file", "received_at", items)
     return _with_fields(exploded.filter(is_object(F.col("_inv"))))
 
@@ -102,7 +102,7 @@ def invoices_and_bad_documents(documents: DataFrame) -> DataFrame:
     items = F.when(F.col("_valid"), F.col("_items")).otherwise(F.array(F.lit(None).cast("string")))
     kind = F.when(F.col("_valid"), F.lit("invoice")).otherwise(F.lit("bad_document"))
     exploded = parsed_documents(documents).select(
-        "doc_id", "source_file", "received_at", kind.alias("kind"), F.posexplode(items).alias("position", "_inv")
+        "doc_id", "source_file", "received_at", kind.alias("kind"), F.posexplode_outer(items).alias("position", "_inv")
     )
     rows = _with_fields(exploded.filter((F.col("kind") == "bad_document") | is_object(F.col("_inv"))))
     return typed_invoices(rows)

@@ -55,4 +55,4 @@ def test_invoice_cleaning_shuffles_on_no_key_and_parses_once(tables):
 
     plan = _plan(invoices.clean_invoices(tables[1]))
     assert "hashpartitioning" not in plan and "rangepartitioning" not in plan
-    assert plan.count("parseJson") == 1
+    assert plan.count("from_json(StructField(data") == 1
