@@ -2,13 +2,13 @@
 
 Texts count as near duplicates when the weighted Jaccard similarity of their
 bags of five-word shingles is at least 0.8. Signatures are cut into bands.
-Texts that share a band are each compared with one of them, its pivot, so a
-band shared by a million texts costs a million comparisons, not their square.
-The pivot is the text that meets most others, as an original meets its copies.
-Texts unlike the pivot try further pivots of their band, several times as many
-each time, until every text of a band is linked to one or has been a pivot
-itself. Comparisons use the whole bags, and linked texts form classes as
-connected components.
+Texts that share a band are each compared with one of them, its pivot, which
+joins most near copies at the cost of one comparison each. The pivot is the text
+that meets most others, as an original meets its copies. Texts of a band that are
+still apart may be similar all the same. For them an exact rule names the pairs to
+compare: two similar texts share one of their rarest shingles, if each looks at
+slightly more of them than it may lack of the other. Comparisons use the whole
+bags, and linked texts form classes as connected components.
 """
 
 from __future__ import annotations
@@ -30,9 +30,6 @@ SIMILARITY = 0.8
 BANDS = 24
 ROWS_PER_BAND = 5
 
-#: How many times more pivots a band gets for the texts unlike all earlier ones.
-MORE_PIVOTS = 8
-
 
 def text_key(text: Column) -> Column:
     """64-bit identity of a text; copies of a text are handled once."""
@@ -108,68 +105,99 @@ def _shared_bands(members: DataFrame) -> DataFrame:
     return stored(shared.join(met, "key"), "meetings")
 
 
-def _with_pivots(members: DataFrame, slots: int) -> DataFrame:
-    """``band``, ``key``, ``meets``, ``pivot``, ``pivot_meets``: each text of a
-    band beside the band's pivots.
-
-    The texts of a band are dealt to ``slots`` by key, and the text of a slot
-    that meets most others is a pivot. Each text is paired with the pivots
-    that meet more than itself.
-    """
+def _best_pivots(members: DataFrame) -> DataFrame:
+    """``key`` and ``other``: each text beside the best of its bands' pivots."""
     standing = F.struct("meets", "key")
-    pivots = members.groupBy("band", F.pmod("key", F.lit(slots)).alias("slot")).agg(F.max(standing).alias("pivot"))
-    pairs = members.join(pivots.select("band", "pivot"), "band").filter(standing < F.col("pivot"))
-    return pairs.select("band", "key", "meets", F.col("pivot.key").alias("pivot"), F.col("pivot.meets").alias("pivot_meets"))
+    pivots = members.groupBy("band").agg(F.max(standing).alias("pivot"))
+    pairs = members.join(pivots, "band").filter(F.col("key") != F.col("pivot.key"))
+    return pairs.groupBy("key").agg(F.max("pivot").alias("best")).select("key", F.col("best.key").alias("other"))
 
 
 def similar_pairs(texts: DataFrame, least: float = SIMILARITY) -> DataFrame:
-    """Links ``a``, ``b`` between keys of similar texts, for ``key`` and ``text``.
+    """Links ``a``, ``b`` that join the keys of similar texts, for ``key`` and ``text``.
 
-    Links join the texts that share a band and are similar, through its
-    pivots; copies of one text are one key and need no link. Each text first
-    meets the best of all its pivots. That settles most bands, as their
-    pivots are mostly linked to each other by then.
+    Any two similar texts that share a band are joined, directly or through
+    others; copies of one text are one key and need no link. Each text first
+    meets the best of its pivots, then the texts of other groups that share
+    rare shingles with it.
     """
     shared = _shared_bands(stored(band_members(texts), "bands"))
     found = shingle_bags(texts.join(shared.select("key").distinct(), "key", "left_semi"))
     whole = stored(found.groupBy("key").agg(F.first("bag").alias("bag")), "bags")
-    pivot_bags = whole.select(F.col("key").alias("pivot"), F.col("bag").alias("pivot_bag"))
+    other_bags = whole.select(F.col("key").alias("other"), F.col("bag").alias("other_bag"))
 
     def compare(pairs: DataFrame) -> DataFrame:
-        both = pairs.join(whole, "key").join(pivot_bags, "pivot").filter(similarity("bag", "pivot_bag") >= least)
-        return stored(both.select(F.col("key").alias("a"), F.col("pivot").alias("b")), "links_found")
-
-    slots = 1
-    waiting = stored(_with_pivots(shared, slots), "band_pairs")
-    best = F.max(F.struct("pivot_meets", "pivot")).alias("best")
-    links = compare(waiting.groupBy("key").agg(best).select("key", "best.pivot"))
-    groups = _groups(links)
-    while not waiting.isEmpty():
-        apart = _beside_groups(waiting, groups).filter("apart").select("key", "pivot").distinct()
-        links = links.unionByName(compare(apart))
-        groups = _groups(links)
-        tried = _beside_groups(waiting, groups).groupBy("band", "key", "meets").agg(F.bool_and("apart").alias("apart"))
-        pivots = waiting.select("band", F.col("pivot").alias("key")).distinct()
-        unlike = tried.filter("apart").drop("apart").join(pivots, ["band", "key"], "left_anti")
-        slots *= MORE_PIVOTS
-        waiting = stored(_with_pivots(stored(unlike, "unlike"), slots), "band_pairs")
+        both = pairs.join(whole, "key").join(other_bags, "other").filter(similarity("bag", "other_bag") >= least)
+        return stored(both.select(*pairs.columns), "links_found")
+
+    near = compare(_best_pivots(shared)).toDF("a", "b")
+    groups = stored(connected_components(near, whole.select(F.col("key").alias("node"))).toDF("key", "group"), "groups")
+    links = groups.filter("key != group").toDF("a", "b")
+
+    split = shared.join(groups, "key").groupBy("band").agg(F.min("group").alias("first"), F.max("group").alias("last"))
+    still_apart = shared.join(split.filter("first < last"), "band", "left_semi").select("key").distinct()
+    rare = _rarest_shingles(whole.join(still_apart, "key", "left_semi"), least)
+    pairs = stored(_sharing_rare(rare.join(groups, "key"), least), "rare_pairs")
+    # The likeliest partner in each other group joins most groups that belong together.
+    best = F.max(F.struct("shared", "other")).alias("best")
+    likeliest = stored(pairs.groupBy("key", "group", "other_group").agg(best).select("key", "best.other", "group", "other_group"), "likeliest")
+    joined = compare(likeliest)
+    both_ways = joined.select("group", "other_group").union(joined.select("other_group", "group")).distinct()
+    left = pairs.join(both_ways, ["group", "other_group"], "left_anti").join(likeliest, ["key", "other"], "left_anti")
+    for more in (joined, compare(left.select("key", "other"))):
+        links = links.union(more.select("key", "other"))
     return links
 
 
-def _groups(links: DataFrame) -> DataFrame:
-    """A ``group`` for each linked ``key``, through at most two links."""
-    nearest = links.groupBy(F.col("a").alias("key")).agg(F.min("b").alias("near"))
-    further = nearest.select(F.col("key").alias("near"), F.col("near").alias("far"))
-    return stored(nearest.join(further, "near", "left").select("key", F.coalesce("far", "near").alias("group")), "groups")
+def _rarest_shingles(whole: DataFrame, least: float) -> DataFrame:
+    """``key``, ``size`` and ``shingle``: the shingles by which similar texts must meet.
+
+    Texts of similarity ``least`` have at least that share of each one's
+    shingles in common. So if both list their shingles in one order and take
+    one more than they may lack, they share one of those taken. Rare ones come
+    first, so that a passage in many unlike texts does not make them meet.
+    A repeated shingle counts as a new one each time.
+    """
+
+    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            each = []
+            for bag in batch["bag"]:
+                hashes = np.frombuffer(bag, "<u4")
+                turn = np.arange(len(hashes)) - np.searchsorted(hashes, hashes)
+                each.append((hashes.astype(np.int64) << 31) + turn)
+            yield pd.DataFrame({"key": batch["key"], "size": [len(e) for e in each], "shingles": each})
+
+    listed = stored(whole.mapInPandas(split, "key long, size int, shingles array<long>"), "shingles")
+    each = listed.select("key", "size", F.explode("shingles").alias("shingle"))
+    common = each.groupBy("shingle").agg(F.count("*").alias("texts")).filter("texts > 1")
+    ordered = F.array_sort(F.collect_list(F.struct("texts", "shingle")))
+    met = each.join(common, "shingle").groupBy("key", "size").agg(ordered.alias("met"))
+    # Shingles of one text only come first in the order and meet nothing.
+    taken = F.col("size") - F.ceil(F.col("size") * least - 1e-6) + 1 - (F.col("size") - F.size("met"))
+    return met.select("key", "size", F.explode(F.slice("met", F.lit(1), F.greatest(taken, F.lit(0)).cast("int"))).alias("m")).select(
+        "key", "size", "m.shingle"
+    )
 
 
-def _beside_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """``pairs`` and whether their sides are still ``apart``. Texts of one group
-    are linked through others and need no comparison with each other."""
-    for side in ("key", "pivot"):
-        own = groups.select(F.col("key").alias(side), F.col("group").alias("found"))
-        pairs = pairs.join(own, side, "left").withColumn(f"{side}_group", F.coalesce("found", side)).drop("found")
-    return pairs.withColumn("apart", F.col("key_group") != F.col("pivot_group")).drop("key_group", "pivot_group")
+def _sharing_rare(rare: DataFrame, least: float) -> DataFrame:
+    """``key``, ``other``, their groups and how many rare shingles are ``shared``.
+
+    Pairs are texts of different groups whose lengths allow ``least``. The
+    largest group at a shingle meets only the texts outside it, so many near
+    copies that are linked already do not meet each other.
+    """
+    rare = stored(rare, "rare_shingles")
+    sizes = rare.groupBy("shingle", "group").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("shingle").agg(F.max(F.struct("n", "group")).alias("top"), F.count("*").alias("groups"))
+    largest = largest.filter("groups > 1").select("shingle", F.col("top.group").alias("top"))
+    met = rare.join(largest, "shingle")
+    renamed = [F.col(name).alias(f"other_{name}") for name in ("key", "size", "group")]
+    others = met.select("shingle", *renamed, (F.col("group") == F.col("top")).alias("in_top"))
+    fits = F.least("size", "other_size") >= F.greatest("size", "other_size") * least - 1e-6
+    once = F.col("in_top") | (F.col("key") < F.col("other_key"))
+    pairs = met.filter(F.col("group") != F.col("top")).join(others, "shingle").filter((F.col("group") != F.col("other_group")) & fits & once)
+    return pairs.groupBy("key", F.col("other_key").alias("other"), "group", "other_group").agg(F.count("*").alias("shared"))
 
 
 def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:

@@ -57,6 +57,15 @@ def test_near_duplicates_form_one_class(spark):
     assert near_dedup.drop_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_texts_of_a_band_are_linked_through_any_other(spark, monkeypatch):
+    """Each text is similar to its neighbours only, and one band holds them all."""
+    monkeypatch.setattr(near_dedup, "band_members", lambda texts: texts.selectExpr("key", "1L as band").distinct())
+    chain = [" ".join(f"w{i}" for i in range(start, start + 60)) for start in range(0, 54, 6)]
+    apart = [" ".join(f"w{i}" for i in range(start, start + 60)) for start in (200, 210)]
+    docs = table(spark, chain + apart).filter("doc_id is not null")
+    assert sorted(r.doc_id for r in near_dedup.drop_near_duplicates(docs).collect()) == [8, 9, 10]
+
+
 def test_packing_places_every_id_once(spark):
     vocabulary = bpe.read_vocabulary("byte_bpe_50k.tiktoken")
     docs = table(spark, ["", LONG, LONG * 12, "a b", "a b"])
