@@ -40,8 +40,8 @@ def hide_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and place their pieces in sequences of 1024 tokens."""
-    return packing.pack_documents(docs, bpe.read_vocabulary(VOCABULARY))
+    """Tokenise the documents and place their pieces, with their token ids, in sequences of 1024 tokens."""
+    return packing.pack_documents(docs, bpe.read_vocabulary(VOCABULARY), keep_ids=True)
 
 
 STAGES = [

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 import tiktoken
 
+import corpus_pipeline
 from cratekit.llm import bpe, credentials, exact_dedup, fuse_filter, near_dedup, packing, quality, url_filter, warc
 
 os.environ["PYTHONPATH"] = os.pathsep.join([os.getcwd(), os.environ.get("PYTHONPATH", "")])
@@ -116,3 +117,11 @@ def test_longest_url_rule_decides(spark):
     verdicts = {r.page_id: (r.rule, r.verdict) for r in url_filter.judge_urls(pages, rules).collect()}
     assert verdicts[0] == ("example.net/en/", "allow") and verdicts[1] == ("net/", "block")
     assert verdicts[2][0] is None and verdicts[4][0] is None
+
+
+def test_packed_sequences_of_the_pipeline_hold_the_texts(spark):
+    vocabulary = bpe.read_vocabulary("byte_bpe_50k.tiktoken")
+    packed = corpus_pipeline.pack_sequences(spark, table(spark, [LONG * 12]).filter("doc_id = 0"), "")
+    pieces = packed.orderBy("piece").collect()
+    ids = np.concatenate([np.frombuffer(r.ids, "<u4") for r in pieces])
+    assert bpe.TextEncoder(vocabulary).decode(ids[:-1].tobytes()) == LONG * 12
