@@ -255,10 +255,10 @@ def owner_name_variants(orders: DataFrame) -> DataFrame:
     return canon.select("canonical", "variant", "occurrences", spread.alias("_n")).filter(F.col("_n") >= 2).drop("_n")
 
 
-def plastic_demand_forecast(orders: DataFrame, history_months: int = 12) -> DataFrame:
+def plastic_demand_forecast(orders: DataFrame, history_months: int | None = None) -> DataFrame:
     """Next month's plastic orders per trimmed owner from a least-squares trend
-    over the last ``history_months`` calendar months, with the recent mean as
-    a simpler baseline (see :func:`monthly_trend_forecast`)."""
+    over all months, or the last ``history_months`` if given, with the recent
+    mean as a simpler baseline (see :func:`monthly_trend_forecast`)."""
     monthly = owner_monthly_orders(orders, trim=True)
     forecast = monthly_trend_forecast(monthly, "salesowner", "monthly_order_count", history_months)
     return forecast.withColumnRenamed("forecast", "forecast_orders")

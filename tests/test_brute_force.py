@@ -174,6 +174,20 @@ def test_forecast_extends_a_linear_trend(spark):
     assert math.isclose(got[0].forecast_orders, 4.0) and math.isclose(got[0].recent_mean, 2.0)
 
 
+def test_forecast_uses_all_months_unless_told_otherwise(spark):
+    from tests.fixtures import orders_df
+
+    # Made-up plastic orders: two in the first month, then one a month for two years.
+    dates = ["02.01.22"] + [f"01.{month:02}.{year}" for year in (22, 23) for month in range(1, 13)]
+    rows = [(f"o{i}", d, "c1", "C", "Plastic", None, "Ana Kal") for i, d in enumerate(dates)]
+    whole = owners.plastic_demand_forecast(orders_df(spark, rows)).first()
+    slope, intercept = statistics.linear_regression(range(24), [2] + [1] * 23)
+    assert whole.history_months == 24 and whole.recent_mean == 1
+    assert math.isclose(whole.forecast_orders, intercept + 24 * slope)
+    last = owners.plastic_demand_forecast(orders_df(spark, rows), history_months=12).first()
+    assert last.history_months == 12 and math.isclose(last.forecast_orders, 1.0)
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_churn_risk_matches_day_gaps(spark, data_root, scale):
     import datetime as dt
