@@ -14,15 +14,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cratekit.llm.rows import numbered
 from cratekit.llm.text import lower_ascii
 from cratekit.session import stored
 
 LONGEST = 5
 
-#: Substring weights are added up in this many hashed slots (about 4 MB), so
-#: the model has the same size for any number of URLs.
-SLOTS = 1 << 18
-
 #: Share of accepted URLs that the calibrated cutoff may block.
 WRONGLY_BLOCKED = 0.01
 
@@ -51,9 +48,25 @@ def matching_rule(host: Column, path: Column, rules: Mapping[str, str]) -> Colum
     return F.coalesce(*fits, F.lit(None).cast("string"))
 
 
+def _marked(url: Column) -> Column:
+    """The URL between two marks."""
+    return F.concat(F.lit(_START), F.coalesce(url, F.lit("")), F.lit(_END))
+
+
+def _windows(url: Column) -> Column:
+    """The longest substring of up to ``LONGEST`` characters at each end in the marked URL."""
+
+    def cut(text: Column) -> Column:
+        ends = F.sequence(F.lit(1), F.char_length(text))
+        return F.transform(
+            ends, lambda end: F.substring(text, F.greatest(end - LONGEST + 1, F.lit(1)), F.least(end, F.lit(LONGEST)))
+        )
+
+    return F.element_at(F.transform(F.array(_marked(url)), cut), 1)
+
+
 def _substrings(url: Column) -> Column:
-    """All substrings of up to ``LONGEST`` characters of the URL between two marks."""
-    marked = F.concat(F.lit(_START), F.coalesce(url, F.lit("")), F.lit(_END))
+    """All substrings of up to ``LONGEST`` characters of the marked URL."""
 
     def cut(text: Column) -> Column:
         def ending_at(end: Column) -> Column:
@@ -62,11 +75,11 @@ def _substrings(url: Column) -> Column:
 
         return F.flatten(F.transform(F.sequence(F.lit(1), F.char_length(text)), ending_at))
 
-    return F.element_at(F.transform(F.array(marked), cut), 1)
+    return F.element_at(F.transform(F.array(_marked(url)), cut), 1)
 
 
 def learn_weights(urls: DataFrame) -> DataFrame:
-    """``slot`` and ``weight`` from ``url`` and ``accepted`` (boolean); at most ``SLOTS`` rows.
+    """``weight`` of each substring ``s``, from ``url`` and ``accepted`` (boolean).
 
     A substring s, a context h followed by a character, has in each model the
     chance p(s) = (count(s) + b p(s without its first character)) / (count(h) + b).
@@ -118,28 +131,28 @@ def learn_weights(urls: DataFrame) -> DataFrame:
     as_context = F.when(
         F.col("s").endswith(_END) | (F.char_length("s") == LONGEST), 0.0
     ).otherwise(unseen_after(F.col("own.yes"), F.col("own.no")))
-    return model.select(_slot(F.col("s")).alias("slot"), (as_character + as_context).alias("weight")).groupBy("slot").agg(
-        F.sum("weight").alias("weight")
-    )
-
-
-def _slot(substring: Column) -> Column:
-    return F.pmod(F.xxhash64(substring), F.lit(SLOTS))
+    return model.select("s", (as_character + as_context).alias("weight"))
 
 
 def score_urls(urls: DataFrame, weights: DataFrame) -> DataFrame:
-    """``urls`` with ``score``, the log-likelihood ratio per character; positive speaks for acceptance."""
-    numbered = urls.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("page"))
-    pieces = numbered.select("row", "page", F.explode(_substrings(F.col("page.url"))).alias("s"))
-    # At most SLOTS rows of two numbers.
+    """``urls`` with ``score``, the log-likelihood ratio per character; positive speaks for acceptance.
+
+    Every substring ends one window, the longest substring with that end. So
+    each different window's weights are added up once, and a URL fetches one
+    sum for each of its windows.
+    """
+    rows = numbered(urls)
+    windows = rows.select("row", F.explode(_windows(F.col("doc.url"))).alias("window"))
+    counted = stored(windows.groupBy("row", "window").agg(F.count("*").alias("n")), "url_windows")
+    ends = counted.select("window").distinct().select("window", F.explode(F.sequence(F.lit(1), F.char_length("window"))).alias("n"))
+    known = ends.select("window", F.expr("right(window, n)").alias("s")).join(weights, "s")
     summed = (
-        pieces.select("row", "page", _slot(F.col("s")).alias("slot"))
-        .join(F.broadcast(weights), "slot", "left")
-        .groupBy("row", "page")
-        .agg(F.sum("weight").alias("sum"))
+        counted.join(known.groupBy("window").agg(F.sum("weight").alias("weight")), "window")
+        .groupBy("row")
+        .agg(F.sum(F.col("n") * F.col("weight")).alias("sum"))
     )
-    length = F.char_length(F.coalesce("page.url", F.lit(""))) + 1
-    return summed.select("page.*", (F.coalesce("sum", F.lit(0.0)) / length).alias("score"))
+    length = F.char_length(F.coalesce("doc.url", F.lit(""))) + 1
+    return rows.join(summed, "row", "left").select("doc.*", (F.coalesce("sum", F.lit(0.0)) / length).alias("score"))
 
 
 def judge_urls(pages: DataFrame, rules: Mapping[str, str]) -> DataFrame:

@@ -119,6 +119,15 @@ def test_longest_url_rule_decides(spark):
     assert verdicts[2][0] is None and verdicts[4][0] is None
 
 
+def test_unknown_substrings_have_no_weight_in_a_large_url_model(spark):
+    """Both kinds of URL have the same characters and lengths, so only what was learnt of others could tell."""
+    digits = np.random.default_rng(3).integers(0, 16, (4000, 60))
+    urls = [("".join(f"{d:x}" for d in row), i % 2 == 0) for i, row in enumerate(digits)]
+    weights = url_filter.learn_weights(spark.createDataFrame(urls, "url string, accepted boolean"))
+    unknown = spark.createDataFrame([("жшщыэюя" * 3,)], "url string")
+    assert url_filter.score_urls(unknown, weights).first().score == pytest.approx(0, abs=1e-9)
+
+
 def test_packed_sequences_of_the_pipeline_hold_the_texts(spark):
     vocabulary = bpe.read_vocabulary("byte_bpe_50k.tiktoken")
     packed = corpus_pipeline.pack_sequences(spark, table(spark, [LONG * 12]).filter("doc_id = 0"), "")
