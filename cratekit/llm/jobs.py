@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cratekit.llm import bpe, credentials, exact_dedup, language_id, near_dedup, packing, quality, toxicity, url_filter, warc
-from cratekit.session import fresh_dir
+from cratekit.llm import bpe, centroids, credentials, exact_dedup, language_id, near_dedup, packing, quality, ranked_search, toxicity, url_filter, warc
+from cratekit.session import fresh_dir, stored
 from cratekit.sources.tables import table_path
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -142,3 +142,17 @@ def languages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("found.score").alias("score"),
         (F.col("found.score") >= language_id.NARROW_MARGIN).alias("reliable"),
     )
+
+
+def vector_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster of each embedding, with its distance and its cluster's spread."""
+    vectors = _read(spark, tables_dir, "embeddings")
+    found = centroids.cluster_vectors(vectors, dims=64, k=40, rounds=5, seed="2")
+    written = F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256)
+    return found.withColumn("centroid_sha256", written).drop("centroid")
+
+
+def ranked_search_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    index = stored(ranked_search.index_documents(_read(spark, tables_dir, "documents")), "search_index")
+    return ranked_search.search(index, _read(spark, tables_dir, "benchmark"), limit=50)
