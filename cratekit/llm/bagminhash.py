@@ -58,7 +58,12 @@ def shingles(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     Words are what blanks separate, without regard to case. A text of one to
     four words has one shingle, of all its words; one without words has none.
     """
-    encoded = [text.lower().encode() + b" " for text in texts]
+    return byte_shingles([text.lower().encode() for text in texts])
+
+
+def byte_shingles(encoded: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`shingles` of texts in UTF-8, with the case they have."""
+    encoded = [text + b" " for text in encoded]
     data = np.frombuffer(b"".join(encoded), dtype=np.uint8)
     starts, words = _word_hashes(data)
     text_of = np.searchsorted(np.cumsum([len(e) for e in encoded]), starts, side="right")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cratekit.llm import bpe, centroids, credentials, exact_dedup, language_id, near_dedup, packing, quality, ranked_search, toxicity, url_filter, warc
+from cratekit.llm import bpe, centroids, credentials, exact_dedup, language_id, near_dedup, packing, quality, ranked_search, shingle_join, toxicity, url_filter, warc
 from cratekit.session import fresh_dir, stored
 from cratekit.sources.tables import table_path
 
@@ -152,6 +152,11 @@ def vector_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.withColumn("centroid_sha256", written).drop("centroid")
 
 
+def linked_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that shingle similarity joins, each under its smallest doc_id."""
+    return shingle_join.link_documents(_read(spark, tables_dir, "documents"))
+
+
 def ranked_search_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 50 documents that match each benchmark item best."""
     index = stored(ranked_search.index_documents(_read(spark, tables_dir, "documents")), "search_index")
