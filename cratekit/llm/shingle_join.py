@@ -36,7 +36,7 @@ BLOCK_SHINGLES = 1 << 21
 #: Sets that every block of a large family holds, so that blocks link to each other.
 _SHARED_SETS = 8
 
-_SIGNED = "doc_id long, place long, n_shingles long, digest binary, keys array<struct<least:int,parts:array<long>>>"
+_SIGNED = "id long, doc_id long, place long, n_shingles long, digest binary, keys array<struct<least:int,parts:array<long>>>"
 
 
 def shingle_sets(texts: list[str | None]) -> list[np.ndarray]:
@@ -84,7 +84,7 @@ def part_keys(shingles: np.ndarray) -> list[tuple[int, np.ndarray]]:
 
 
 def _sign(docs: DataFrame) -> DataFrame:
-    """For each row its number of shingles, the digest of its set and its keys."""
+    """For each row an ``id``, its number of shingles, the digest of its set and its keys."""
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -93,6 +93,7 @@ def _sign(docs: DataFrame) -> DataFrame:
                 sets = shingle_sets(whole[part])
                 keys = [[{"least": c, "parts": p} for c, p in part_keys(s)] if len(s) else [] for s in sets]
                 yield pd.DataFrame({
+                    "id": batch["id"][part],
                     "doc_id": batch["doc_id"][part].astype("Int64"),
                     "place": batch["place"][part],
                     "n_shingles": [len(s) for s in sets],
@@ -100,7 +101,8 @@ def _sign(docs: DataFrame) -> DataFrame:
                     "keys": keys,
                 })
 
-    return docs.select("doc_id", _place().alias("place"), "text").mapInPandas(sign, _SIGNED)
+    numbered = docs.select(F.monotonically_increasing_id().alias("id"), "doc_id", _place().alias("place"), "text")
+    return numbered.mapInPandas(sign, _SIGNED)
 
 
 def _place():
@@ -109,10 +111,13 @@ def _place():
 
 
 def _families(sets: DataFrame) -> DataFrame:
-    """``id`` and ``family`` of the sets that may be similar to another."""
+    """``id`` and ``family`` of the sets that may be similar to another.
+
+    ``sets`` has the ``id`` and ``keys`` of each different set once.
+    """
     keyed = sets.select("id", F.explode("keys").alias("k")).select("id", "k.least", F.explode("k.parts").alias("part"))
-    ends = keyed.groupBy("part").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("n"))
-    shared = keyed.join(ends.filter("first < last").select("part", "n"), "part")
+    several = keyed.groupBy("part").agg(F.count("*").alias("n")).filter("n > 1")
+    shared = keyed.join(several, "part")
     held = shared.groupBy("id", "least").agg(F.sort_array(F.collect_list(F.struct("n", "part"))).alias("parts"))
     # Similar sets share ``least`` parts, so one remains when each leaves out one fewer.
     rare = F.slice("parts", F.lit(1), F.size("parts") - F.col("least") + 1)
@@ -191,10 +196,9 @@ def link_documents(docs: DataFrame) -> DataFrame:
     """
     signed = stored(_sign(docs), "signed_documents")
     some = signed.filter("n_shingles > 0")
-    one = F.min(F.struct("place", "n_shingles", "keys")).alias("one")
-    distinct = some.groupBy("digest").agg(one, F.min("doc_id").alias("doc_id"))
-    sets = stored(distinct.select(F.monotonically_increasing_id().alias("id"), "digest", "doc_id", "one.*"), "shingle_sets")
-    families = stored(_families(sets), "family_members")
+    one = F.min(F.struct("id", "place", "n_shingles")).alias("one")
+    sets = stored(some.groupBy("digest").agg(one, F.min("doc_id").alias("doc_id")).select("digest", "doc_id", "one.*"), "shingle_sets")
+    families = stored(_families(some.select("id", "keys").join(sets.select("id"), "id", "left_semi")), "family_members")
     members = sets.select("id", "digest", "place", "n_shingles").join(families, "id")
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
