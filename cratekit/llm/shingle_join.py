@@ -3,8 +3,8 @@
 Two documents link when their shingle sets overlap by 80 percent of the union.
 
 *Which documents may link.* The shingles of a set are dealt over parts by their
-hashes. Similar sets differ in few shingles, so most of their parts are equal,
-and they have several equal ones even among the first few parts of each. A part
+hashes. Similar sets differ in few shingles, so about half of their parts are
+equal at least, and so are several among the first few of each. A part
 that equals one of another set is a rare thing for unlike texts, a passage in
 common included. Leaving out the most common of these equal parts, as many as
 may be left out, keeps such passages from joining unlike texts at all.
@@ -36,6 +36,10 @@ BLOCK_SHINGLES = 1 << 21
 #: Sets that every block of a large family holds, so that blocks link to each other.
 _SHARED_SETS = 8
 
+#: Keys of a set in a size class, and how many of them similar sets share at least.
+KEYS = 64
+SHARED_KEYS = 8
+
 _SIGNED = "id long, doc_id long, place long, n_shingles long, digest binary, keys array<struct<least:int,parts:array<long>>>"
 
 
@@ -58,8 +62,11 @@ def part_keys(shingles: np.ndarray) -> list[tuple[int, np.ndarray]]:
 
     Sets are compared by size class, from one power of two to the next, each in
     the class of the larger. Up to 127 shingles, each is a part. Larger sets
-    have three parts for every four shingles of the smallest of their class; the
-    chance that these are too few to hold a shingle each is below 1e-12.
+    have three parts for every four shingles of the smallest of their class. Keys
+    are a set's first parts in an order that all sets share: one more for each
+    shingle by which a similar set may differ, or ``KEYS`` if that is fewer. At
+    least about half of the parts of two similar sets are equal, so the chance
+    that fewer than ``SHARED_KEYS`` of ``KEYS`` are is below 1e-12.
     """
     n = len(shingles)
     own = max(n, 1).bit_length() - 1
@@ -78,8 +85,8 @@ def part_keys(shingles: np.ndarray) -> list[tuple[int, np.ndarray]]:
                 begins = np.flatnonzero(np.diff(part[order], prepend=np.uint64(1 << 63)))
                 parts = np.add.reduceat(shingles[order], begins) * np.uint64(2 * size_class + 1)
         differ = (n + largest) * (100 - PERCENT) // (100 + PERCENT)
-        common = max(1, (3 << size_class) // 32)
-        found.append((common, np.sort(parts)[: differ + common].view(np.int64)))
+        common = min(SHARED_KEYS, max(1, (3 << size_class) // 32))
+        found.append((common, np.sort(parts)[: min(differ + common, KEYS)].view(np.int64)))
     return found
 
 
