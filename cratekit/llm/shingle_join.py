@@ -22,7 +22,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cratekit.llm.bagminhash import byte_shingles, in_portions
@@ -154,22 +154,29 @@ def _linked(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"a": groups, "b": united})[groups != united]
 
 
+def _in_groups(rows: DataFrame, *keys: str) -> DataFrame:
+    """Links found in each group. Groups are small but take long, so they are not
+    gathered in fewer tasks as their few bytes would suggest."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, *keys).groupBy(*keys).applyInPandas(_linked, "a long, b long")
+
+
 def _compare(members: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` that join all similar sets of each family.
 
     ``members`` has id, family, n_shingles and shingles.
     """
     dealt = stored(_blocks(members), "families")
-    by_hash = Window.partitionBy("family").orderBy(F.xxhash64("id", F.lit(1)), "id")
     large = dealt.filter("blocks > 1")
-    first = large.select("id", "family", F.row_number().over(by_hash).alias("turn")).filter(F.col("turn") <= _SHARED_SETS)
-    everywhere = large.join(first.select("id"), "id", "left_semi").select(
+    drawn = [F.min(F.struct(F.xxhash64("id", F.lit(turn)), "id"))["id"] for turn in range(_SHARED_SETS)]
+    first = large.groupBy("family").agg(F.array(*drawn).alias("ids")).select(F.explode("ids").alias("id"))
+    everywhere = large.join(first, "id", "left_semi").select(
         "id", "family", "shingles", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("of")
     )
     copies = everywhere.filter("of != block").select("id", "family", "shingles", F.col("of").alias("block"))
     within = dealt.select("id", "family", "shingles", "block").union(copies)
     within = within.withColumns({"group": F.col("id"), "left": F.lit(False)})
-    links = stored(within.groupBy("family", "block").applyInPandas(_linked, "a long, b long"), "links_in_blocks")
+    links = stored(_in_groups(within, "family", "block"), "links_in_blocks")
     if large.isEmpty():
         return links
     groups = connected_components(links, large.select(F.col("id").alias("node"))).toDF("id", "group")
@@ -188,8 +195,7 @@ def _compare(members: DataFrame) -> DataFrame:
         "family", "group", "shingles", F.explode(F.sequence(F.lit(0), F.col("rows") - 1)).alias("row"), "block", F.lit(False).alias("left")
     )
 
-    met = left.unionByName(right).groupBy("family", "row", "block").applyInPandas(_linked, "a long, b long")
-    return links.union(stored(met, "links_across_blocks"))
+    return links.union(stored(_in_groups(left.unionByName(right), "family", "row", "block"), "links_across_blocks"))
 
 
 def link_documents(docs: DataFrame) -> DataFrame:
