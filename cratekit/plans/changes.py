@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from cratekit.functions.dates import utc_date, utc_timestamp, year_month
 from cratekit.operators.latest import latest_per_key
+from cratekit.operators.merge_table import merge_latest, read_rewritten, read_version
 from cratekit.session import fresh_dir
-from cratekit.sources.tables import ORDER_COLUMNS, crate_orders, order_changes
+from cratekit.sources.tables import CRATE_ORDERS_SCHEMA, ORDER_COLUMNS, crate_orders, order_changes
 
 VERSION_COLUMNS = (*ORDER_COLUMNS, "version_at", "change_id")
 
@@ -72,6 +73,77 @@ def orders_as_of(orders: DataFrame, changes: DataFrame, as_of: dt.datetime = ORD
     return apply_order_changes(orders.filter(F.col("loaded_at") <= cut), changes.filter(F.col("changed_at") <= cut))
 
 
+# ------------------------------------------------- the stored orders table
+
+#: Later months are merged one by one into the table of all events before this.
+FIRST_BATCH = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def merge_order_events(events: DataFrame, table_dir: str) -> int:
+    """Merge loads and changes into the orders table at ``table_dir``.
+
+    The table keeps the winning event of every order, deletes included, so
+    batches may repeat, overlap or come late. Returns the new version.
+    """
+    return merge_latest(table_dir, events, "order_id", EVENT_ORDER)
+
+
+def _event_schema(spark: SparkSession):
+    return load_events(spark.createDataFrame([], CRATE_ORDERS_SCHEMA)).schema
+
+
+def _present(events: DataFrame) -> DataFrame:
+    return events.filter(~F.col("is_delete")).select(*VERSION_COLUMNS)
+
+
+def read_orders_table(spark: SparkSession, table_dir: str, version: int | None = None) -> DataFrame:
+    """Current orders of the stored table, or those of an earlier ``version``."""
+    return _present(read_version(spark, table_dir, _event_schema(spark), version))
+
+
+def merge_effect(spark: SparkSession, table_dir: str, version: int) -> tuple[int, int, int]:
+    """How many orders the merge that made ``version`` inserted, updated and deleted.
+
+    Only the parts of the table that it rewrote are compared.
+    """
+    before, after = (_present(side) for side in read_rewritten(spark, table_dir, _event_schema(spark), version))
+    values = F.struct(*ORDER_COLUMNS)
+    both = before.select("order_id", values.alias("old")).join(
+        after.select("order_id", values.alias("new")), "order_id", "full_outer"
+    )
+    row = both.agg(
+        F.count_if(F.col("old").isNull()).alias("inserted"),
+        F.count_if(F.col("old").isNotNull() & F.col("new").isNotNull() & ~F.col("old").eqNullSafe(F.col("new"))).alias("updated"),
+        F.count_if(F.col("new").isNull()).alias("deleted"),
+    ).first()
+    return row.inserted, row.updated, row.deleted
+
+
+def merge_order_batches(
+    orders: DataFrame, changes: DataFrame, table_dir: str, since: dt.datetime = FIRST_BATCH
+) -> list[tuple[str, int, int, int, int]]:
+    """Build the orders table from all events before ``since``, then merge each
+    later UTC month of events into it.
+
+    Returns a log with a row for each batch: ``initial`` or the month, orders
+    inserted, updated (any raw column changed) and deleted, and orders left.
+    """
+    spark = orders.sparkSession
+    events = load_events(orders).unionByName(change_events(changes))
+    start = utc_timestamp(int(since.timestamp()) * 1_000_000)
+    month = year_month(utc_date(F.col("version_at")))
+    later = events.filter(F.col("version_at") >= start)
+    months = sorted(row[0] for row in later.select(month).distinct().collect())
+    batches = [("initial", events.filter(F.col("version_at") < start))]
+    batches += [(name, later.filter(month == name)) for name in months]
+    log, total = [], 0
+    for name, batch in batches:
+        inserted, updated, deleted = merge_effect(spark, table_dir, merge_order_events(batch, table_dir))
+        total += inserted - deleted
+        log.append((name, inserted, updated, deleted, total))
+    return log
+
+
 def change_feed_summary(orders: DataFrame, changes: DataFrame) -> DataFrame:
     """Monitoring of the change feed per month of change time (UTC).
 
@@ -116,15 +188,18 @@ def change_feed_summary(orders: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def apply_order_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the change feed into the orders table and return the new table.
-
-    Plain Parquet has no in-place MERGE, so the merge writes the next
-    version of the table into a fresh folder; deleted orders are absent.
-    """
-    out = fresh_dir(spark, "orders_merged")
-    merged = apply_order_changes(crate_orders(spark, tables_dir), order_changes(spark, tables_dir))
-    merged.write.parquet(out)
-    return spark.read.parquet(out)
+    """Merge the change feed into the stored orders table and return the table."""
+    table_dir = fresh_dir(spark, "orders_table")
+    merge_order_events(load_events(crate_orders(spark, tables_dir)), table_dir)
+    merge_order_events(change_events(order_changes(spark, tables_dir)), table_dir)
+    return read_orders_table(spark, table_dir)
+
+
+def merge_order_batches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep an orders table current month by month and log what each batch did."""
+    orders, changes = crate_orders(spark, tables_dir), order_changes(spark, tables_dir)
+    log = merge_order_batches(orders, changes, fresh_dir(spark, "orders_table"))
+    return spark.createDataFrame(log, "batch string, inserted long, updated long, deleted long, table_rows long")
 
 
 def orders_as_of_job(spark: SparkSession, tables_dir: str) -> DataFrame:
