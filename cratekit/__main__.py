@@ -4,8 +4,8 @@
     python -m cratekit --list
 
 ``TABLES_DIR`` holds the raw tables (``crate_orders.parquet``,
-``invoice_documents.parquet``, ``order_changes.parquet``). Spark settings
-come from ``spark-submit`` or the environment as usual.
+``invoice_documents.parquet``, ``order_changes.parquet``, ``payments.parquet``).
+Spark settings come from ``spark-submit`` or the environment as usual.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ JOB_MODULES = (
     "cratekit.plans.companies",
     "cratekit.plans.owners",
     "cratekit.plans.changes",
+    "cratekit.plans.payments",
+    "cratekit.plans.statements",
     "cratekit.plans.ingest",
     "cratekit.streaming.jobs",
 )

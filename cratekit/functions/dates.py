@@ -36,6 +36,26 @@ def month_index(ym: Column) -> Column:
     return F.substring(ym, 1, 4).cast("int") * 12 + F.substring(ym, 6, 2).cast("int")
 
 
+def month_name(index: Column) -> Column:
+    """``yyyy-MM`` text of a :func:`month_index`."""
+    return F.format_string("%04d-%02d", F.floor((index - 1) / 12), F.pmod(index - 1, F.lit(12)) + 1)
+
+
+def quarter_index(d: Column) -> Column:
+    """Calendar quarters since year 0, so that quarters subtract."""
+    return F.year(d) * 4 + F.quarter(d) - 1
+
+
+def quarter_name(index: Column) -> Column:
+    """Text such as ``2024-Q3`` for a :func:`quarter_index`."""
+    return F.format_string("%04d-Q%d", F.floor(index / 4), F.pmod(index, F.lit(4)) + 1)
+
+
+def monday_of(d: Column) -> Column:
+    """The Monday on or before a date."""
+    return F.next_day(F.date_sub(d, 7), "Mon")
+
+
 def day_or_today(day=None) -> Column:
     """A literal date, or the current date when ``day`` is None."""
     return F.current_date() if day is None else F.lit(day)

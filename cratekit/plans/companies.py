@@ -7,13 +7,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cratekit.functions.dates import day_or_today, year_month
+from cratekit.functions.dates import day_or_today, quarter_index, quarter_name, year_month
 from cratekit.functions.owners import comma_space_list
 from cratekit.functions.text import canonical_name
 from cratekit.operators.components import connected_components
 from cratekit.operators.quantiles import exact_median
 from cratekit.plans.invoices import invoiced_current_orders
-from cratekit.plans.orders import CRATE_TYPES, current_orders, with_order_date
+from cratekit.plans.orders import CRATE_TYPES, all_contacts, current_orders, with_order_date
 from cratekit.session import stored
 from cratekit.sources.tables import crate_orders, invoice_documents
 
@@ -84,20 +84,24 @@ def company_name_history(orders: DataFrame) -> DataFrame:
     )
     # The next period starts later the same day, or on the next day with a start.
     starts_in_day = Window.partitionBy("company_id", "order_date").orderBy("_rank")
-    starts = starts.withColumn("_next_same_day", F.lead("_rank").over(starts_in_day))
-    start_days = starts.groupBy("company_id", "order_date").agg(F.min("_rank").alias("_first"))
+    starts = starts.withColumns(
+        {"_next_same_day": F.lead("_rank").over(starts_in_day), "_turn": F.row_number().over(starts_in_day)}
+    )
+    start_days = starts.groupBy("company_id", "order_date").agg(F.min("_rank").alias("_first"), F.count("*").alias("_starts"))
     next_day = Window.partitionBy("company_id").orderBy("order_date")
     start_days = start_days.select(
         "company_id",
         "order_date",
         F.lead("_first").over(next_day).alias("_next_day_rank"),
         F.lead("order_date").over(next_day).alias("_next_day"),
+        F.coalesce(F.sum("_starts").over(next_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_periods_before"),
     )
     linked = starts.join(start_days, ["company_id", "order_date"])
     same_day = F.col("_next_same_day").isNotNull()
     next_rank = F.when(same_day, F.col("_next_same_day")).otherwise(F.col("_next_day_rank"))
     return linked.select(
         "company_id",
+        (F.col("_periods_before") + F.col("_turn")).cast("bigint").alias("period"),
         "company_name",
         F.col("order_date").alias("valid_from"),
         F.when(same_day, F.col("order_date")).otherwise(F.col("_next_day")).alias("valid_to"),
@@ -105,6 +109,43 @@ def company_name_history(orders: DataFrame) -> DataFrame:
     )
 
 
+def company_contact_directory(orders: DataFrame) -> DataFrame:
+    """Every contact person of each company, from all contacts on its current orders.
+
+    ``orders`` counts the orders that name the person, ``last_order`` is the date
+    of the latest. City and postcode both come from the person's entry in the
+    latest order; undated orders count as oldest, ties go to the larger order
+    id, and within an order to the later entry.
+    """
+    current = with_order_date(current_orders(orders, ["date", "company_id", "contact_data"]))
+    contacts = all_contacts(current.filter(F.col("company_id").isNotNull()), "company_id", "order_id", "order_date")
+    named = contacts.filter(F.col("contact_name").isNotNull() & F.col("contact_surname").isNotNull())
+    person = ["company_id", "contact_name", "contact_surname"]
+    # One row per person and order first: an order may list someone twice.
+    per_order = named.groupBy(*person, "order_id", "order_date").agg(F.max(F.struct("position", "city", "cp")).alias("entry"))
+    latest = F.max(F.struct("order_date", "order_id", "entry")).alias("latest")
+    return per_order.groupBy(*person).agg(latest, F.count("*").alias("orders"), F.max("order_date").alias("last_order")).select(
+        *person, "latest.entry.city", "latest.entry.cp", "orders", "last_order"
+    )
+
+
+def company_cohort_retention(orders: DataFrame) -> DataFrame:
+    """How many companies order again, by quarter of their first order and quarters since."""
+    dated = current_company_orders(orders).filter(F.col("order_date").isNotNull())
+    active = dated.select("company_id", quarter_index(F.col("order_date")).alias("quarter")).distinct()
+    first = active.groupBy("company_id").agg(F.min("quarter").alias("cohort"))
+    sizes = first.groupBy("cohort").agg(F.count("*").alias("cohort_size"))
+    since = (F.col("quarter") - F.col("cohort")).cast("int").alias("quarters_since")
+    counts = active.join(first, "company_id").groupBy("cohort", since).agg(F.count("*").alias("active"))
+    return counts.join(sizes, "cohort").select(
+        quarter_name(F.col("cohort")).alias("cohort"),
+        "quarters_since",
+        "active",
+        "cohort_size",
+        (F.col("active") / F.col("cohort_size")).cast("double").alias("retention"),
+    )
+
+
 def _component_sizes(groups: DataFrame) -> DataFrame:
     sizes = groups.groupBy("component").agg(F.count("*").alias("group_size"))
     return groups.join(sizes, "component")
@@ -385,3 +426,11 @@ def company_churn_risk_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def company_crate_switches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return company_crate_switches(crate_orders(spark, tables_dir))
+
+
+def company_contact_directory_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return company_contact_directory(crate_orders(spark, tables_dir))
+
+
+def company_cohort_retention_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return company_cohort_retention(crate_orders(spark, tables_dir))

@@ -15,4 +15,4 @@ WITH cur AS (
 ), p AS (
   SELECT company_id, period, any_value(company_name) AS company_name, min(order_date) AS valid_from, count(*) AS orders FROM n GROUP BY 1, 2
 )
-SELECT company_id, company_name, valid_from, lead(valid_from) OVER (PARTITION BY company_id ORDER BY period) AS valid_to, orders FROM p
+SELECT company_id, CAST(row_number() OVER (PARTITION BY company_id ORDER BY period) AS BIGINT) AS period, company_name, valid_from, lead(valid_from) OVER (PARTITION BY company_id ORDER BY period) AS valid_to, orders FROM p

@@ -4,24 +4,28 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cratekit.functions.dates import utc_date, year_month
+from cratekit.functions.dates import quarter_index, quarter_name, utc_date, year_month
 from cratekit.functions.json import is_json, is_object, read_json
 from cratekit.functions.money import NET_TYPE, net_value
 from cratekit.functions.numbers import whole_number
 from cratekit.operators.latest import latest_per_key
+from cratekit.operators.merge_table import merge_latest, read_version
 from cratekit.operators.partitioning import spread_small_input
 from cratekit.operators.quantiles import exact_median
 from cratekit.operators.sampling import bernoulli
-from cratekit.plans.orders import CRATE_TYPES, current_orders, with_order_date
+from cratekit.plans.orders import CRATE_TYPES, current_orders, with_contacts, with_order_date
 from cratekit.session import fresh_dir, stored
 from cratekit.sources.files import INVOICE_FIELDS, INVOICE_SCHEMA, invoice_items
-from cratekit.sources.tables import crate_orders, invoice_documents
+from cratekit.sources.tables import INVOICE_DOCUMENTS_SCHEMA, crate_orders, invoice_documents
 
 CLEAN_INVOICE_COLUMNS = ("invoice_id", "order_id", "company_id", "gross_cents", "vat_pct")
 
+# Of several versions of an invoice, the one with the largest of these counts.
+INVOICE_VERSION = ["received_at", "doc_id", "position"]
+
 
 # ---------------------------------------------------------------- parsing
 
@@ -83,7 +87,7 @@ def latest_invoices(documents: DataFrame | None = None, occurrences: DataFrame |
     if occurrences is None:
         occurrences = invoice_occurrences(documents)
     occ = occurrences.filter(F.col("id").isNotNull())
-    latest = latest_per_key(occ, "id", ["received_at", "doc_id", "position"])
+    latest = latest_per_key(occ, "id", INVOICE_VERSION)
     return typed_invoices(latest)
 
 
@@ -91,6 +95,25 @@ def invoice_upsert(documents: DataFrame | None = None, occurrences: DataFrame |
     return latest_invoices(documents, occurrences).select(*CLEAN_INVOICE_COLUMNS, "doc_id")
 
 
+def _invoice_versions(documents: DataFrame) -> DataFrame:
+    typed = typed_invoices(invoice_occurrences(documents).filter(F.col("id").isNotNull()))
+    return typed.select(*CLEAN_INVOICE_COLUMNS, *INVOICE_VERSION)
+
+
+def merge_invoices(documents: DataFrame, table_dir: str) -> int:
+    """Merge the invoices of ``documents`` into the invoices table at ``table_dir``.
+
+    The latest version of each invoice id stays, whatever the order in which
+    documents are merged. Returns the new version of the table.
+    """
+    return merge_latest(table_dir, _invoice_versions(documents), "invoice_id", INVOICE_VERSION)
+
+
+def read_invoices_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    schema = _invoice_versions(spark.createDataFrame([], INVOICE_DOCUMENTS_SCHEMA)).schema
+    return read_version(spark, table_dir, schema).select(*CLEAN_INVOICE_COLUMNS, "doc_id")
+
+
 def invoices_and_bad_documents(documents: DataFrame) -> DataFrame:
     """Typed invoices and unparseable documents from one parse of every body.
 
@@ -259,28 +282,39 @@ def order_invoice_coverage(orders: DataFrame, documents: DataFrame) -> DataFrame
     )
 
 
-def invoice_latency(orders: DataFrame, documents: DataFrame) -> DataFrame:
-    """Days from order date to its first invoice's arrival, per order month."""
+def _days_to_first_invoice(orders: DataFrame, documents: DataFrame) -> DataFrame:
+    """``orders`` that are invoiced, with ``days`` from order date to the first invoice's arrival."""
     first = (
         invoice_occurrences(documents)
         .filter(F.col("orderId").isNotNull())
         .groupBy(F.col("orderId").alias("order_id"))
         .agg(F.min("received_at").alias("first_invoice"))
     )
-    current = with_order_date(current_orders(orders, ["date"])).filter(F.col("order_date").isNotNull())
-    joined = current.join(first, "order_id")
-    days = F.datediff(utc_date(F.col("first_invoice")), F.col("order_date"))
-    return (
-        joined.select(year_month(F.col("order_date")).alias("year_month"), days.alias("days"))
-        .groupBy("year_month")
-        .agg(
-            F.count("*").alias("invoiced_orders"),
-            F.avg("days").cast("double").alias("avg_days"),
-            F.max("days").cast("int").alias("max_days"),
-        )
+    dated = with_order_date(orders).filter(F.col("order_date").isNotNull())
+    return dated.join(first, "order_id").withColumn("days", F.datediff(utc_date(F.col("first_invoice")), F.col("order_date")))
+
+
+def _summary_of_days(days: DataFrame, *groups: str | Column) -> DataFrame:
+    return days.groupBy(*groups).agg(
+        F.count("*").alias("invoiced_orders"),
+        F.avg("days").cast("double").alias("avg_days"),
+        F.max("days").cast("int").alias("max_days"),
     )
 
 
+def invoice_latency(orders: DataFrame, documents: DataFrame) -> DataFrame:
+    """Days from order date to its first invoice's arrival, per order month."""
+    days = _days_to_first_invoice(current_orders(orders, ["date"]), documents)
+    return _summary_of_days(days, year_month(F.col("order_date")).alias("year_month"))
+
+
+def city_invoice_latency(orders: DataFrame, documents: DataFrame) -> DataFrame:
+    """The same per city of the order's first contact and quarter of the order date."""
+    days = _days_to_first_invoice(current_orders(orders, ["date", "contact_data"]), documents)
+    quarter = quarter_name(quarter_index(F.col("order_date"))).alias("quarter")
+    return _summary_of_days(with_contacts(days), "city", quarter)
+
+
 def approx_net_value_quantiles(orders: DataFrame, documents: DataFrame, accuracy: int = 100_000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of invoice net value per crate type.
 
@@ -346,10 +380,10 @@ def clean_invoices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def invoice_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the latest invoice versions as the invoices table keyed by id."""
-    out = fresh_dir(spark, "invoice_upsert")
-    invoice_upsert(invoice_documents(spark, tables_dir)).repartition("invoice_id").write.parquet(out)
-    return spark.read.parquet(out)
+    """Merge all documents into the invoices table keyed by id and return the table."""
+    table_dir = fresh_dir(spark, "invoices_table")
+    merge_invoices(invoice_documents(spark, tables_dir), table_dir)
+    return read_invoices_table(spark, table_dir)
 
 
 def invoice_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -402,6 +436,10 @@ def invoice_latency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return invoice_latency(crate_orders(spark, tables_dir), invoice_documents(spark, tables_dir))
 
 
+def city_invoice_latency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return city_invoice_latency(crate_orders(spark, tables_dir), invoice_documents(spark, tables_dir))
+
+
 def stratified_order_sample_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stratified_order_sample(crate_orders(spark, tables_dir))
 

@@ -14,7 +14,7 @@ from cratekit.functions.contacts import (
     repaired_contact_json,
 )
 from cratekit.functions.dates import parse_order_date, utc_date, year_month
-from cratekit.functions.json import is_json, read_json
+from cratekit.functions.json import is_json, is_object, read_json
 from cratekit.operators.latest import latest_per_key
 from cratekit.operators.partitioning import spread_small_input
 from cratekit.session import fresh_dir
@@ -46,6 +46,25 @@ def repair_contact_json(orders: DataFrame) -> DataFrame:
     return orders.select("order_id", "source_file", "line_no", repaired_contact_json(F.col("contact_data")).alias("contact_json"))
 
 
+def _with_contact_texts(orders: DataFrame) -> DataFrame:
+    """Add ``_items``, the JSON text of every element of the contact list; null if unreadable."""
+    text = orders.withColumn("_json", repaired_contact_json(F.col("contact_data")))
+    items = F.when(is_json(F.col("_json")), read_json(F.col("_json"), "array<string>"))
+    return text.withColumn("_items", items).drop("_json")
+
+
+_CONTACT_SCHEMA = ", ".join(f"{name} string" for name in CONTACT_FIELDS)
+
+
+def all_contacts(orders: DataFrame, *columns: str) -> DataFrame:
+    """A row for every contact listed on an order: ``columns`` of the order, the
+    contact's ``position`` in the list and its fields. Elements that are not
+    objects are left out."""
+    listed = _with_contact_texts(orders).select(*columns, F.posexplode("_items").alias("position", "_item"))
+    read = listed.filter(is_object(F.col("_item"))).withColumn("_contact", read_json(F.col("_item"), _CONTACT_SCHEMA))
+    return read.select(*columns, "position", "_contact.*")
+
+
 def with_contacts(orders: DataFrame, spread: bool = False) -> DataFrame:
     """Add the first contact's fields and ``contact_count``; parses once per row.
 
@@ -57,10 +76,7 @@ def with_contacts(orders: DataFrame, spread: bool = False) -> DataFrame:
         return orders
     if spread:
         orders = spread_small_input(orders)
-    text = orders.withColumn("_json", repaired_contact_json(F.col("contact_data")))
-    items = text.withColumn("_items", F.when(is_json(F.col("_json")), read_json(F.col("_json"), "array<string>")))
-    names = ", ".join(f"{name} string" for name in CONTACT_FIELDS)
-    parsed = items.withColumn("_first", read_json(F.get("_items", F.lit(0)), names))
+    parsed = _with_contact_texts(orders).withColumn("_first", read_json(F.get("_items", F.lit(0)), _CONTACT_SCHEMA))
     fields = [F.col("_first")[name].alias(name) for name in CONTACT_FIELDS]
     count = F.when(F.col("_items").isNotNull(), F.size("_items")).cast("int").alias("contact_count")
     return parsed.select(*orders.columns, *fields, count)

@@ -2,7 +2,8 @@
 
 ``crate_orders`` holds one row per order CSV line as loaded (file, line and
 load time kept), ``invoice_documents`` one row per received invoice JSON
-document, ``order_changes`` the change feed correcting orders. Schemas are
+document, ``order_changes`` the change feed correcting orders, and ``payments``
+the payments booked. Schemas are
 declared, never inferred: every business field is text until a job types it.
 """
 
@@ -43,10 +44,20 @@ ORDER_CHANGES_SCHEMA = T.StructType(
     + [T.StructField(c, T.StringType(), True) for c in ORDER_COLUMNS[1:]]
 )
 
+PAYMENTS_SCHEMA = T.StructType(
+    [
+        T.StructField("payment_id", T.LongType(), True),
+        T.StructField("invoice_id", T.StringType(), True),
+        T.StructField("paid_at", T.TimestampType(), True),
+        T.StructField("amount_cents", T.LongType(), True),
+    ]
+)
+
 SCHEMAS = {
     "crate_orders": CRATE_ORDERS_SCHEMA,
     "invoice_documents": INVOICE_DOCUMENTS_SCHEMA,
     "order_changes": ORDER_CHANGES_SCHEMA,
+    "payments": PAYMENTS_SCHEMA,
 }
 
 
@@ -69,3 +80,7 @@ def invoice_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def order_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "order_changes")
+
+
+def payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "payments")
