@@ -53,9 +53,11 @@ def commission_totals(lines: DataFrame, groups=("salesowner",)) -> DataFrame:
     return lines.groupBy(*groups).agg(F.sum("commission").alias("total"))
 
 
-def sales_commissions(orders: DataFrame, documents: DataFrame) -> DataFrame:
+def sales_commissions(
+    orders: DataFrame, documents: DataFrame | None = None, occurrences: DataFrame | None = None
+) -> DataFrame:
     """Total commission per owner, rounded to cents once after summing, highest first."""
-    totals = commission_totals(commission_lines(invoice_net_value(orders, documents)))
+    totals = commission_totals(commission_lines(invoice_net_value(orders, documents, occurrences)))
     return totals.select("salesowner", round_money(F.col("total")).alias("total_commission")).orderBy(
         F.col("total_commission").desc_nulls_last(), F.col("salesowner").asc()
     )

@@ -10,7 +10,8 @@ from cratekit.functions.dates import year_month
 from cratekit.plans import commissions, companies, orders as order_reports, owners
 from cratekit.plans.invoices import invoices_and_bad_documents
 from cratekit.plans.orders import CLEAN_ORDER_COLUMNS, clean_orders
-from cratekit.session import fresh_dir
+from cratekit.session import fresh_dir, stored
+from cratekit.sources.files import INVOICE_FIELDS, read_invoice_documents, read_orders_csv
 from cratekit.sources.tables import crate_orders, invoice_documents
 
 ORDER_MONTH = "order_month"
@@ -107,6 +108,22 @@ def reports_batch(spark: SparkSession, orders: DataFrame, documents: DataFrame,
     return result
 
 
+def commissions_from_files(spark: SparkSession, order_files: str, invoice_files: str, output_dir: str) -> DataFrame:
+    """Total commission per owner from folders of order CSV files and invoice JSON files.
+
+    Writes the cleaned orders to ``output_dir/orders``, all invoices to
+    ``output_dir/invoices``, and the files that are not one JSON document to
+    ``output_dir/unreadable_invoice_files``; these add nothing and do not stop
+    the run. Every order line and every invoice counts, repeats included.
+    """
+    clean_orders(read_orders_csv(spark, order_files)).write.parquet(f"{output_dir}/orders")
+    rows = stored(invoices_and_bad_documents(read_invoice_documents(spark, invoice_files)), "invoice_file_rows")
+    rows.filter("kind = 'bad_document'").select("source_file").write.parquet(f"{output_dir}/unreadable_invoice_files")
+    rows.filter("kind = 'invoice'").select("source_file", *INVOICE_FIELDS).write.parquet(f"{output_dir}/invoices")
+    orders, invoices = (spark.read.parquet(f"{output_dir}/{name}") for name in ("orders", "invoices"))
+    return commissions.sales_commissions(orders, occurrences=invoices)
+
+
 # --------------------------------------------------------------- jobs
 
 

@@ -9,25 +9,22 @@ from cratekit.sources.tables import CRATE_ORDERS_SCHEMA, INVOICE_DOCUMENTS_SCHEM
 
 LOADED = dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc)
 
-# Five sample orders with hand-checked results (made-up companies, people and amounts).
-FIVE_ORDERS = [
-    ("order_1", "21.02.22", "company_1", "Fresh Fruits Co", "Metal",
-     '[{"contact_name":"Anbv","contact_surname":"Loe","city":"City_1","cp":"123"}]', "Owner C1, Owner c2, Owner c3"),
-    ("order_2", "21.02.22", "company_2", "Veggies Inc", "Wood",
-     '[{"contact_name":"Mala","contact_surname":"Utha","city":"City_2"}]', "Owner d1, Owner d2, Owner c2"),
-    ("order_3", "03.04.22", "company_1", "Fresh Fruits c.o", "Metal",
-     '[{"contact_name":"Con","contact_surname":"Than","city":"City_3","cp":393}]', "Owner d2"),
-    ("order_4", "11.05.25", "company_3", "Tropical Fruits Ltd", "Metal",
-     '[{"contact_name":"Li","contact_surname":"Ichen","city":"City_4"}', "Owner c3, Owner e1"),
-    ("order_5", "20.05.25", "company_4", "Organic Farms", "Plastic", None, "Owner d1, Owner f1"),
+# Orders and invoices made up for the tests, with results worked out by hand.
+SAMPLE_ORDERS = [
+    ("a-17", "05.03.24", "k1", "Harbor Melons", "Wood",
+     '[{"contact_name":"Ines","contact_surname":"Roth","city":"Porto","cp":"4000"},{"contact_name":"Max"}]', "Vera Lund, Tom Ito"),
+    ("a-18", "06.03.24", "k1", "HARBOR MELONS", "Wood", '{"contact_name":"Ines","city":"Porto"}', "Tom Ito"),
+    ("b-02", "31.03.24", "k2", "Nordic Roots", "Plastic",
+     '"[{""contact_name"":""Åsa"",""contact_surname"":""Berg"",""cp"":7020}"', "Tom Ito, Vera Lund, Kai Moe, Ola Ek"),
+    ("b-03", "02.04.24", "k2", "Nordic Roots", "Plastic", None, "Kai Moe, Vera Lund"),
 ]
 
-FIVE_INVOICES = [
-    ("id_1", "order_1", "company_1", "324222", "0"),
-    ("id_2", "order_2", "company_2", "193498", "19"),
-    ("id_3", "order_3", "company_1", "345498", "21"),
-    ("id_4", "order_4", "company_3", "245412", "34"),
-    ("id_5", "order_5", "company_4", "145467", "0"),
+SAMPLE_INVOICES = [
+    ("v1", "a-17", "k1", "100000", "20"),
+    ("v2", "a-18", "k1", "50000", "0"),
+    ("v3", "b-02", "k2", "200000", "25"),
+    ("v4", "b-02", "k2", "10000", "10"),
+    ("v5", "z-99", "k2", "10000", "10"),
 ]
 
 
