@@ -27,6 +27,7 @@ JOB_MODULES = (
     "cratekit.plans.statements",
     "cratekit.plans.ingest",
     "cratekit.streaming.jobs",
+    "cratekit.streaming.overdue",
 )
 
 
