@@ -69,7 +69,8 @@ def _scan(docs: DataFrame) -> DataFrame:
             yield pd.DataFrame({"row": batch["row"], "doc_id": batch["doc_id"].astype("Int64"), "parts": parts})
 
     texts = docs.select("row", F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    return stored(texts.mapInPandas(scan, f"row long, doc_id long, parts {_SPANS}"), "credential_parts")
+    row_type = docs.schema["row"].dataType.simpleString()
+    return stored(texts.mapInPandas(scan, f"row {row_type}, doc_id long, parts {_SPANS}"), "credential_parts")
 
 
 def _linked(scanned: DataFrame) -> DataFrame:
@@ -126,13 +127,13 @@ def written(spans: Column) -> Column:
     )
 
 
-def mask_credentials(docs: DataFrame) -> DataFrame:
+def mask_credentials(docs: DataFrame, at_rest: bool = False) -> DataFrame:
     """``docs`` with every credential in ``text`` replaced by ``[credential]``.
 
-    All rows stay. A column ``n_chars`` is set to the new length where the
+    All rows stay. Say ``at_rest`` for rows read from Parquet files as they are. A column ``n_chars`` is set to the new length where the
     text has changed; other columns are as they were.
     """
-    rows = numbered(docs)
+    rows = numbered(docs, at_rest)
     found = find_credentials(rows.select("row", "doc.doc_id", "doc.text")).filter(F.size("spans") > 0)
 
     @F.pandas_udf("string")

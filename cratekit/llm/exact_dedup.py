@@ -110,12 +110,13 @@ def in_earlier_half(doc_id: Column) -> Column:
     return F.pmod(F.xxhash64(doc_id), F.lit(2)) == 0
 
 
-def drop_copies(docs: DataFrame) -> DataFrame:
+def drop_copies(docs: DataFrame, at_rest: bool = False) -> DataFrame:
     """``docs`` with one row for each distinct text, all columns as they were.
 
-    The row with the largest ``doc_id`` stays; of fully repeated rows, one.
+    The row with the largest ``doc_id`` stays; of fully repeated rows, one. Say
+    ``at_rest`` for rows read from Parquet files as they are.
     """
-    rows = numbered(docs)
+    rows = numbered(docs, at_rest)
     prints = fingerprints(rows.select("row", "doc.doc_id", "doc.text"), F.col("row"))
     matched = match_copies(prints, in_earlier_half(F.col("doc_id")))
     return without(rows, matched.filter(F.col("row") != F.col("keep.row")))

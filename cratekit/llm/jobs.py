@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratekit.llm import bpe, centroids, credentials, exact_dedup, language_id, near_dedup, packing, quality, ranked_search, shingle_join, toxicity, url_filter, warc
+from cratekit.llm.rows import numbered
 from cratekit.session import fresh_dir, stored
 from cratekit.sources.tables import table_path
 
@@ -124,9 +125,8 @@ def url_verdicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate class of each document, named by its largest doc_id."""
-    docs = _read(spark, tables_dir, "documents")
-    labelled = near_dedup.label_documents(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"))
-    return labelled.drop("row")
+    rows = numbered(_read(spark, tables_dir, "documents"), at_rest=True)
+    return near_dedup.label_documents(rows.select("row", "doc.doc_id", "doc.text")).drop("row")
 
 
 def languages_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,232 +1,121 @@
 """Near-duplicate classes by BagMinHash signatures, bands and an exact check.
 
 Texts count as near duplicates when the weighted Jaccard similarity of their
-bags of five-word shingles is at least 0.8. Signatures are cut into bands.
-Texts that share a band are each compared with one of them, its pivot, which
-joins most near copies at the cost of one comparison each. The pivot is the text
-that meets most others, as an original meets its copies. Texts of a band that are
-still apart may be similar all the same. For them an exact rule names the pairs to
-compare: two similar texts share one of their rarest shingles, if each looks at
-slightly more of them than it may lack of the other. Comparisons use the whole
-bags, and linked texts form classes as connected components.
+bags of five-word shingles is at least 0.8. Signatures are cut into bands, and
+similar texts agree in many of them. Texts that share bands form families, in
+which whole bags are compared; linked texts form classes as connected components.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cratekit.llm.bagminhash import bags, band_keys, in_portions, signatures
+from cratekit.llm.families import find_families, link_families
 from cratekit.llm.rows import numbered, without
 from cratekit.operators.components import connected_components
 from cratekit.session import stored
 
-SIMILARITY = 0.8
-BANDS = 24
-ROWS_PER_BAND = 5
+#: Texts with the least similarity agree in a band of two components with chance
+#: 0.64, so in about 20 of 32 bands. The chance that they share fewer than
+#: ``SHARED_BANDS`` is about one in a million.
+BANDS = 32
+ROWS_PER_BAND = 2
+SHARED_BANDS = 8
 
+_KEYS = "keys array<struct<least:int,parts:array<long>>>"
+_TURN = np.uint64(0x9E3779B97F4A7C15)
 
-def text_key(text: Column) -> Column:
-    """64-bit identity of a text; copies of a text are handled once."""
-    return F.xxhash64(F.coalesce(text, F.lit("")))
 
+def text_bands(texts: list[str]) -> list[np.ndarray]:
+    """The band keys of each text's signature; none for a text without words."""
+    found, has_words = signatures(texts, BANDS * ROWS_PER_BAND)
+    return [keys if some else keys[:0] for keys, some in zip(band_keys(found, BANDS), has_words)]
 
-def band_members(texts: DataFrame, bands: int = BANDS, rows: int = ROWS_PER_BAND) -> DataFrame:
-    """``band`` keys of every text's signature, for columns ``key`` and ``text``.
 
-    Texts without words have none.
-    """
+def whole_bags(texts: list[str]) -> list[np.ndarray]:
+    """Each text's shingles as ordered hashes; a repeated one has a new hash each time.
 
-    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            whole = batch["text"].tolist()
-            for part in in_portions(whole):
-                found, has_words = signatures(whole[part], bands * rows)
-                if has_words.any():
-                    keys = band_keys(found, bands)[has_words]
-                    yield pd.DataFrame({"key": batch["key"][part][has_words], "bands": list(keys)})
-
-    signed = texts.select("key", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(
-        sign, "key long, bands array<long>"
-    )
-    return signed.select("key", F.explode("bands").alias("band"))
+    So the overlap of two bags is that of two sets.
+    """
+    owner, hashes, counts = bags(texts)
+    turn = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    each = np.repeat(hashes, counts) + turn.astype(np.uint64) * _TURN
+    of = np.repeat(owner, counts)
+    each = each[np.lexsort((each, of))].astype("<u8")
+    return np.split(each, np.searchsorted(of, np.arange(1, len(texts))))
 
 
-def shingle_bags(texts: DataFrame) -> DataFrame:
-    """``bag`` of each text: its shingles' 32-bit hashes in order, repeats included."""
+def _in_parts(docs: DataFrame, columns: list[str], found, schema: str) -> DataFrame:
+    """Apply ``found`` to portions of the column ``text``, with ``columns`` beside it."""
 
-    def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             whole = batch["text"].tolist()
             for part in in_portions(whole):
-                owner, hashes, counts = bags(whole[part])
-                short = np.repeat((hashes >> np.uint64(32)).astype("<u4"), counts)
-                ends = np.cumsum(np.bincount(owner, counts, minlength=len(whole[part])).astype(int))
-                each = [b.tobytes() for b in np.split(short, ends[:-1])]
-                yield pd.DataFrame({"key": batch["key"][part], "bag": each})
+                yield pd.DataFrame({name: batch[name][part].tolist() for name in columns} | found(whole[part]))
 
-    return texts.select("key", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(collect, "key long, bag binary")
+    return docs.select(*columns, F.coalesce("text", F.lit("")).alias("text")).mapInPandas(read, schema)
 
 
-def _overlap(left: bytes, right: bytes) -> float:
-    """Weighted Jaccard similarity of two ordered bags."""
-    if min(len(left), len(right)) < 0.5 * max(len(left), len(right)):
-        return min(len(left), len(right)) / max(len(left), len(right))
-    both = np.sort(np.concatenate([np.frombuffer(left, "<u4"), np.frombuffer(right, "<u4")]), kind="stable")
-    values, first = np.unique(both, return_index=True)
-    total = np.diff(np.append(first, len(both)))
-    a = np.frombuffer(left, "<u4")
-    mine = np.searchsorted(a, values, side="right") - np.searchsorted(a, values, side="left")
-    shared = np.minimum(mine, total - mine).sum()
-    return float(shared / (len(both) - shared))
+def _identity(bag: np.ndarray) -> bytes:
+    return blake2b(bag.tobytes(), digest_size=16).digest()
 
 
-@F.pandas_udf(T.DoubleType())
-def similarity(left: pd.Series, right: pd.Series) -> pd.Series:
-    """Weighted Jaccard similarity of each pair of :func:`shingle_bags` bags."""
-    return pd.Series([_overlap(a, b) for a, b in zip(left, right)], dtype=float)
+def _sign(texts: list[str]) -> dict:
+    whole = whole_bags(texts)
+    keys = [[{"least": SHARED_BANDS, "parts": bands}] for bands in text_bands(texts)]
+    return {"digest": [_identity(bag) for bag in whole], "size": [len(bag) for bag in whole], "keys": keys}
 
 
-def _shared_bands(members: DataFrame) -> DataFrame:
-    """``band``, ``key`` and ``meets`` for bands that several different texts share.
-
-    ``meets`` counts the texts beside this one in all its bands. An original
-    meets its edited copies more often than these meet each other.
-    """
-    ends = members.groupBy("band").agg(F.min("key").alias("first"), F.max("key").alias("last"))
-    several = stored(ends.filter("first < last").select("band"), "bands_in_use")
-    shared = stored(members.join(several, "band").distinct(), "shared_bands")
-    met = shared.join(shared.groupBy("band").agg(F.count("*").alias("n")), "band").groupBy("key").agg(F.sum("n").alias("meets"))
-    return stored(shared.join(met, "key"), "meetings")
-
-
-def _best_pivots(members: DataFrame) -> DataFrame:
-    """``key`` and ``other``: each text beside the best of its bands' pivots."""
-    standing = F.struct("meets", "key")
-    pivots = members.groupBy("band").agg(F.max(standing).alias("pivot"))
-    pairs = members.join(pivots, "band").filter(F.col("key") != F.col("pivot.key"))
-    return pairs.groupBy("key").agg(F.max("pivot").alias("best")).select("key", F.col("best.key").alias("other"))
+def _elements(texts: list[str]) -> dict:
+    whole = whole_bags(texts)
+    return {"elements": [bag.tobytes() for bag in whole]}
 
 
-def similar_pairs(texts: DataFrame, least: float = SIMILARITY) -> DataFrame:
-    """Links ``a``, ``b`` that join the keys of similar texts, for ``key`` and ``text``.
-
-    Any two similar texts that share a band are joined, directly or through
-    others; copies of one text are one key and need no link. Each text first
-    meets the best of its pivots, then the texts of other groups that share
-    rare shingles with it.
-    """
-    shared = _shared_bands(stored(band_members(texts), "bands"))
-    found = shingle_bags(texts.join(shared.select("key").distinct(), "key", "left_semi"))
-    whole = stored(found.groupBy("key").agg(F.first("bag").alias("bag")), "bags")
-    other_bags = whole.select(F.col("key").alias("other"), F.col("bag").alias("other_bag"))
-
-    def compare(pairs: DataFrame) -> DataFrame:
-        both = pairs.join(whole, "key").join(other_bags, "other").filter(similarity("bag", "other_bag") >= least)
-        return stored(both.select(*pairs.columns), "links_found")
-
-    near = compare(_best_pivots(shared)).toDF("a", "b")
-    groups = stored(connected_components(near, whole.select(F.col("key").alias("node"))).toDF("key", "group"), "groups")
-    links = groups.filter("key != group").toDF("a", "b")
-
-    split = shared.join(groups, "key").groupBy("band").agg(F.min("group").alias("first"), F.max("group").alias("last"))
-    still_apart = shared.join(split.filter("first < last"), "band", "left_semi").select("key").distinct()
-    rare = _rarest_shingles(whole.join(still_apart, "key", "left_semi"), least)
-    pairs = stored(_sharing_rare(rare.join(groups, "key"), least), "rare_pairs")
-    # The likeliest partner in each other group joins most groups that belong together.
-    best = F.max(F.struct("shared", "other")).alias("best")
-    likeliest = stored(pairs.groupBy("key", "group", "other_group").agg(best).select("key", "best.other", "group", "other_group"), "likeliest")
-    joined = compare(likeliest)
-    both_ways = joined.select("group", "other_group").union(joined.select("other_group", "group")).distinct()
-    left = pairs.join(both_ways, ["group", "other_group"], "left_anti").join(likeliest, ["key", "other"], "left_anti")
-    for more in (joined, compare(left.select("key", "other"))):
-        links = links.union(more.select("key", "other"))
-    return links
-
-
-def _rarest_shingles(whole: DataFrame, least: float) -> DataFrame:
-    """``key``, ``size`` and ``shingle``: the shingles by which similar texts must meet.
-
-    Texts of similarity ``least`` have at least that share of each one's
-    shingles in common. So if both list their shingles in one order and take
-    one more than they may lack, they share one of those taken. Rare ones come
-    first, so that a passage in many unlike texts does not make them meet.
-    A repeated shingle counts as a new one each time.
-    """
-
-    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            each = []
-            for bag in batch["bag"]:
-                hashes = np.frombuffer(bag, "<u4")
-                turn = np.arange(len(hashes)) - np.searchsorted(hashes, hashes)
-                each.append((hashes.astype(np.int64) << 31) + turn)
-            yield pd.DataFrame({"key": batch["key"], "size": [len(e) for e in each], "shingles": each})
-
-    listed = stored(whole.mapInPandas(split, "key long, size int, shingles array<long>"), "shingles")
-    each = listed.select("key", "size", F.explode("shingles").alias("shingle"))
-    common = each.groupBy("shingle").agg(F.count("*").alias("texts")).filter("texts > 1")
-    ordered = F.array_sort(F.collect_list(F.struct("texts", "shingle")))
-    met = each.join(common, "shingle").groupBy("key", "size").agg(ordered.alias("met"))
-    # Shingles of one text only come first in the order and meet nothing.
-    taken = F.col("size") - F.ceil(F.col("size") * least - 1e-6) + 1 - (F.col("size") - F.size("met"))
-    return met.select("key", "size", F.explode(F.slice("met", F.lit(1), F.greatest(taken, F.lit(0)).cast("int"))).alias("m")).select(
-        "key", "size", "m.shingle"
-    )
-
-
-def _sharing_rare(rare: DataFrame, least: float) -> DataFrame:
-    """``key``, ``other``, their groups and how many rare shingles are ``shared``.
-
-    Pairs are texts of different groups whose lengths allow ``least``. The
-    largest group at a shingle meets only the texts outside it, so many near
-    copies that are linked already do not meet each other.
-    """
-    rare = stored(rare, "rare_shingles")
-    sizes = rare.groupBy("shingle", "group").agg(F.count("*").alias("n"))
-    largest = sizes.groupBy("shingle").agg(F.max(F.struct("n", "group")).alias("top"), F.count("*").alias("groups"))
-    largest = largest.filter("groups > 1").select("shingle", F.col("top.group").alias("top"))
-    met = rare.join(largest, "shingle")
-    renamed = [F.col(name).alias(f"other_{name}") for name in ("key", "size", "group")]
-    others = met.select("shingle", *renamed, (F.col("group") == F.col("top")).alias("in_top"))
-    fits = F.least("size", "other_size") >= F.greatest("size", "other_size") * least - 1e-6
-    once = F.col("in_top") | (F.col("key") < F.col("other_key"))
-    pairs = met.filter(F.col("group") != F.col("top")).join(others, "shingle").filter((F.col("group") != F.col("other_group")) & fits & once)
-    return pairs.groupBy("key", F.col("other_key").alias("other"), "group", "other_group").agg(F.count("*").alias("shared"))
-
-
-def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
-    """``key`` of every text that has a similar one, with its ``component``."""
-    texts = docs.select(text_key(F.col("text")).alias("key"), "text")
-    links = stored(similar_pairs(texts, least), "links")
-    nodes = links.select(F.col("a").alias("node")).union(links.select("b"))
-    return connected_components(links, nodes).withColumnRenamed("node", "key")
-
-
-def label_documents(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
+def label_documents(docs: DataFrame) -> DataFrame:
     """Near-duplicate class of each row, for columns ``row``, ``doc_id`` and ``text``.
 
     Returns row, doc_id, class_id (the largest doc_id of the class),
-    class_size, and kept, true for one row of each class. Equal texts are in
-    one class, and so are all empty or null texts.
+    class_size, and kept, true for one row of each class. Texts with equal bags
+    are in one class, and so are all texts without a word, null included.
     """
-    classes = near_duplicate_classes(docs, least)
-    keyed = docs.select("row", "doc_id", text_key(F.col("text")).alias("key")).join(classes, "key", "left")
-    labelled = stored(keyed.select("row", "doc_id", F.coalesce("component", "key").alias("class")), "classes")
+    row_type = docs.schema["row"].dataType.simpleString()
+    id_type = docs.schema["doc_id"].dataType
+    # As text, a missing doc_id stays null in pandas and a large one exact.
+    named = docs.withColumn("doc_id", F.col("doc_id").cast("string"))
+    signed = _in_parts(
+        named, ["row", "doc_id"], _sign, f"row {row_type}, doc_id string, digest binary, size long, {_KEYS}"
+    ).withColumn("doc_id", F.col("doc_id").cast(id_type))
+    signed = stored(signed.select(F.monotonically_increasing_id().alias("id"), "*"), "signed_texts")
+    one = F.min(F.struct("id", "row", "size")).alias("one")
+    sets = stored(signed.groupBy("digest").agg(one).select("digest", "one.*"), "different_texts")
+    several = signed.filter("size > 0").select("id", "keys").join(sets.select("id"), "id", "left_semi")
+    members = stored(sets.join(find_families(several), "id").select("id", "row", "size", "family"), "family_members")
+    texts = docs.select("row", "text").join(members.select("row"), "row", "left_semi")
+    whole = _in_parts(texts, ["row"], _elements, f"row {row_type}, elements binary")
+    links = link_families(members.join(whole, "row").select("id", "family", "size", "elements"))
+    nodes = links.select(F.col("a").alias("node")).union(links.select("b"))
+    joined = connected_components(links, nodes).toDF("id", "component")
+    classes = sets.select("id", "digest").join(joined, "id", "left").select("digest", F.coalesce("component", "id").alias("class"))
+    labelled = stored(signed.select("row", "doc_id", "digest").join(classes, "digest").drop("digest"), "classes")
     best = labelled.groupBy("class").agg(F.max(F.struct("doc_id", "row")).alias("best"), F.count("*").alias("class_size"))
-    best = stored(best, "class_sizes")
-    return labelled.join(best, "class").select(
+    return labelled.join(stored(best, "class_sizes"), "class").select(
         "row", "doc_id", F.col("best.doc_id").alias("class_id"), "class_size", (F.col("row") == F.col("best.row")).alias("kept")
     )
 
 
-def drop_near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
-    """``docs`` with one row of each class, all columns as they were."""
-    rows = numbered(docs)
-    labelled = label_documents(rows.select("row", "doc.doc_id", "doc.text"), least)
+def drop_near_duplicates(docs: DataFrame, at_rest: bool = False) -> DataFrame:
+    """``docs`` with one row of each class, all columns as they were.
+
+    Say ``at_rest`` for rows read from Parquet files as they are.
+    """
+    rows = numbered(docs, at_rest)
+    labelled = label_documents(rows.select("row", "doc.doc_id", "doc.text"))
     return without(rows, labelled.filter("not kept"))

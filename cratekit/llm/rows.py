@@ -8,12 +8,17 @@ from pyspark.sql import functions as F
 from cratekit.session import stored
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """``row``, a number for each row, and ``doc``, the whole row.
+def numbered(docs: DataFrame, at_rest: bool = False) -> DataFrame:
+    """``row``, which names each row, and ``doc``, the whole row.
 
-    Stored once, so every later use sees the same numbers. Keeping the row in
-    one column leaves its own column names free of clashes.
+    Every later use must see the same names, so the rows are stored once. Rows
+    that are ``at_rest``, read from Parquet files as they are, need no copy: they
+    are named by their file and place in it. Keeping the row in one column
+    leaves its own column names free of clashes.
     """
+    if at_rest:
+        place = F.concat_ws("#", "_metadata.file_path", F.col("_metadata.row_index").cast("string"))
+        return docs.select(place.alias("row"), F.struct(*docs.columns).alias("doc"))
     return stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "documents")
 
 

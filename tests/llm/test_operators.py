@@ -1,13 +1,14 @@
 """Corpus operators against brute force and round trips, on small odd tables."""
 
 import os
+from collections import Counter
 
 import numpy as np
 import pytest
 import tiktoken
 
 import corpus_pipeline
-from cratekit.llm import bpe, credentials, exact_dedup, fuse_filter, near_dedup, packing, quality, url_filter, warc
+from cratekit.llm import bpe, credentials, exact_dedup, families, fuse_filter, near_dedup, packing, quality, url_filter, warc
 
 os.environ["PYTHONPATH"] = os.pathsep.join([os.getcwd(), os.environ.get("PYTHONPATH", "")])
 
@@ -60,13 +61,46 @@ def test_near_duplicates_form_one_class(spark):
 
 def test_texts_of_a_band_are_linked_through_any_other(spark, monkeypatch):
     """Each text is similar to its neighbours only, and one band holds them all."""
-    monkeypatch.setattr(near_dedup, "band_members", lambda texts: texts.selectExpr("key", "1L as band").distinct())
+    monkeypatch.setattr(near_dedup, "text_bands", lambda texts: [np.arange(near_dedup.SHARED_BANDS)] * len(texts))
     chain = [" ".join(f"w{i}" for i in range(start, start + 60)) for start in range(0, 54, 6)]
     apart = [" ".join(f"w{i}" for i in range(start, start + 60)) for start in (200, 210)]
     docs = table(spark, chain + apart).filter("doc_id is not null")
     assert sorted(r.doc_id for r in near_dedup.drop_near_duplicates(docs).collect()) == [8, 9, 10]
 
 
+@pytest.mark.parametrize("block", [20, 2048])
+def test_near_duplicates_equal_comparing_all_pairs(spark, monkeypatch, block):
+    """One large group of near copies around the limit, unlike texts that share a passage, and repeated shingles."""
+    monkeypatch.setattr(families, "BLOCK_SETS", block)
+    rng = np.random.default_rng(4)
+    word = lambda n: [f"w{w}" for w in rng.integers(0, 10**6, n)]
+
+    def edited(words):
+        words = list(words)
+        for at in rng.integers(0, len(words), int(rng.integers(0, 8))):
+            words[at] = f"new{rng.integers(10**6)}"
+        return " ".join(words)
+
+    base, passage, refrain = word(200), word(60), word(12)
+    texts = [edited(base) for _ in range(120)] + [" ".join(word(60) + passage + word(60)) for _ in range(40)]
+    texts += [edited(refrain * 10 + word(20)) for _ in range(10)] + [" ".join(refrain * n) for n in (10, 11, 12, 20)]
+    each = []
+    for text in texts:
+        words = text.split()
+        each.append(Counter(tuple(words[i : i + 5]) for i in range(len(words) - 4)))
+    group = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            shared = (each[a] & each[b]).total()
+            if group[a] != group[b] and 10 * shared >= 8 * (each[a].total() + each[b].total() - shared):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    largest = {g: i for i, g in enumerate(group)}
+    docs = table(spark, texts).filter("doc_id is not null").selectExpr("doc_id as row", "doc_id", "text").repartition(3)
+    found = {r.doc_id: r.class_id for r in near_dedup.label_documents(docs).collect()}
+    assert found == {i: largest[g] for i, g in enumerate(group)}
+
+
 def test_packing_places_every_id_once(spark):
     vocabulary = bpe.read_vocabulary("byte_bpe_50k.tiktoken")
     docs = table(spark, ["", LONG, LONG * 12, "a b", "a b"])

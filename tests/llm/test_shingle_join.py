@@ -5,7 +5,7 @@ import re
 import numpy as np
 import pytest
 
-from cratekit.llm import shingle_join
+from cratekit.llm import families, shingle_join
 from cratekit.llm.signature_tree import link_similar
 
 DOCS = "doc_id long, text string, digest string, place string"
@@ -55,7 +55,7 @@ def edited(rng, words, share):
 @pytest.mark.parametrize("block", [9, 2048])
 def test_equals_comparing_all_pairs(spark, monkeypatch, block):
     """Families of near copies around the limit, a passage in unlike texts, and odd rows."""
-    monkeypatch.setattr(shingle_join, "BLOCK_SETS", block)
+    monkeypatch.setattr(families, "BLOCK_SETS", block)
     rng = np.random.default_rng(11)
     word = lambda n: [f"w{w}" for w in rng.integers(0, 10**6, n)]
     texts = []
