@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, stage by stage.
 
-Each stage gets what the one before kept, and its result is written before the
-next one starts, so a failed run repeats one stage at most.
+Each stage reads what the one before wrote, so a failed run repeats one stage at
+most, and rows are named by their place in those files.
 """
 
 from __future__ import annotations
@@ -26,17 +26,17 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
-    return drop_copies(docs)
+    return drop_copies(docs, at_rest=True)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of similar texts."""
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(docs, at_rest=True)
 
 
 def hide_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials in the texts; every document stays."""
-    return mask_credentials(docs)
+    return mask_credentials(docs, at_rest=True)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
