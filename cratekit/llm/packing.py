@@ -16,9 +16,12 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import tiktoken
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cratekit.llm.bpe import SPLIT_PATTERN, ChunkedEncoder, read_ranks
 from cratekit.session import stored
@@ -175,19 +178,37 @@ def _slots(plan: list[Pattern], capacity: int) -> tuple[np.ndarray, ...]:
     return ends - table[:, 1], table[:, 2], table[:, 3], np.cumsum(totals) - totals
 
 
+def _ranked(rows: DataFrame, capacity: int) -> DataFrame:
+    """``rows`` with ``part``, the task that wrote each, and its ``rank`` among the task's rows of that length."""
+
+    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, dtype=np.int64)
+        for batch in batches:
+            length = batch.column("length").to_numpy()
+            order = np.argsort(length, kind="stable")
+            in_order = length[order]
+            ranks = np.empty(len(length), dtype=np.int64)
+            ranks[order] = np.arange(len(length)) - np.searchsorted(in_order, in_order) + seen[in_order]
+            seen += np.bincount(length, minlength=capacity + 1)
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(np.full(len(length), part, dtype=np.int32)), pa.array(ranks)],
+                names=[*batch.schema.names, "part", "rank"],
+            )
+
+    added = T.StructType([*rows.schema.fields, T.StructField("part", T.IntegerType()), T.StructField("rank", T.LongType())])
+    return rows.mapInArrow(rank, added)
+
+
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a ``length`` of 1 to ``capacity``.
 
     Every row gets a place; places in a sequence have no gaps, and no sequence
     exceeds the capacity. Equal lengths are interchangeable, so rows are only
-    numbered within their length: first inside each stored part, then shifted
-    by the count in earlier parts, so that no length is numbered by one task.
+    numbered within their length: by each task as it writes them, then shifted
+    by the count in earlier parts. Rows themselves are not shuffled for it.
     """
     row = F.struct(*[F.col(name) for name in pieces.columns]).alias("row")
-    numbered = stored(
-        pieces.select(row, F.col("length").cast("int").alias("length"), F.monotonically_increasing_id().alias("at")),
-        "packing_pieces",
-    ).withColumn("part", F.shiftright("at", 33))
+    numbered = stored(_ranked(pieces.select(row, F.col("length").cast("int").alias("length")), capacity), "packing_pieces")
     per_part = numbered.groupBy("part", "length").agg(F.count("*").alias("n"))
     earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     shifts = per_part.select("part", "length", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("shift"))
@@ -202,8 +223,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         run = np.searchsorted(starts, slot, side="right") - 1
         return pd.DataFrame({"sequence_id": sequences[run] + slot - starts[run], "offset": offsets[run]})
 
-    in_part = Window.partitionBy("part", "length").orderBy("at")
-    ranked = numbered.withColumn("rank", F.row_number().over(in_part) - 1).join(shifts, ["part", "length"])
+    ranked = numbered.join(shifts, ["part", "length"])
     placed = ranked.select("row", place("length", F.col("rank") + F.col("shift")).alias("place"))
     return placed.select("row.*", "place.*")
 
