@@ -15,7 +15,8 @@ import numpy as np
 PERCENT = 80
 
 _FAN_OUT = 8
-_PAIRS_AT_ONCE = 1 << 15
+#: 64-bit words of signatures compared at once, so that very long texts take no more memory.
+_WORDS_AT_ONCE = 1 << 20
 _PIVOTS = 8
 
 
@@ -78,11 +79,12 @@ def _may_link(left: tuple, right: tuple, i: np.ndarray, j: np.ndarray) -> np.nda
 
 def _candidates(one: _Tree, two: _Tree):
     """Pairs of sets that the traversal of both trees leaves over, some at a time."""
+    at_once = max(_FAN_OUT, _WORDS_AT_ONCE // one.levels[0][0].shape[1])
     waiting = [(len(one.levels) - 1, len(two.levels) - 1, np.array([0]), np.array([0]))]
     while waiting:
         a, b, i, j = waiting.pop()
-        if len(i) > _PAIRS_AT_ONCE:
-            waiting += [(a, b, i[_PAIRS_AT_ONCE:], j[_PAIRS_AT_ONCE:]), (a, b, i[:_PAIRS_AT_ONCE], j[:_PAIRS_AT_ONCE])]
+        if len(i) > at_once:
+            waiting += [(a, b, i[at_once:], j[at_once:]), (a, b, i[:at_once], j[:at_once])]
             continue
         open_ = _may_link(one.levels[a], two.levels[b], i, j)
         i, j = i[open_], j[open_]
@@ -123,7 +125,8 @@ def link_similar(hashes: list[bytes], groups: np.ndarray, left: np.ndarray | Non
             pivot = alone[len(alone) // 2]
             others = everyone[everyone != pivot]
             sets.unite(pivot, others[sets.similar(pivot, others)])
-    bits = 1 << int(np.clip(np.ceil(np.log2(8 * sets.size.max())), 8, 16))
+    # Wide enough for most sets; of much longer ones few pairs are left to compare.
+    bits = 1 << int(np.clip(np.ceil(np.log2(8 * np.median(sets.size))), 8, 16))
     one = _Tree(sets, everyone if left is None else np.flatnonzero(left), bits)
     two = one if left is None else _Tree(sets, np.flatnonzero(~left), bits)
     for i, j in _candidates(one, two):
