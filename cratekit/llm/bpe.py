@@ -194,6 +194,10 @@ class ChunkedEncoder:
         first, *rest = text.split(" ")
         return self._encode(first) + b"".join(map(self._after_space.__getitem__, rest))
 
+    def forget(self) -> None:
+        """Free the chunks remembered; a worker process outlives its task."""
+        self._after_space.clear()
+
 
 class TextEncoder:
     """Encodes and decodes texts; ids are little-endian unsigned 32-bit integers."""

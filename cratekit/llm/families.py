@@ -20,7 +20,7 @@ from cratekit.session import stored
 
 #: A block ends at so many sets or elements.
 BLOCK_SETS = 2048
-BLOCK_ELEMENTS = 1 << 20
+BLOCK_ELEMENTS = 1 << 19
 #: Sets that every block of a large family holds, so that blocks link to each other.
 _SHARED_SETS = 8
 

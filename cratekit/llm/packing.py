@@ -57,11 +57,11 @@ def cut_documents(
     end = int(end_id).to_bytes(4, "little")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = _encoder(vocabulary).encode
+        encoder = _encoder(vocabulary)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = encode(text) + end
+                ids = encoder.encode(text) + end
                 total = len(ids) // 4
                 start, stop = 0, total % capacity or capacity
                 for piece in range(-(-total // capacity)):
@@ -70,6 +70,7 @@ def cut_documents(
                     rows.append((*row, part) if keep_ids else row)
                     start, stop = stop, stop + capacity
             yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
+        encoder.forget()
 
     schema = _PIECES + (", ids binary" if keep_ids else "")
     names = [field.split()[0] for field in schema.split(", ")]
