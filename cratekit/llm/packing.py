@@ -16,12 +16,10 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cratekit.llm.bpe import SPLIT_PATTERN, ChunkedEncoder, read_ranks
 from cratekit.session import stored
@@ -44,6 +42,16 @@ def _encoder(vocabulary: bytes) -> ChunkedEncoder:
     return ChunkedEncoder(lambda text: np.array(encoding.encode_ordinary(text), dtype="<u4").tobytes())
 
 
+def _ranks(length: np.ndarray, seen: np.ndarray) -> np.ndarray:
+    """Each piece's number among those of its length, counting on from ``seen``."""
+    order = np.argsort(length, kind="stable")
+    in_order = length[order]
+    ranks = np.empty(len(length), dtype=np.int64)
+    ranks[order] = np.arange(len(length)) - np.searchsorted(in_order, in_order) + seen[in_order]
+    seen += np.bincount(length, minlength=len(seen))
+    return ranks
+
+
 def cut_documents(
     docs: DataFrame, vocabulary: bytes, capacity: int = CAPACITY, end_id: int = END_OF_DOCUMENT, keep_ids: bool = False
 ) -> DataFrame:
@@ -51,13 +59,16 @@ def cut_documents(
 
     A document's ids are those of its whole text, then ``end_id``; a null text
     counts as empty. Only the first piece of a longer document is shorter than
-    the capacity. Returns doc_id, piece, start, length, ids_crc32 and, with
-    ``keep_ids``, ids (little-endian unsigned 32-bit integers).
+    the capacity. Returns doc_id, piece, start, length, ids_crc32, with
+    ``keep_ids`` also ids (little-endian unsigned 32-bit integers), and ``part``
+    and ``rank``: the task that cut a piece, and the piece's number among the
+    task's pieces of that length.
     """
     end = int(end_id).to_bytes(4, "little")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(vocabulary)
+        part_id, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, dtype=np.int64)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
@@ -69,13 +80,14 @@ def cut_documents(
                     row = (doc_id, piece, start, stop - start, zlib.crc32(part))
                     rows.append((*row, part) if keep_ids else row)
                     start, stop = stop, stop + capacity
-            yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
+            pieces = pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64", "length": "int64"})
+            yield pieces.assign(part=part_id, rank=_ranks(pieces["length"].to_numpy(), seen))
         encoder.forget()
 
     schema = _PIECES + (", ids binary" if keep_ids else "")
     names = [field.split()[0] for field in schema.split(", ")]
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    return texts.mapInPandas(cut, schema)
+    return texts.mapInPandas(cut, schema + ", part int, rank long")
 
 
 def _exact_patterns(counts: np.ndarray, capacity: int) -> np.ndarray:
@@ -179,37 +191,15 @@ def _slots(plan: list[Pattern], capacity: int) -> tuple[np.ndarray, ...]:
     return ends - table[:, 1], table[:, 2], table[:, 3], np.cumsum(totals) - totals
 
 
-def _ranked(rows: DataFrame, capacity: int) -> DataFrame:
-    """``rows`` with ``part``, the task that wrote each, and its ``rank`` among the task's rows of that length."""
-
-    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, dtype=np.int64)
-        for batch in batches:
-            length = batch.column("length").to_numpy()
-            order = np.argsort(length, kind="stable")
-            in_order = length[order]
-            ranks = np.empty(len(length), dtype=np.int64)
-            ranks[order] = np.arange(len(length)) - np.searchsorted(in_order, in_order) + seen[in_order]
-            seen += np.bincount(length, minlength=capacity + 1)
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(np.full(len(length), part, dtype=np.int32)), pa.array(ranks)],
-                names=[*batch.schema.names, "part", "rank"],
-            )
-
-    added = T.StructType([*rows.schema.fields, T.StructField("part", T.IntegerType()), T.StructField("rank", T.LongType())])
-    return rows.mapInArrow(rank, added)
-
-
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to rows with a ``length`` of 1 to ``capacity``.
+    """Add ``sequence_id`` and ``offset`` to the rows of :func:`cut_documents`, in place of part and rank.
 
     Every row gets a place; places in a sequence have no gaps, and no sequence
     exceeds the capacity. Equal lengths are interchangeable, so rows are only
     numbered within their length: by each task as it writes them, then shifted
     by the count in earlier parts. Rows themselves are not shuffled for it.
     """
-    row = F.struct(*[F.col(name) for name in pieces.columns]).alias("row")
-    numbered = stored(_ranked(pieces.select(row, F.col("length").cast("int").alias("length")), capacity), "packing_pieces")
+    numbered = stored(pieces, "packing_pieces")
     per_part = numbered.groupBy("part", "length").agg(F.count("*").alias("n"))
     earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     shifts = per_part.select("part", "length", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("shift"))
@@ -225,8 +215,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         return pd.DataFrame({"sequence_id": sequences[run] + slot - starts[run], "offset": offsets[run]})
 
     ranked = numbered.join(shifts, ["part", "length"])
-    placed = ranked.select("row", place("length", F.col("rank") + F.col("shift")).alias("place"))
-    return placed.select("row.*", "place.*")
+    placed = ranked.withColumn("place", place("length", F.col("rank") + F.col("shift")))
+    return placed.select(*[name for name in pieces.columns if name not in ("part", "rank")], "place.*")
 
 
 def pack_documents(
