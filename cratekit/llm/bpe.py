@@ -4,10 +4,10 @@ Merging pairs by rank is replaced by reading bytes from left to right. For
 every prefix of a word there is exactly one token that can come last, and a
 token may follow another only when merging their joined bytes gives just those
 two tokens back (Berglund and van der Merwe, "Formalizing BPE Tokenization",
-2023). The reader therefore keeps one thread for each place where a token may
-still be growing. A set of threads is one state; each state and arc is worked
-out when first needed and then kept. A token is emitted as soon as all threads
-agree on it, which takes at most one longest token of lookahead.
+2023). A state is the set of tokens that may still be growing; each state and
+arc is worked out when first needed and then kept, and there are no more of
+them than the vocabulary has prefixes. A token is emitted once every token
+that may still grow comes after it.
 """
 
 from __future__ import annotations
@@ -29,11 +29,12 @@ from pyspark.sql import functions as F
 #: How text is split into words before encoding, as the vocabulary was built.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: What one Python worker keeps at most; beyond it the tables start afresh.
-MAX_STATES = 150_000
+#: What one Python worker remembers at most; beyond it the tables start afresh.
+MAX_PAIRS = 400_000
 MAX_CHUNKS = 300_000
 
 _LONGEST_KEPT_CHUNK = 64
+_BYTES_PER_STEP = 4096
 _IDS_PER_STEP = 4096
 
 
@@ -42,6 +43,17 @@ def read_ranks(vocabulary: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines()) if token}
 
 
+class _State(dict):
+    """Arcs by next byte, for one set of token prefixes that may still grow."""
+
+    def __init__(self, growing: tuple[int, ...]):
+        super().__init__()
+        self.growing = growing
+
+
+Arc = tuple[_State, tuple[tuple[int, int, dict[int, bool]], ...], int]
+
+
 class MergeTransducer:
     """Encodes one word at a time into token ids."""
 
@@ -57,14 +69,14 @@ class MergeTransducer:
                 if prefix == len(self._whole):
                     self._whole.append(-1)
             self._whole[prefix] = rank
+        self._grows = {longer >> 8 for longer in self._longer}
+        self._lengths = {rank: len(token) for token, rank in ranks.items()}
+        self._longest = max(self._lengths.values(), default=1)
         self._edges: dict[int, tuple[list, list]] = {}
-        self._forget()
-
-    def _forget(self) -> None:
-        start = ((0, -1, ()),)
-        self._states = [start]
-        self._numbers = {start: 0}
-        self._arcs: dict[int, tuple[int, tuple[int, ...]]] = {}  # by (state << 8 | byte)
+        self._after: dict[int, dict[int, bool]] = {}  # by token: whether it may follow another
+        self._pairs = 0
+        self._start = _State((0,))
+        self._states = {self._start.growing: self._start}
 
     def _merge(self, word: bytes, below: float = math.inf) -> list[bytes]:
         """The defining procedure: join the lowest-ranked neighbours until none
@@ -116,63 +128,104 @@ class MergeTransducer:
             else:
                 right, right_ends = next(after)
 
-    def _advance(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        """Work out the arc for one more byte: the next state and what it emits.
-
-        A thread is (prefix of the growing token, token before it, tokens not
-        emitted yet). The thread that has just finished a token comes last.
+    def _fits(self, last: int, token: int) -> bool:
+        """:meth:`_may_follow` for a pair of tokens not met before."""
+        if self._pairs >= MAX_PAIRS:
+            self._pairs = 0
+            for known in self._after.values():
+                known.clear()
+        self._pairs += 1
+        fits = self._after[token][last] = self._may_follow(last, token)
+        return fits
+
+    def _advance(self, state: _State, byte: int) -> Arc:
+        """Work out the arc for one more byte.
+
+        It holds the next state, the tokens of several bytes that end with this
+        byte, longest first, each with its length and the tokens that it is known
+        to follow or not, and the byte's own token.
         """
-        threads, finished = [], None
-        for grown, last, waiting in self._states[state]:
-            longer = self._longer.get(grown << 8 | byte)
+        growing, ends = [], []
+        for prefix in state.growing:
+            longer = self._longer.get(prefix << 8 | byte)
             if longer is None:
                 continue
-            threads.append((longer, last, waiting))
-            if finished is None:
-                token = self._whole[longer]
-                if token >= 0 and self._may_follow(last, token):
-                    finished = (0, token, (*waiting, token))
-        threads.append(finished)
-        agreed = len(os.path.commonprefix([waiting for _, _, waiting in threads])) if threads[0][2] else 0
-        emitted = finished[2][:agreed]
-        following = tuple((grown, last, waiting[agreed:]) for grown, last, waiting in threads) if agreed else tuple(threads)
-        number = self._numbers.setdefault(following, len(self._states))
-        if number == len(self._states):
-            self._states.append(following)
-        arc = self._arcs[state << 8 | byte] = number, emitted
+            if longer in self._grows:
+                growing.append(longer)
+            token = self._whole[longer]
+            if token >= 0:
+                ends.append((token, self._lengths[token], self._after.setdefault(token, {})))
+        following = (*growing, 0)
+        arc = state[byte] = self._states.setdefault(following, _State(following)), tuple(ends[:-1]), ends[-1][0]
         return arc
 
+    def _settled(self, last: list[int]) -> int:
+        """Up to where the tokens are the same whichever growing token comes next."""
+        places = set(range(max(0, len(last) - 1 - self._longest), len(last)))
+        while len(places) > 1:
+            latest = max(places)
+            places.remove(latest)
+            places.add(latest - self._lengths[last[latest]])
+        return places.pop()
+
+    def _emit(self, last: list[int], end: int) -> list[int]:
+        """The tokens of the first ``end`` bytes, found from their last one backwards."""
+        out = []
+        while end:
+            out.append(last[end])
+            end -= self._lengths[last[end]]
+        out.reverse()
+        return out
+
     def encode(self, word: bytes) -> list[int]:
         whole = self._ranks.get(word)
         if whole is not None:
             return [whole]
-        if len(self._states) > MAX_STATES:
-            self._forget()
         out: list[int] = []
-        state, arcs = 0, self._arcs
-        for byte in word:
-            state, emitted = arcs.get(state << 8 | byte) or self._advance(state, byte)
-            if emitted:
-                out += emitted
-        out += self._states[state][-1][2]
-        return out
+        state = self._start
+        last = [-1]  # the last token of each prefix that is not emitted yet
+        for at in range(0, len(word), _BYTES_PER_STEP):
+            if at:
+                settled = self._settled(last)
+                out += self._emit(last, settled)
+                del last[:settled]
+            for byte in word[at : at + _BYTES_PER_STEP]:
+                state, ends, own = state.get(byte) or self._advance(state, byte)
+                for token, length, after in ends:
+                    fits = after.get(last[-length])
+                    if fits or fits is None and self._fits(last[-length], token):
+                        last.append(token)
+                        break
+                else:
+                    last.append(own)
+        return out + self._emit(last, len(last) - 1)
 
 
 class _Remembered(dict):
-    """Encoded ids by chunk of text that follows a space, worked out on first use."""
+    """Encoded ids by chunk of text that follows a space, worked out on first use.
+
+    When half of what may be kept is full it becomes the earlier half, from
+    which only chunks that are met again return.
+    """
 
     def __init__(self, encode: Callable[[str], bytes]):
         super().__init__()
         self._encode = encode
+        self._earlier: dict[str, bytes] = {}
 
     def __missing__(self, chunk: str) -> bytes:
-        ids = self._encode(" " + chunk)
+        ids = self._earlier.get(chunk) or self._encode(" " + chunk)
         if len(chunk) <= _LONGEST_KEPT_CHUNK:
-            if len(self) >= MAX_CHUNKS:
+            if len(self) >= MAX_CHUNKS // 2:
+                self._earlier = dict(self)
                 self.clear()
             self[chunk] = ids
         return ids
 
+    def forget(self) -> None:
+        self._earlier = {}
+        self.clear()
+
 
 class ChunkedEncoder:
     """Encodes whole texts with an encoder that splits them by :data:`SPLIT_PATTERN`.
@@ -196,7 +249,7 @@ class ChunkedEncoder:
 
     def forget(self) -> None:
         """Free the chunks remembered; a worker process outlives its task."""
-        self._after_space.clear()
+        self._after_space.forget()
 
 
 class TextEncoder:
@@ -271,3 +324,18 @@ def decode_ids(ids: Column, vocabulary: bytes) -> Column:
         return encoded.map(text_encoder(vocabulary).decode)
 
     return decode(F.coalesce(ids, F.lit(b"")))
+
+
+def encode_and_decode(text: Column, vocabulary: bytes) -> Column:
+    """``ids`` of :func:`encode_text` and ``decoded``, the text read back from them.
+
+    Both come from one Python worker, so the ids do not travel to a second one.
+    """
+
+    @F.pandas_udf("ids binary, decoded string")
+    def both(texts: pd.Series) -> pd.DataFrame:
+        encoder = text_encoder(vocabulary)
+        ids = [encoder.encode(text) for text in texts]
+        return pd.DataFrame({"ids": ids, "decoded": [encoder.decode(each) for each in ids]})
+
+    return both(F.coalesce(text, F.lit("")))

@@ -69,9 +69,8 @@ def token_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode each document, decode the ids again, and give digests of both."""
     vocabulary = bpe.read_vocabulary(VOCABULARY)
     docs = _read(spark, tables_dir, "documents")
-    encoded = docs.select("doc_id", bpe.encode_text(F.col("text"), vocabulary).alias("ids"))
-    decoded = encoded.select("doc_id", "ids", bpe.decode_ids(F.col("ids"), vocabulary).alias("decoded"))
-    return decoded.select(
+    decoded = docs.select("doc_id", bpe.encode_and_decode(F.col("text"), vocabulary).alias("both"))
+    return decoded.select("doc_id", "both.*").select(
         "doc_id",
         F.shiftright(F.octet_length("ids").cast("long"), 2).alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
