@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cratekit.functions.dates import utc_date, utc_timestamp, year_month
@@ -73,6 +73,30 @@ def orders_as_of(orders: DataFrame, changes: DataFrame, as_of: dt.datetime = ORD
     return apply_order_changes(orders.filter(F.col("loaded_at") <= cut), changes.filter(F.col("changed_at") <= cut))
 
 
+def order_version_history(orders: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version of every order with the time span in which it was valid.
+
+    Of several events at one instant the winner counts, and one that leaves the
+    order as it was starts no version. ``valid_to`` is exclusive, and null for
+    the version that still stands; a deleted order has none until it returns.
+    """
+    events = load_events(orders).unionByName(change_events(changes))
+    rest = [name for name in EVENT_ORDER if name != "version_at"]
+    winners = latest_per_key(events, ["order_id", "version_at"], rest)
+    by_time = Window.partitionBy("order_id").orderBy("version_at")
+    state = F.when(~F.col("is_delete"), F.struct(*ORDER_COLUMNS[1:]))
+    states = winners.select("order_id", "version_at", state.alias("state"))
+    changed = states.withColumn("before", F.lag("state").over(by_time)).filter(~F.col("state").eqNullSafe(F.col("before")))
+    spans = changed.withColumn("valid_to", F.lead("version_at").over(by_time)).filter(F.col("state").isNotNull())
+    return spans.select(
+        "order_id",
+        F.row_number().over(by_time).cast("bigint").alias("version"),
+        "state.*",
+        F.col("version_at").alias("valid_from"),
+        "valid_to",
+    )
+
+
 # ------------------------------------------------- the stored orders table
 
 #: Later months are merged one by one into the table of all events before this.
@@ -208,3 +232,7 @@ def orders_as_of_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def change_feed_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return change_feed_summary(crate_orders(spark, tables_dir), order_changes(spark, tables_dir))
+
+
+def order_version_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return order_version_history(crate_orders(spark, tables_dir), order_changes(spark, tables_dir))
