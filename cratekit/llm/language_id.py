@@ -56,19 +56,22 @@ def _compressors(model: LanguageModel) -> list[zstandard.ZstdCompressor]:
 def learn_languages(docs: DataFrame) -> LanguageModel:
     """Dictionaries from labelled ``doc_id``, ``text``, ``lang``.
 
-    A bounded sample is enough: per language, up to
-    ``SAMPLE_TEXTS`` whole texts of ``SAMPLE_CHARS`` characters, drawn by a
-    hash, until ``DICTIONARY_BYTES`` are full. Rows without text or language are left out.
+    A bounded sample is enough: per language, up to ``SAMPLE_TEXTS`` texts drawn
+    by a hash, until ``DICTIONARY_BYTES`` are full. Texts of ``SAMPLE_CHARS``
+    characters come first; shorter ones, and the beginnings of longer ones, fill
+    up what is left. Rows without a letter or language are left out.
     """
     shortest, longest = SAMPLE_CHARS
-    suited = docs.filter(F.col("lang").isNotNull() & F.char_length("text").between(shortest, longest))
-    suited = suited.select("lang", "text", F.xxhash64("doc_id", "text").alias("draw"))
-    slot = F.pmod("draw", F.lit(SAMPLE_TEXTS))
-    drawn = suited.groupBy("lang", slot.alias("slot")).agg(F.min("draw").alias("draw"))
+    taught = docs.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    unsuited = (~F.char_length("text").between(shortest, longest)).cast("int")
+    drawn_by = F.struct(unsuited.alias("unsuited"), F.xxhash64("doc_id", "text").alias("hash"))
+    taught = taught.select("lang", F.substring("text", 1, longest).alias("text"), drawn_by.alias("draw"))
+    slot = F.pmod("draw.hash", F.lit(SAMPLE_TEXTS))
+    drawn = taught.groupBy("lang", slot.alias("slot")).agg(F.min("draw").alias("draw"))
     # At most SAMPLE_TEXTS small rows for each language.
-    chosen = suited.join(F.broadcast(drawn), ["lang", "draw"]).dropDuplicates(["lang", "draw"])
+    chosen = taught.join(F.broadcast(drawn), ["lang", "draw"]).dropDuplicates(["lang", "draw"])
     samples: dict[str, bytes] = {}
-    for lang, text in chosen.orderBy("lang", "slot").select("lang", "text").collect():
+    for lang, text in chosen.orderBy("lang", "draw.unsuited", "slot").select("lang", "text").collect():
         if len(samples.setdefault(lang, b"")) < DICTIONARY_BYTES:
             samples[lang] += letters(text) + b" "
     return LanguageModel(tuple(sorted((lang, sample[:DICTIONARY_BYTES]) for lang, sample in samples.items())))
