@@ -65,3 +65,14 @@ def test_only_an_invoice_by_the_deadline_prevents_an_alert(spark, tmp_path):
     spark.createDataFrame(documents, documents_df(spark, []).schema).write.parquet(f"{tmp_path}/invoice_documents.parquet")
     run_to_end(overdue.start_overdue_invoicing(spark, str(tmp_path), f"{tmp_path}/alerts", f"{tmp_path}/checkpoint"))
     assert {order_id for order_id, _, _ in _alerts(spark, f"{tmp_path}/alerts").elements()} == {"late", "never"}
+
+
+def test_deadlines_are_compared_to_the_microsecond(spark, tmp_path):
+    loaded = dt.datetime(2025, 1, 1, tzinfo=plain.UTC)
+    at = [loaded + dt.timedelta(microseconds=i) for i in (0, 1, 2)]
+    orders_df(spark, [(f"o{i}", "01.01.25", "c", "C", "Wood", None, "A", "f", i, at[i]) for i in range(3)]).write.parquet(f"{tmp_path}/crate_orders.parquet")
+    bodies = [(1, at[0] + WITHIN, [("i1", "o0", "c", "1", "0")]), (2, at[2] + WITHIN, [("i2", "other", "c", "1", "0")])]
+    documents = [(i, "f", received, invoice_body(invoices)) for i, received, invoices in bodies]
+    spark.createDataFrame(documents, documents_df(spark, []).schema).write.parquet(f"{tmp_path}/invoice_documents.parquet")
+    run_to_end(overdue.start_overdue_invoicing(spark, str(tmp_path), f"{tmp_path}/alerts", f"{tmp_path}/checkpoint"))
+    assert set(_alerts(spark, f"{tmp_path}/alerts")) == {("o1", at[1], at[1] + WITHIN)}
