@@ -90,25 +90,20 @@ def _month(ts: str) -> Column:
 def _open_spans(documents: DataFrame, paid: DataFrame) -> DataFrame:
     """Spans of months at whose ends an invoice was open with the same amount, company and age column.
 
-    An invoice has a row for each month in which it was sent or paid, and for
-    the first four after its arrival, by when its age has passed all limits.
+    An invoice has a row for each month in which it was sent, and one for each
+    in which it was paid. Its spans are cut at the first four months after its
+    arrival, by when its age has passed all limits.
     """
-    versions = stored(_versions(documents).withColumn("m", _month("received_at")), "invoice_versions")
-    state = F.struct("received_at", "doc_id", "company_id", "gross")
-    monthly = versions.groupBy("invoice_id", "m").agg(F.max(state).alias("state"), F.min("received_at").alias("arrived"))
-    ages = versions.groupBy("invoice_id").agg(F.min("m").alias("first")).select(
-        "invoice_id", F.explode(F.sequence(F.col("first") + 1, F.col("first") + 4)).alias("m")
-    )
+    typed = typed_invoices(invoice_occurrences(documents).filter(F.col("id").isNotNull()))
+    state = F.struct(*INVOICE_VERSION, "company_id", F.col("gross_cents").cast("decimal(20,0)").alias("gross"))
+    sent = typed.groupBy("invoice_id", _month("received_at").alias("m")).agg(F.max(state).alias("state"), F.min("received_at").alias("arrived"))
     sums = paid.filter(F.col("invoice_id").isNotNull()).groupBy("invoice_id", _month("paid_at").alias("m"))
-    points = (
-        monthly.withColumn("paid", F.lit(None).cast(CENTS))
-        .unionByName(ages, allowMissingColumns=True)
-        .unionByName(sums.agg(F.sum(F.col("amount_cents").cast("decimal(20,0)")).cast(CENTS).alias("paid")), allowMissingColumns=True)
-        .groupBy("invoice_id", "m")
-        .agg(F.max("state").alias("state"), F.min("arrived").alias("arrived"), F.sum("paid").alias("paid"))
+    points = sent.unionByName(
+        sums.agg(F.sum(F.col("amount_cents").cast("decimal(20,0)")).cast(CENTS).alias("paid")), allowMissingColumns=True
     )
     by_month = Window.partitionBy("invoice_id").orderBy("m")
-    so_far = by_month.rowsBetween(Window.unboundedPreceding, 0)
+    # Both rows of a month see each other; the first of them gets an empty span.
+    so_far = by_month.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     known = points.select(
         F.last("state", ignorenulls=True).over(so_far).alias("state"),
         F.min("arrived").over(so_far).alias("arrived"),
@@ -116,8 +111,13 @@ def _open_spans(documents: DataFrame, paid: DataFrame) -> DataFrame:
         F.col("m").alias("since"),
         F.lead("m").over(by_month).alias("until"),
     )
-    month_end = F.last_day(F.to_date(F.concat(month_name(F.col("since")), F.lit("-01"))))
-    return known.filter("state.gross > 0 and state.gross > paid").select(
+    spans = known.filter("state.gross > 0 and state.gross > paid and (until is null or until > since)")
+    first, since, until = _month("arrived"), F.col("since"), F.col("until")
+    cuts = F.filter(F.sequence(first + 1, first + 4), lambda m: (m > since) & (until.isNull() | (m < until)))
+    pieces = F.arrays_zip(F.concat(F.array(since), cuts).alias("since"), F.concat(cuts, F.array(until)).alias("until"))
+    cut = spans.select("state", "arrived", "paid", F.inline(pieces).alias("since", "until"))
+    month_end = F.last_day(F.to_date(F.concat(month_name(since), F.lit("-01"))))
+    return cut.select(
         F.col("state.company_id").alias("company_id"),
         (F.col("state.gross") - F.col("paid")).cast(CENTS).alias("open"),
         F.datediff(month_end, utc_date(F.col("arrived"))).alias("age"),

@@ -83,3 +83,10 @@ def test_empty_tables(spark):
     documents, paid = spark.createDataFrame([], INVOICE_DOCUMENTS_SCHEMA), spark.createDataFrame([], PAYMENTS_SCHEMA)
     assert accounts.account_statements(documents, paid).isEmpty()
     assert accounts.receivables_aging(documents, paid).isEmpty()
+
+
+def test_months_between_are_added_after_the_sort(spark):
+    documents, paid = spark.createDataFrame([], INVOICE_DOCUMENTS_SCHEMA), spark.createDataFrame([], PAYMENTS_SCHEMA)
+    plan = accounts._open_spans(documents, paid)._jdf.queryExecution().optimizedPlan().toString()
+    above, _, below = plan.partition("Window")
+    assert "inline(" in above and "explode(sequence" not in below and "parquet" not in below
