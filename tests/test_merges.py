@@ -91,3 +91,17 @@ def test_interrupted_merge_is_not_read(spark, tmp_path):
     empty = str(tmp_path / "empty")
     merge_latest(empty, rows.limit(0), "k", ["at"])
     assert read_version(spark, empty, rows.schema).count() == 0
+
+
+def test_merge_writes_only_changed_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("cratekit.operators.merge_table._FOLDERS", 3)
+    table = str(tmp_path / "table")
+    rows = spark.range(500).selectExpr("cast(id as string) as k", "1 as at", "id as v").union(spark.sql("select null, 1, 500L"))
+    merge_latest(table, rows, "k", ["at"], parts=2)
+    for at in range(2, 6):
+        merge_latest(table, spark.createDataFrame([("7", at, 70 + at), (None, at, at), ("8", 0, 80)], rows.schema), "k", ["at"])
+        if at == 3:
+            assert sum(pq.read_table(f).num_rows for f in (tmp_path / "table" / "data").glob("*/*/*.parquet")) == 501 + 2 * 2
+    found = {r.k: r.v for r in read_version(spark, table, rows.schema).collect()}
+    assert len(found) == read_version(spark, table, rows.schema).count() == 501
+    assert (found["7"], found[None], found["8"]) == (75, 5, 8)
