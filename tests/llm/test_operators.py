@@ -9,6 +9,7 @@ import tiktoken
 
 import corpus_pipeline
 from cratekit.llm import bpe, credentials, exact_dedup, families, fuse_filter, near_dedup, packing, quality, url_filter, warc
+from cratekit.llm.rows import sifted
 
 os.environ["PYTHONPATH"] = os.pathsep.join([os.getcwd(), os.environ.get("PYTHONPATH", "")])
 
@@ -68,6 +69,18 @@ def test_texts_of_a_band_are_linked_through_any_other(spark, monkeypatch):
     assert sorted(r.doc_id for r in near_dedup.drop_near_duplicates(docs).collect()) == [8, 9, 10]
 
 
+def test_few_texts_are_left_to_join_with_the_wanted_rows(spark, monkeypatch):
+    docs = spark.range(20_000).selectExpr("concat('file#', id) as row", "repeat('x', 100) as text")
+    for most in (1 << 12, 1):
+        monkeypatch.setattr("cratekit.llm.rows._MOST_BITMAPS", most)
+        for step, others in ((10, 0.05), (1_000, 0.05), (10**6, 0.05)):
+            wanted = docs.filter(f"substring(row, 6) % {step} = 0").select("row")
+            left = {r.row for r in sifted(docs, wanted, "row").select("row").collect()}
+            names = {r.row for r in wanted.collect()}
+            assert names <= left and len(left - names) < (others if most > 1 else 0.1) * 20_000
+    assert sifted(docs, docs.limit(0), "row").count() == 0
+
+
 @pytest.mark.parametrize("block", [20, 2048])
 def test_near_duplicates_equal_comparing_all_pairs(spark, monkeypatch, block):
     """One large group of near copies around the limit, unlike texts that share a passage, and repeated shingles."""
