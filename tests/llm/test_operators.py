@@ -1,6 +1,7 @@
 """Corpus operators against brute force and round trips, on small odd tables."""
 
 import os
+import random
 from collections import Counter
 
 import numpy as np
@@ -35,6 +36,28 @@ def test_encoder_equals_merging_by_rank():
         assert encoder.decode(ids) == text
 
 
+def test_texts_encoded_together_equal_merging_by_rank():
+    vocabulary = bpe.read_vocabulary("byte_bpe_50k.tiktoken")
+    expected = tiktoken.Encoding(
+        "test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=bpe.read_ranks(vocabulary), special_tokens={}
+    )
+    draw = random.Random(3)
+    parts = [*"  \n\t''stmdrevlabXé1²٣.,!#一🙂\u0301\u00a0\x1c", "'s", "'re", "  ", " the", "tion", "ab" * 200]
+    texts = ["".join(draw.choices(parts, k=draw.choice([0, 1, 2, 5, 40]))) for _ in range(3000)]
+    encoded = list(bpe.TextEncoder(vocabulary).encode_all(texts))
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoded] == [expected.encode_ordinary(text) for text in texts]
+
+
+def test_words_never_met_before_are_not_encoded_one_by_one(monkeypatch):
+    encode, alone = bpe.MergeTransducer.encode, []
+    monkeypatch.setattr(bpe.MergeTransducer, "encode", lambda self, word: alone.append(word) or encode(self, word))
+    draw = random.Random(4)
+    text = " ".join("".join(draw.choices("aeinorst", k=9)) for _ in range(5000))
+    encoder = bpe.TextEncoder(bpe.read_vocabulary("byte_bpe_50k.tiktoken"))
+    assert encoder.decode(encoder.encode(text)) == text
+    assert len(alone) <= 100
+
+
 def test_filter_finds_every_key_and_few_others():
     keys = np.random.default_rng(1).integers(0, 2**63, 4000).astype(np.uint64)
     built = fuse_filter.build(keys[:2000])
